@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 # Text layout of source commit times in the CDC envelope, UTC.
 OP_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-ONE_MICRO = F.expr("INTERVAL 1 MICROSECOND")
+
+
+def one_micro() -> Column:
+    return F.expr("INTERVAL 1 MICROSECOND")
 
 
 def parse_op_ts(text: Column) -> Column:
@@ -23,7 +26,7 @@ def micros(ts: Column) -> Column:
 
 def last_instant(window_end: Column) -> Column:
     """The last instant that still belongs to a window ending at ``window_end``."""
-    return window_end - ONE_MICRO
+    return window_end - one_micro()
 
 
 def tumbling_start(ts: Column, size_seconds: int, offset_seconds: int = 0) -> Column:

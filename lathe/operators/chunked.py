@@ -65,7 +65,8 @@ def parquet_table_connection(path: str, table: str) -> Callable[[], object]:
     def connect():
         import duckdb
         conn = duckdb.connect()
-        conn.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet($p)", {"p": path})
+        literal = "'" + path.replace("'", "''") + "'"
+        conn.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet({literal})")
         return conn
 
     return connect
