@@ -94,7 +94,10 @@ def lookup_chunked(facts: DataFrame, query: KeyedQuery, fact_key: str,
                 if keys:
                     found = query.fetch(keys)
                     if len(found):
-                        found = (found.sort_values(order_by, kind="stable")
+                        # Newest row per key; ties go to the greatest values,
+                        # as in the in-Spark lookup.
+                        found = (found.sort_values([order_by, *targets.values()],
+                                                   kind="stable", na_position="first")
                                  .drop_duplicates(query.key, keep="last")
                                  .set_index(query.key))
                         hit = chunk[fact_key].isin(found.index)

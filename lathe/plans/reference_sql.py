@@ -52,10 +52,12 @@ for _field in ("QC_CNT", "DEFECT_ID", "DEFECT_QTY"):
 AFTER_COLUMNS = ("QC_LOTNO, SERIAL_NUMBER, QC_CNT, DEFECT_ID, DEFECT_LEVEL, LOCATION, "
                  "DEFECT_QTY, ITEM_TYPE_ID")
 
-# Latest version of every defect code id.
+# Latest version of every defect code id; among tied versions the greatest
+# description wins, as in the Spark lookups.
 _LATEST_CODES = """latest_codes AS (
     SELECT * FROM defect_codes
-    QUALIFY row_number() OVER (PARTITION BY defect_id ORDER BY update_time DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY defect_id
+                               ORDER BY update_time DESC, defect_desc DESC NULLS LAST) = 1
 )"""
 
 DISTINCT_TOPIC_RECORDS_SQL = """
@@ -90,20 +92,36 @@ SELECT CASE WHEN accepted THEN 'clean' ELSE 'dead_letter' END AS target, value A
 FROM e
 """
 
-LATEST_DEFECT_CODES_SQL = f"""
-WITH {_LATEST_CODES}
-SELECT * FROM latest_codes
+LATEST_DEFECT_CODES_SQL = """
+SELECT * FROM defect_codes
+QUALIFY row_number() OVER (
+    PARTITION BY defect_id
+    ORDER BY update_time DESC, defect_code DESC NULLS LAST, defect_level DESC NULLS LAST,
+             defect_desc DESC NULLS LAST, defect_desc2 DESC NULLS LAST,
+             update_userid DESC NULLS LAST, enabled DESC NULLS LAST, defect_type DESC NULLS LAST,
+             code_level DESC NULLS LAST, parent_defect_id DESC NULLS LAST,
+             defect_type_id DESC NULLS LAST) = 1
 """
 
 DEFECT_ID_SCAN_SQL = "SELECT defect_id FROM defect_codes"
 
-ENRICHED_INSERTS_SQL = ENVELOPES + f""", {_LATEST_CODES}
+ENRICHED_INSERTS_SQL = ENVELOPES + """, latest_codes AS (
+    SELECT * FROM defect_codes
+    QUALIFY row_number() OVER (
+        PARTITION BY defect_id
+        ORDER BY update_time DESC, defect_code DESC NULLS LAST, defect_level DESC NULLS LAST,
+                 defect_desc DESC NULLS LAST) = 1
+)
 SELECT kafka_partition, kafka_offset, QC_LOTNO, SERIAL_NUMBER, ins.DEFECT_ID, DEFECT_QTY,
        c.defect_code, c.defect_level, c.defect_desc
 FROM ins LEFT JOIN latest_codes c ON ins.DEFECT_ID = c.defect_id
 """
 
-DAILY_DEFECTS_BY_LEVEL_SQL = ENVELOPES + f""", {_LATEST_CODES}
+DAILY_DEFECTS_BY_LEVEL_SQL = ENVELOPES + """, latest_codes AS (
+    SELECT * FROM defect_codes
+    QUALIFY row_number() OVER (PARTITION BY defect_id
+                               ORDER BY update_time DESC, defect_level DESC NULLS LAST) = 1
+)
 SELECT time_bucket(INTERVAL 1 DAY, op_ts, TIMESTAMP '1970-01-01 02:00:00') AS window_start,
        c.defect_level,
        count(*) AS n_records,
@@ -156,7 +174,8 @@ FROM lookup_facts f LEFT JOIN latest_codes c ON f.number = c.defect_id
 COMPOSITE_LOOKUP_SQL = f"""
 WITH pairs AS (
     SELECT * FROM defect_codes
-    QUALIFY row_number() OVER (PARTITION BY defect_id, defect_code ORDER BY update_time DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY defect_id, defect_code
+                               ORDER BY update_time DESC, defect_desc DESC NULLS LAST) = 1
 )
 SELECT fact_id, number, code,
        CASE WHEN p.defect_id IS NOT NULL THEN p.defect_desc ELSE f.detail END AS detail,
@@ -171,7 +190,9 @@ matches AS (
     FROM facts f JOIN defect_codes c ON f.number = c.defect_id OR f.code = c.defect_code
 ),
 best AS (
-    SELECT * FROM matches QUALIFY row_number() OVER (PARTITION BY rid ORDER BY update_time DESC) = 1
+    SELECT * FROM matches
+    QUALIFY row_number() OVER (PARTITION BY rid
+                               ORDER BY update_time DESC, defect_desc DESC NULLS LAST) = 1
 )
 SELECT fact_id, number, code,
        CASE WHEN b.rid IS NOT NULL THEN b.defect_desc ELSE f.detail END AS detail,

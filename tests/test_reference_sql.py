@@ -54,7 +54,7 @@ PARTIAL = {
     "cdc_rejected_records": (defects.cdc_rejected_records, ref.REJECTED_RECORDS_SQL, 3),
 }
 
-SCALES = ["sf0.001", "sf0.01"]
+SCALES = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
