@@ -58,8 +58,11 @@ def single_value_lenient(text: Column) -> Column:
 def single_value_strict(text: Column) -> Column:
     """True when ``text`` is exactly one strict JSON value (RFC 8259)."""
     arr_len = F.call_function("json_array_length", F.concat(F.lit("["), text, F.lit("]")))
+    # The object wrapper only matters when trailing content could start with
+    # "]", which needs a "]" somewhere in the text.
     keys = F.call_function("json_object_keys", F.concat(F.lit('{"k":'), text, F.lit("}")))
-    return F.coalesce((arr_len == 1) & keys.isNotNull(), F.lit(False))
+    obj_ok = F.when(text.contains("]"), keys.isNotNull()).otherwise(F.lit(True))
+    return F.coalesce((arr_len == 1) & obj_ok, F.lit(False))
 
 
 def integer_text(text: Column) -> Column:

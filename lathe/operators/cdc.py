@@ -3,9 +3,8 @@
 A topic record is accepted when its trimmed text is exactly one JSON object
 whose ``after`` and ``before`` are objects, JSON null or missing, and whose
 integer fields of ``after`` are integers, integers written in quotes, null or
-missing. Parsing uses Spark's variant type, so field types are known exactly
-and a quoted ``"3"`` can be told from ``3.5`` or ``"n/a"``. Everything stays a
-column expression; no Python runs per record.
+missing, so a quoted ``"3"`` is accepted while ``3.5`` or ``"n/a"`` is not.
+Everything stays a column expression; no Python runs per record.
 """
 
 from __future__ import annotations
@@ -31,7 +30,12 @@ AFTER_NAMES = tuple(n for n, _ in AFTER_FIELDS)
 INT_FIELDS = tuple(n for n, t in AFTER_FIELDS if t == "int")
 RECORD_ID = ("kafka_partition", "kafka_offset")
 
-_AS_TEXT = "struct<" + ", ".join(f"`{n}`: string" for n in AFTER_NAMES) + ">"
+# The envelope as read: every after field as text, so numbers can be checked.
+_AFTER_AS_TEXT = "struct<" + ", ".join(f"`{n}`: string" for n in AFTER_NAMES) + ">"
+_ENVELOPE_SCHEMA = (f"op_type string, op_ts string, after {_AFTER_AS_TEXT}, "
+                    f"before {_AFTER_AS_TEXT}, _corrupt_record string")
+_ENVELOPE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                     "allowNonNumericNumbers": "false"}
 ENVELOPE = "_envelope"
 
 
@@ -39,55 +43,44 @@ def check_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add an ``_envelope`` struct: ``error`` (null when accepted), ``op_type``,
     ``op_ts`` (text), ``event_ts`` (parsed op_ts) and the typed ``after`` row.
 
-    The steps are separate projections so that the JSON text is parsed once per
-    row: Spark does not share a sub-expression that sits inside a conditional
-    branch, and the optimizer keeps a projection apart rather than repeat an
-    expensive expression."""
+    One strict ``from_json`` pass types the whole envelope. ``after`` and
+    ``before`` are declared as objects, so any other JSON value there marks the
+    record corrupt; the integer fields are read as text and converted only when
+    they are integers or quoted integers. The steps are separate projections so
+    the text is parsed once per row."""
     raw = F.col(value_col)
     step = df.withColumn("_cdc_t", trimmed(raw))
     text = F.col("_cdc_t")
     step = step.withColumn("_cdc_shaped", object_shaped(text))
-    step = step.withColumn("_cdc_v", F.when(F.col("_cdc_shaped") & single_value_strict(text),
-                                            F.try_parse_json(text)))
-    variant = F.col("_cdc_v")
+    step = step.withColumn("_cdc_one", F.col("_cdc_shaped") & single_value_strict(text))
+    parsed = F.when(F.col("_cdc_one"), F.from_json(text, _ENVELOPE_SCHEMA, _ENVELOPE_OPTIONS))
+    step = step.select(*df.columns, "_cdc_shaped", "_cdc_one", parsed.alias("_cdc_j"))
+    after_text = F.col("_cdc_j.after")
     step = step.select(
-        *df.columns, "_cdc_shaped", variant.isNull().alias("_cdc_unparsed"),
-        F.try_variant_get(variant, "$.after", "variant").alias("_cdc_after_v"),
-        F.try_variant_get(variant, "$.after", _AS_TEXT).alias("_cdc_after"),
-        F.try_variant_get(variant, "$.before", "variant").alias("_cdc_before_v"),
-        F.try_variant_get(variant, "$.before", _AS_TEXT).alias("_cdc_before"),
-        F.try_variant_get(variant, "$.op_type", "string").alias("_cdc_op_type"),
-        F.try_variant_get(variant, "$.op_ts", "string").alias("_cdc_op_ts"))
-    after_text = F.col("_cdc_after")
-    step = step.select(
-        *df.columns, "_cdc_shaped", "_cdc_unparsed", "_cdc_after", "_cdc_op_type", "_cdc_op_ts",
-        _absent_or_object("_cdc_after_v", "_cdc_after").alias("_cdc_after_ok"),
-        _absent_or_object("_cdc_before_v", "_cdc_before").alias("_cdc_before_ok"),
+        *df.columns, "_cdc_shaped", "_cdc_one", "_cdc_j",
         *[integer_text(after_text[n]).alias(f"_cdc_i_{n}") for n in INT_FIELDS])
     ints_ok = F.lit(True)
     for name in INT_FIELDS:
         ints_ok = ints_ok & (after_text[name].isNull() | F.col(f"_cdc_i_{name}").isNotNull())
     error = (F.when(raw.isNull(), F.lit("null record"))
              .when(~F.col("_cdc_shaped"), F.lit("not shaped like a JSON object"))
-             .when(F.col("_cdc_unparsed"), F.lit("not exactly one JSON object"))
-             .when(~F.col("_cdc_after_ok"), F.lit("after is not an object"))
-             .when(~F.col("_cdc_before_ok"), F.lit("before is not an object"))
+             .when(~F.col("_cdc_one"), F.lit("not exactly one JSON object"))
+             .when(F.col("_cdc_j._corrupt_record").isNotNull(),
+                   F.lit("not a JSON object with object-valued after and before"))
              .when(~ints_ok, F.lit("after has a non-integer count or id")))
     typed_after = F.struct(*[
         (F.col(f"_cdc_i_{n}") if t == "int" else after_text[n]).alias(n)
         for n, t in AFTER_FIELDS])
-    return step.select(*df.columns, F.struct(
+    envelope = F.struct(
         error.alias("error"),
-        F.col("_cdc_op_type").alias("op_type"),
-        F.col("_cdc_op_ts").alias("op_ts"),
-        parse_op_ts(F.col("_cdc_op_ts")).alias("event_ts"),
-        typed_after.alias("after")).alias(ENVELOPE))
-
-
-def _absent_or_object(member: str, as_text: str) -> Column:
-    """True when a member is missing, JSON null, or an object."""
-    m = F.col(member)
-    return m.isNull() | F.is_variant_null(m) | F.col(as_text).isNotNull()
+        F.col("_cdc_j.op_type").alias("op_type"),
+        F.col("_cdc_j.op_ts").alias("op_ts"),
+        parse_op_ts(F.col("_cdc_j.op_ts")).alias("event_ts"),
+        typed_after.alias("after"))
+    # Exploding a one-element array is a fence: later filters on the outcome
+    # stay above it instead of copying the parsing expressions into their
+    # condition, so each record is still parsed once.
+    return step.select(*df.columns, F.explode(F.array(envelope)).alias(ENVELOPE))
 
 
 def dedup_records(df: DataFrame, id_cols=RECORD_ID) -> DataFrame:
@@ -96,19 +89,8 @@ def dedup_records(df: DataFrame, id_cols=RECORD_ID) -> DataFrame:
     return df.dropDuplicates(list(id_cols))
 
 
-def distinct_checked(checked: DataFrame, keep=("kafka_ts", "value")) -> DataFrame:
-    """One checked row per record id, keeping ``keep`` columns when present.
-
-    De-duplicating right after the check also fences the parse off from later
-    filters on its outcome: a filter cannot move below the aggregate, so it does
-    not drag (and repeat) the parsing expressions into its own condition."""
-    cols = [*RECORD_ID, *[c for c in keep if c in checked.columns], ENVELOPE]
-    return dedup_records(checked.select(*cols))
-
-
 def typed_topic(checked: DataFrame, with_time: bool = False) -> DataFrame:
-    """Accepted envelopes flattened: partition, offset, op_type, after fields.
-    ``checked`` should come from ``distinct_checked``."""
+    """Accepted envelopes flattened: partition, offset, op_type, after fields."""
     cols = [F.col("kafka_partition"), F.col("kafka_offset"),
             F.col(f"{ENVELOPE}.op_type").alias("op_type")]
     if with_time:

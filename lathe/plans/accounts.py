@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.operators.latest import latest_by_key
+from lathe.operators.partitioning import spread_if_few_splits
 from lathe.operators.validate import (check_json, drop_null_records, rejected_records,
                                       valid_records)
 from lathe.sinks.search import index_requests
@@ -19,15 +20,20 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "account_lines")
 
 
+def _checked(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    lines = spread_if_few_splits(_lines(spark, data_dir).select(*cols, "value"))
+    return check_json(lines)
+
+
 def account_json_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid account messages bound to (uid, name, tags)."""
-    checked = check_json(_lines(spark, data_dir).select("line_id", "value"))
+    checked = _checked(spark, data_dir, "line_id")
     return valid_records(checked, ("line_id",), ACCOUNT_FIELDS)
 
 
 def account_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected account messages with raw text, reason and message."""
-    checked = check_json(_lines(spark, data_dir).select("line_id", "value"))
+    checked = _checked(spark, data_dir, "line_id")
     return rejected_records(checked, ("line_id",))
 
 
@@ -43,7 +49,7 @@ def drop_null_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One index request per valid message: id and routing are the uid."""
-    checked = check_json(_lines(spark, data_dir).select("line_id", "value"))
+    checked = _checked(spark, data_dir, "line_id")
     valid = valid_records(checked, ("line_id",), ACCOUNT_FIELDS)
     return index_requests(valid, id_col="uid", routing_col="uid", fields=ACCOUNT_FIELDS,
                           keep=("line_id",))
@@ -52,7 +58,7 @@ def document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_index_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index contents after upserting every valid message in receipt order: the
     last document per uid."""
-    checked = check_json(_lines(spark, data_dir).select("line_id", "received_ts", "value"))
+    checked = _checked(spark, data_dir, "line_id", "received_ts")
     valid = valid_records(checked, ("line_id", "received_ts"), ACCOUNT_FIELDS)
     keyed = valid.where(F.col("uid").isNotNull())
     last = latest_by_key(keyed, ["uid"], ["received_ts", "line_id"],

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lathe.operators import cdc
 from lathe.operators.latest import latest_by_key
 from lathe.operators.lookup import lookup
+from lathe.operators.partitioning import spread_if_few_splits
 from lathe.operators.watermark import mark_late_events
 from lathe.tables import load
 
@@ -19,21 +20,24 @@ CODE_COLUMNS = ("defect_id", "defect_code", "defect_level", "defect_desc", "defe
 
 def checked_topic(topic: DataFrame) -> DataFrame:
     """The topic with the envelope check attached (see ``lathe.operators.cdc``)."""
-    return cdc.check_envelopes(topic)
-
-
-def distinct_checked(topic: DataFrame) -> DataFrame:
-    """One checked envelope per distinct record (partition, offset)."""
-    return cdc.distinct_checked(checked_topic(topic))
+    return cdc.check_envelopes(spread_if_few_splits(topic))
 
 
 def typed_topic(topic: DataFrame, with_time: bool = False) -> DataFrame:
-    """Accepted envelopes, one row per distinct record."""
-    return cdc.typed_topic(distinct_checked(topic), with_time)
+    """Accepted envelopes, one row per distinct record. Copies of a record are
+    identical and get the same decision, so they are removed after typing, which
+    shuffles typed columns rather than raw text."""
+    return cdc.dedup_records(cdc.typed_topic(checked_topic(topic), with_time))
 
 
-def insert_records(topic: DataFrame, with_time: bool = False) -> DataFrame:
-    return cdc.inserts(typed_topic(topic, with_time))
+def insert_records(topic: DataFrame, with_time: bool = False,
+                   columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Distinct insert records, optionally narrowed to ``columns`` (which must
+    include the record id) before the de-duplicating shuffle."""
+    ins = cdc.inserts(cdc.typed_topic(checked_topic(topic), with_time))
+    if columns:
+        ins = ins.select(*columns)
+    return cdc.dedup_records(ins)
 
 
 def defect_topic_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +60,14 @@ def cdc_defect_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead-letter output: every distinct record that is not a readable envelope."""
     topic = load(spark, data_dir, "defect_topic").select("kafka_partition", "kafka_offset", "value")
-    return cdc.rejected(distinct_checked(topic))
+    return cdc.dedup_records(cdc.rejected(checked_topic(topic)))
 
 
 def defect_id_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed envelopes whose nested ``after`` row has defect id 1."""
     topic = load(spark, data_dir, "defect_topic").select("kafka_partition", "kafka_offset", "value")
-    return cdc.nested_filter(typed_topic(topic), "DEFECT_ID", 1)
+    typed = cdc.typed_topic(checked_topic(topic))
+    return cdc.dedup_records(cdc.nested_filter(typed, "DEFECT_ID", 1))
 
 
 def topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +80,12 @@ def topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 def validated_defect_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct record routed to ``clean`` or ``dead_letter``."""
     topic = load(spark, data_dir, "defect_topic").select("kafka_partition", "kafka_offset", "value")
-    checked = distinct_checked(topic)
+    checked = checked_topic(topic)
     target = F.when(F.col(f"{cdc.ENVELOPE}.error").isNull(), F.lit("clean")).otherwise(
         F.lit("dead_letter"))
     routed = checked.select("kafka_partition", "kafka_offset", target.alias("target"),
                             F.col("value").alias("key"), F.col("value"))
-    return routed.select("target", "key", "value")
+    return cdc.dedup_records(routed).select("target", "key", "value")
 
 
 def latest_defect_codes(codes: DataFrame) -> DataFrame:
@@ -109,8 +114,8 @@ def _with_code(inserts: DataFrame, codes: DataFrame, assign: dict[str, str]) ->
 def defect_inserts_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserted defects with the latest version of their defect code."""
     topic = load(spark, data_dir, "defect_topic").select("kafka_partition", "kafka_offset", "value")
-    ins = insert_records(topic).select("kafka_partition", "kafka_offset", "QC_LOTNO",
-                                       "SERIAL_NUMBER", "DEFECT_ID", "DEFECT_QTY")
+    ins = insert_records(topic, columns=("kafka_partition", "kafka_offset", "QC_LOTNO",
+                                         "SERIAL_NUMBER", "DEFECT_ID", "DEFECT_QTY"))
     codes = load(spark, data_dir, "defect_codes")
     return _with_code(ins, codes, {"defect_code": "defect_code", "defect_level": "defect_level",
                                    "defect_desc": "defect_desc"})
@@ -126,8 +131,9 @@ def _counted(df: DataFrame, window, group: list) -> DataFrame:
 def daily_defects_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserted defects per production day (02:00 to 02:00 UTC) and defect level."""
     topic = load(spark, data_dir, "defect_topic").select("kafka_partition", "kafka_offset", "value")
-    ins = (insert_records(topic, with_time=True).where(F.col("op_ts").isNotNull())
-           .select("op_ts", "DEFECT_ID", "DEFECT_QTY", "SERIAL_NUMBER"))
+    ins = (insert_records(topic, True, ("kafka_partition", "kafka_offset", "op_ts", "DEFECT_ID",
+                                        "DEFECT_QTY", "SERIAL_NUMBER"))
+           .where(F.col("op_ts").isNotNull()))
     codes = load(spark, data_dir, "defect_codes")
     leveled = _with_code(ins, codes, {"defect_level": "defect_level"})
     day = F.window("op_ts", "1 day", "1 day", "2 hours")
@@ -139,9 +145,9 @@ def daily_defects_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def lot_hourly_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserted defects per QC lot and event-time hour."""
     topic = load(spark, data_dir, "defect_topic").select("kafka_partition", "kafka_offset", "value")
-    ins = (insert_records(topic, with_time=True)
-           .where(F.col("op_ts").isNotNull() & F.col("QC_LOTNO").isNotNull())
-           .select("op_ts", "QC_LOTNO", "DEFECT_QTY", "SERIAL_NUMBER"))
+    ins = (insert_records(topic, True, ("kafka_partition", "kafka_offset", "op_ts", "QC_LOTNO",
+                                        "DEFECT_QTY", "SERIAL_NUMBER"))
+           .where(F.col("op_ts").isNotNull() & F.col("QC_LOTNO").isNotNull()))
     out = _counted(ins, F.window("op_ts", "1 hour"), [F.col("QC_LOTNO")])
     return out.select(F.col("w.start").alias("window_start"), "QC_LOTNO", "n_records",
                       "sum_qty", "n_serials")
@@ -152,8 +158,8 @@ def late_cdc_records(spark: SparkSession, data_dir: str) -> DataFrame:
     the topic (replayed in ``kafka_ts`` order)."""
     topic = load(spark, data_dir, "defect_topic").select("kafka_partition", "kafka_offset",
                                                           "kafka_ts", "value")
-    ins = (insert_records(topic, with_time=True).where(F.col("op_ts").isNotNull())
-           .select("kafka_partition", "kafka_offset", "op_ts", "kafka_ts"))
+    ins = (insert_records(topic, True, ("kafka_partition", "kafka_offset", "op_ts", "kafka_ts"))
+           .where(F.col("op_ts").isNotNull()))
     marked = mark_late_events(ins, "kafka_ts", "op_ts", 10)
     return marked.where(F.col("is_late")).select("kafka_partition", "kafka_offset", "op_ts",
                                                  "kafka_ts", "watermark")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from lathe.operators.batching import count_or_timeout
 from lathe.operators.chunked import KeyedQuery, lookup_chunked as chunked, parquet_table_connection
 from lathe.operators.latest import distinct_keys
 from lathe.operators.lookup import lookup, lookup_any
-from lathe.sinks.records import LOG_PREFIX, RECORD_LOGGER
+from lathe.sinks.records import LOG_PREFIX, RECORD_LOGGER, log_records
 from lathe.tables import load, table_path
 
 FACT_COLUMNS = ("fact_id", "number", "code", "detail", "batch_key", "arrival_ts")
@@ -70,9 +68,8 @@ def lookup_chunked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_rows(pdf: pd.DataFrame) -> None:
-    log = logging.getLogger(RECORD_LOGGER)
-    for rec in pdf.to_dict("records"):
-        log.warning("%s%s", LOG_PREFIX, rec)
+    clean = pdf.astype(object).where(pdf.notna(), None)
+    log_records(clean.to_dict("records"), LOG_PREFIX, RECORD_LOGGER)
 
 
 def lookup_windowed(spark: SparkSession, data_dir: str) -> DataFrame:

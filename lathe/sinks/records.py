@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 
@@ -13,7 +14,24 @@ from pyspark.sql import functions as F
 LOG_PREFIX = "log print >>>> "
 RECORD_LOGGER = "lathe.records"
 
-logging.getLogger("lathe").addHandler(logging.NullHandler())
+
+
+def record_logger(name: str = RECORD_LOGGER) -> logging.Logger:
+    """The logger records are written to. Like any library logger it only
+    carries a ``NullHandler``; the application's logging configuration (on the
+    executors) decides where warnings go."""
+    root = logging.getLogger("lathe")
+    if not any(isinstance(h, logging.NullHandler) for h in root.handlers):
+        root.addHandler(logging.NullHandler())
+    return logging.getLogger(name)
+
+
+def log_records(records: list[dict], prefix: str = LOG_PREFIX,
+                name: str = RECORD_LOGGER) -> None:
+    """Log each record as prefix + JSON text at warning level."""
+    log = record_logger(name)
+    for rec in records:
+        log.warning("%s%s", prefix, json.dumps(rec, ensure_ascii=False, default=str))
 
 
 def record_text(df: DataFrame) -> DataFrame:
@@ -55,7 +73,7 @@ def log_sink_receipts(df: DataFrame, prefix: str = LOG_PREFIX,
     The text is built by Spark; Python only hands it to ``logging`` on the
     executors, where the application's logging configuration routes it."""
     def run(batches):
-        log = logging.getLogger(logger_name)
+        log = record_logger(logger_name)
         for pdf in batches:
             for line in pdf["line"]:
                 log.warning("%s", line)

@@ -66,16 +66,17 @@ def test_cdc_typing_and_inserts(spark):
     ]
     rows = [(0, i, v) for i, v in enumerate(values)] + [(0, 0, values[0])]
     df = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, value string")
-    checked = cdc.distinct_checked(cdc.check_envelopes(df))
-    typed = {r.kafka_offset: r for r in cdc.typed_topic(checked).collect()}
+    checked = cdc.check_envelopes(df)
+    typed = {r.kafka_offset: r for r in cdc.dedup_records(cdc.typed_topic(checked)).collect()}
     assert sorted(typed) == [0, 1, 2, 3, 4, 15]
     assert typed[0].QC_CNT == 3 and typed[0].DEFECT_ID == 1 and typed[0].DEFECT_QTY is None
     assert typed[1].DEFECT_ID is None and typed[1].op_type == "I"
     assert typed[4].op_type is None
     assert typed[15].LOCATION == "Ω é" and typed[15].DEFECT_ID == 1
-    inserts = sorted(r.kafka_offset for r in cdc.inserts(cdc.typed_topic(checked)).collect())
+    inserts = sorted(r.kafka_offset for r in
+                     cdc.dedup_records(cdc.inserts(cdc.typed_topic(checked))).collect())
     assert inserts == [0, 1, 15]
-    rejected = sorted(r.kafka_offset for r in cdc.rejected(checked).collect())
+    rejected = sorted(r.kafka_offset for r in cdc.dedup_records(cdc.rejected(checked)).collect())
     assert rejected == [5, 6, 7, 8, 9, 10, 11, 12, 13, 14]
 
 
