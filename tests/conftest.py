@@ -4,17 +4,12 @@ from __future__ import annotations
 
 import math
 import os
-import sys
 from datetime import datetime, timezone
 
 import pytest
 
-ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
-
-from lathe.session import build_session  # noqa: E402
-from lathe.tables import PROJECT_TABLES, table_path  # noqa: E402
+from lathe.session import build_session
+from lathe.tables import PROJECT_TABLES, table_path
 
 
 def data_root() -> str:
