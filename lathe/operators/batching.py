@@ -51,68 +51,114 @@ def idle_segments(df: DataFrame, key: str, clock: str, gap_seconds: float) -> Da
     return seg.drop("_seg_open")
 
 
+class Batcher:
+    """The count-or-timeout rule for one key, as a small state machine.
+
+    ``add`` takes a row with its arrival (microseconds) and ``fire_until``
+    fires the pending timers due at or before a time (all of them for
+    ``None``). Flushed batches are appended to ``out`` as ``(batch_no,
+    flush_us, rows)``. State is one buffer of at most ``max_rows`` rows plus the
+    pending timer deadlines, so it is small enough to keep as per-key state in
+    a streaming query.
+    """
+
+    def __init__(self, max_rows: int, timeout_us: int, tolerance_us: int, dedup: bool,
+                 first_arrival: int, batch_no: int = 0):
+        self.max_rows = max_rows
+        self.timeout_us = timeout_us
+        self.tolerance_us = tolerance_us
+        self.dedup = dedup
+        self.buf: list | dict = {} if dedup else []
+        self.timers: deque = deque()
+        self.last_flush = first_arrival
+        self.batch_no = batch_no
+        self.out: list[tuple[int, int, list]] = []
+
+    def _flush(self, at_us: int) -> None:
+        rows = list(self.buf.values()) if self.dedup else self.buf
+        if rows:
+            self.batch_no += 1
+            self.out.append((self.batch_no, at_us, rows))
+        self.buf = {} if self.dedup else []
+
+    def fire_until(self, limit: int | None) -> None:
+        while self.timers and (limit is None or self.timers[0] <= limit):
+            d = self.timers.popleft()
+            if d - self.last_flush >= self.timeout_us - self.tolerance_us:
+                self._flush(d)
+                self.last_flush = d
+
+    def add(self, row, arrival_us: int, row_id=None) -> None:
+        self.fire_until(arrival_us)
+        deadline = arrival_us + self.timeout_us
+        if not self.timers or self.timers[-1] != deadline:
+            self.timers.append(deadline)
+        if self.dedup:
+            self.buf[row_id] = row
+        else:
+            self.buf.append(row)
+        if len(self.buf) >= self.max_rows:
+            self._flush(arrival_us)
+            self.last_flush = arrival_us
+
+    def take(self) -> list[tuple[int, int, list]]:
+        out, self.out = self.out, []
+        return out
+
+    def to_state(self) -> dict:
+        """Plain data for a state store (pending output must be taken first)."""
+        return {"buf": list(self.buf.items()) if self.dedup else list(self.buf),
+                "timers": list(self.timers), "last_flush": self.last_flush,
+                "batch_no": self.batch_no}
+
+    @classmethod
+    def from_state(cls, state: dict, max_rows: int, timeout_us: int, tolerance_us: int,
+                   dedup: bool) -> "Batcher":
+        machine = cls(max_rows, timeout_us, tolerance_us, dedup, state["last_flush"],
+                      state["batch_no"])
+        machine.buf = dict(state["buf"]) if dedup else list(state["buf"])
+        machine.timers = deque(state["timers"])
+        return machine
+
+
 def _state_machine(columns: Sequence[str], key: str, clock: str, id_col: str | None,
                    max_rows: int, timeout_us: int, tolerance_us: int):
-    key_i, clock_i = columns.index(key), columns.index(clock)
-    seg_i = columns.index(SEGMENT)
     id_i = columns.index(id_col) if id_col else None
+    out_cols = [*columns, "_local_no", "_flush_us", "_pos"]
 
     def run(batches):
-        out: list[tuple] = []
         current = None
-        buf: list | dict = {} if id_i is not None else []
-        timers: deque = deque()
-        last_flush = 0
-        local_no = 0
-
-        def flush(at_us):
-            nonlocal local_no, buf
-            rows = list(buf.values()) if id_i is not None else buf
-            if rows:
-                local_no += 1
-                for pos, r in enumerate(rows):
-                    out.append(r + (local_no, at_us, pos))
-            buf = {} if id_i is not None else []
+        machine: Batcher | None = None
+        out: list[tuple] = []
 
-        def fire_until(limit):
-            nonlocal last_flush
-            while timers and (limit is None or timers[0] <= limit):
-                d = timers.popleft()
-                if d - last_flush >= timeout_us - tolerance_us:
-                    flush(d)
-                    last_flush = d
+        def drain():
+            for no, at, rows in machine.take():
+                for pos, r in enumerate(rows):
+                    out.append(r + (no, at, pos))
 
         for pdf in batches:
             clocks = pdf[clock].values.astype("datetime64[us]").astype(np.int64)
             keys = pdf[key].to_numpy()
             segs = pdf[SEGMENT].values.astype("datetime64[us]").astype(np.int64)
-            records = list(pdf.itertuples(index=False, name=None))
-            for i, rec in enumerate(records):
+            for i, rec in enumerate(pdf.itertuples(index=False, name=None)):
                 group = (keys[i], segs[i])
                 a = int(clocks[i])
                 if group != current:
-                    if current is not None:
-                        fire_until(None)
-                    current, last_flush, local_no = group, a, 0
-                    buf = {} if id_i is not None else []
-                    timers.clear()
-                fire_until(a)
-                deadline = a + timeout_us
-                if not timers or timers[-1] != deadline:
-                    timers.append(deadline)
-                if id_i is not None:
-                    buf[rec[id_i]] = rec
-                else:
-                    buf.append(rec)
-                if len(buf) >= max_rows:
-                    flush(a)
-                    last_flush = a
+                    if machine is not None:
+                        machine.fire_until(None)
+                        drain()
+                    current = group
+                    machine = Batcher(max_rows, timeout_us, tolerance_us, id_i is not None, a)
+                machine.add(rec, a, rec[id_i] if id_i is not None else None)
+                drain()
             if out:
-                yield pd.DataFrame(out, columns=[*columns, "_local_no", "_flush_us", "_pos"])
+                yield pd.DataFrame(out, columns=out_cols)
                 out = []
-        fire_until(None)
+        if machine is not None:
+            machine.fire_until(None)
+            drain()
         if out:
-            yield pd.DataFrame(out, columns=[*columns, "_local_no", "_flush_us", "_pos"])
+            yield pd.DataFrame(out, columns=out_cols)
 
     return run
 

@@ -90,3 +90,32 @@ def test_global_release_stream_releases_closed_windows_whole(spark, tmp_path):
     # the windows still open at the end are missing.
     assert len(got) > len(batch) // 2
     assert set(got) <= set(batch)
+
+
+def test_count_or_timeout_stream_equals_batch(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lathe.plans import batches
+    from lathe.streaming.processors import ROCKSDB_PROVIDER, count_or_timeout_stream
+
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    data_dir = os.path.join(data_root(), "sf0.001")
+    facts = spark.read.parquet(os.path.join(data_dir, "lookup_facts.parquet")).select(
+        "fact_id", "number", "code", "detail", "batch_key", "arrival_ts")
+    # A row of a key that does not exist, far in the future, moves the
+    # watermark past every pending timer (made-up end-of-input marker).
+    end = spark.createDataFrame([("end", None, None, None, -1, datetime(2100, 1, 1))], facts.schema)
+    staged = stage_in_arrival_order(facts.unionByName(end), "arrival_ts", str(tmp_path / "facts"),
+                                    86400 * 3)
+    stream = read_replay(spark, staged, facts.schema)
+    out = count_or_timeout_stream(stream, "batch_key", "arrival_ts", ["fact_id"], 100, 10)
+    q = (out.writeStream.format("memory").queryName("cot").outputMode("append")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    _run(q)
+    got = (spark.sql("SELECT * FROM cot").where(F.col("batch_key") >= 0)
+           .groupBy("batch_key", "batch_no", "flush_ts").agg(F.count("*").alias("n"),
+                                                             F.sort_array(F.collect_list("fact_id")).alias("ids")))
+    want = batches.count_or_timeout_batches(spark, data_dir).select(
+        "batch_key", "batch_no", "flush_ts", F.col("n_rows").alias("n"),
+        F.sort_array("fact_ids").alias("ids"))
+    assert rows_of_spark(got) == rows_of_spark(want)
