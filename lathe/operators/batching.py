@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lathe.operators.partitioning import materialize
 from lathe.operators.prefix import prior_max
 
 SEGMENT = "_seg_start"
@@ -182,9 +183,11 @@ def count_or_timeout(df: DataFrame, key: str, clock: str, order: Sequence[str] =
                                T.StructField("_local_no", T.LongType()),
                                T.StructField("_flush_us", T.LongType()),
                                T.StructField("_pos", T.LongType())])
-    assigned = prepared.mapInPandas(
+    # The assignment is read three times below; materializing it runs the
+    # state machine once.
+    assigned = materialize(prepared.mapInPandas(
         _state_machine(columns, key, clock, dedup_id, max_rows, timeout_us,
-                       tolerance_ms * 1000), out_schema)
+                       tolerance_ms * 1000), out_schema))
 
     per_segment = assigned.groupBy(key, SEGMENT).agg(F.max("_local_no").alias("_n"))
     day = F.date_trunc("day", F.col(SEGMENT))

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lathe.operators.partitioning import reuse_safe
+
 _US_PER_SEC = 1_000_000
 
 
@@ -31,6 +33,7 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, keys: Sequence[str]
     Rows with a null ``order_col`` get null."""
     keys = list(keys)
     o, sec, hr = "_pm_o", "_pm_sec", "_pm_hr"
+    df = reuse_safe(df)
     base = (df.withColumn(o, F.unix_micros(F.col(order_col)))
               .withColumn(sec, F.floor(F.col(o) / F.lit(_US_PER_SEC))))
 
@@ -63,6 +66,7 @@ def number_rows(df: DataFrame, keys: Sequence[str], time_col: str, order: Sequen
     in their key."""
     keys = list(keys)
     hr = "_nr_hr"
+    df = reuse_safe(df)
     base = df.withColumn(hr, F.coalesce(F.floor(F.unix_micros(F.col(time_col)) / F.lit(3_600_000_000)),
                                         F.lit(2 ** 62)))
     within = Window.partitionBy(*keys, hr).orderBy(F.col(time_col).asc_nulls_last(), *order)

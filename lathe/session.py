@@ -55,6 +55,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the shared checkpoint folder."""
+    root = checkpoint_root(spark)
+    sc = spark.sparkContext
+    if sc._jsc.sc().getCheckpointDir().isEmpty():
+        sc.setCheckpointDir(root)
+    return root
+
+
 def checkpoint_path(spark: SparkSession, name: str) -> str:
     """A per-job folder under the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), name)
