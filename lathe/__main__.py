@@ -50,7 +50,9 @@ def _session(settings: dict[str, str], master: str | None):
 
 STREAM_JOBS = ("cdc_defect_inserts", "account_json_validation", "keyed_window_labels",
                "window_counts_on_time", "global_window_release", "interval_join",
-               "broadcast_config_enrich", "topic_relay")
+               "broadcast_config_enrich", "topic_relay", "defect_inserts_enriched",
+               "window_running_count", "lookup_windowed", "stream_view_sql",
+               "count_or_timeout_batches")
 
 
 def _stream_source(spark, args, settings, table: str):
@@ -65,6 +67,7 @@ def _stream_source(spark, args, settings, table: str):
 
 def run_stream(spark, args, settings):
     from lathe.streaming import jobs
+    from lathe.streaming.processors import ROCKSDB_PROVIDER, count_or_timeout_stream
 
     trigger = {"availableNow": True} if args.once else None
     src = _stream_source(spark, args, settings, args.job)
@@ -86,6 +89,25 @@ def run_stream(spark, args, settings):
     if name == "topic_relay":
         return jobs.topic_relay_stream(src, settings["kafka.brokers"], settings["kafka.output_topic"],
                                        ck, trigger)
+    if name == "defect_inserts_enriched":
+        return jobs.enriched_inserts_stream(spark, src, settings["codes.path"], out, ck, trigger)
+    if name == "window_running_count":
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        return jobs.running_count_job(src, out, ck, trigger)
+    if name == "lookup_windowed":
+        from lathe.operators.chunked import KeyedQuery, parquet_table_connection
+
+        query = KeyedQuery(parquet_table_connection(settings["codes.path"], "defect_codes"),
+                           "defect_codes", "defect_id", ["defect_desc", "update_time"])
+        return jobs.lookup_windowed_stream(src, query, out, ck, trigger)
+    if name == "stream_view_sql":
+        return jobs.view_sql_stream(spark, src, out, ck, trigger)
+    if name == "count_or_timeout_batches":
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        batched = count_or_timeout_stream(src, "batch_key", "arrival_ts", ["fact_id"], 100, 10)
+        writer = (batched.writeStream.format("parquet").option("path", out)
+                  .option("checkpointLocation", ck))
+        return (writer.trigger(**trigger) if trigger else writer).start()
     raise SystemExit(f"no streaming form for {name}; choose from {', '.join(STREAM_JOBS)}")
 
 

@@ -178,3 +178,82 @@ def topic_relay_stream(topic: DataFrame, brokers: str, output_topic: str, checkp
               .option("topic", output_topic).option("kafka.acks", "all")
               .option("checkpointLocation", checkpoint))
     return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def enriched_inserts_stream(spark: SparkSession, topic: DataFrame, codes_path: str, root: str,
+                            checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+    """Append inserted defects enriched with the latest version of their defect
+    code to ``root/enriched``; unreadable records go to ``root/quarantine``. The
+    code table is re-read each micro-batch, so new versions apply from then on."""
+    from lathe.operators.lookup import lookup
+
+    def outputs(batch: DataFrame):
+        checked = cdc.check_envelopes(batch)
+        ins = cdc.inserts(cdc.typed_topic(checked)).select(
+            "kafka_partition", "kafka_offset", "QC_LOTNO", "SERIAL_NUMBER", "DEFECT_ID",
+            "DEFECT_QTY")
+        for col in ("defect_code", "defect_level", "defect_desc"):
+            ins = ins.withColumn(col, F.lit(None).cast("string"))
+        codes = spark.read.parquet(codes_path)
+        enriched = lookup(ins, codes, [("DEFECT_ID", "defect_id")],
+                          {"defect_code": "defect_code", "defect_level": "defect_level",
+                           "defect_desc": "defect_desc"})
+        return {"enriched": enriched, "quarantine": cdc.rejected(checked)}
+
+    writer = (dedup_stream(topic).writeStream.foreachBatch(_per_batch(outputs, root))
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def lookup_windowed_stream(facts: DataFrame, query, path: str, checkpoint: str,
+                           trigger: Trigger | None = None) -> StreamingQuery:
+    """Every 10 s of processing time, enrich the facts that arrived (by chunks of
+    100 with one keyed query each), log every enriched row at warning level and
+    append them with their 10 s arrival window."""
+    from lathe.functions.time import tumbling_start
+    from lathe.operators.chunked import lookup_chunked
+    from lathe.sinks.records import LOG_PREFIX, log_records
+
+    def log_chunk(pdf):
+        clean = pdf.astype(object).where(pdf.notna(), None)
+        log_records(clean.to_dict("records"), LOG_PREFIX)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        enriched = lookup_chunked(batch, query, "number", {"detail": "defect_desc"},
+                                  "update_time", 100, on_rows=log_chunk)
+        out = enriched.select(tumbling_start(F.col("arrival_ts"), 10).alias("window_start"),
+                              *batch.columns)
+        out.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+
+    writer = facts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
+def view_sql_stream(spark: SparkSession, ticks: DataFrame, path: str, checkpoint: str,
+                    trigger: Trigger | None = None, fmt: str = "parquet") -> StreamingQuery:
+    """Register the reading stream as a two-field view and append the result of a
+    SQL query over it."""
+    from lathe.streaming.tables import query_view, register_view
+
+    register_view(ticks, "station_stream", {"f0": "tag", "f1": "station_key"})
+    return _start(query_view(spark, "SELECT * FROM station_stream"), path, checkpoint, trigger,
+                  fmt=fmt)
+
+
+def insert_select_stream(stream: DataFrame, table: str, columns, checkpoint: str,
+                         trigger: Trigger | None = None) -> StreamingQuery:
+    """Add processing time to a generated stream and continuously insert the named
+    columns into ``table``."""
+    from lathe.sources.generators import with_processing_time
+    from lathe.streaming.tables import insert_into
+
+    return insert_into(with_processing_time(stream), table, columns, checkpoint, trigger)
+
+
+def running_count_job(ticks: DataFrame, path: str, checkpoint: str,
+                      trigger: Trigger | None = None, fmt: str = "parquet") -> StreamingQuery:
+    """Per station 5 s windows (offset 2 s) with the running total kept as state."""
+    from lathe.streaming.processors import running_count_stream
+
+    return _start(running_count_stream(ticks, "station_key", "ts"), path, checkpoint, trigger,
+                  fmt=fmt)

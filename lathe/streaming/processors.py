@@ -112,3 +112,67 @@ def count_or_timeout_stream(stream: DataFrame, key: str, clock: str, order: Sequ
     return (stream.withWatermark(clock, "0 seconds").groupBy(key)
             .transformWithStateInPandas(statefulProcessor=processor, outputStructType=schema,
                                         outputMode="Append", timeMode="EventTime"))
+
+
+class RunningCountProcessor(StatefulProcessor):
+    """Per key: count rows per tumbling event-time window and, when the watermark
+    closes a window, emit its count and the key's running total. Open window
+    counts and the total are per-key state; a timer at each window end fires
+    the emission. Rows whose window already closed are ignored."""
+
+    def __init__(self, key: str, ts: str, seconds: int, offset: int):
+        self.key, self.ts = key, ts
+        self.size_us, self.offset_us = seconds * 1_000_000, offset * 1_000_000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState(
+            "counts", T.StructType([T.StructField("blob", T.BinaryType())]))
+
+    def _load(self) -> dict:
+        if self.state.exists():
+            return pickle.loads(self.state.get()[0])
+        return {"total": 0, "open": {}}
+
+    def handleInputRows(self, key, rows, timerValues):
+        state = self._load()
+        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
+        for pdf in rows:
+            ts = pdf[self.ts].dropna().values.astype("datetime64[us]").astype(np.int64)
+            starts = ts - np.mod(ts - self.offset_us, self.size_us)
+            for start in starts.tolist():
+                end = start + self.size_us
+                if end - 1 <= watermark_us and start not in state["open"]:
+                    continue
+                if start not in state["open"]:
+                    state["open"][start] = 0
+                    self.handle.registerTimer(int(math.ceil(end / 1000)))
+                state["open"][start] += 1
+        self.state.update((pickle.dumps(state),))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        state = self._load()
+        expiry_us = expiredTimerInfo.getExpiryTimeInMs() * 1000
+        out = []
+        for start in sorted(s for s in state["open"] if s + self.size_us <= expiry_us):
+            n = state["open"].pop(start)
+            state["total"] += n
+            out.append((pd.Timestamp(start, unit="us"), key[0], n, state["total"]))
+        self.state.update((pickle.dumps(state),))
+        yield pd.DataFrame(out, columns=["window_start", self.key, "n_rows", "running_count"])
+
+    def close(self) -> None:
+        pass
+
+
+def running_count_stream(stream: DataFrame, key: str, ts: str, seconds: int = 5, offset: int = 2,
+                         delay: str = "10 seconds") -> DataFrame:
+    """Streaming per-key window counts with a running total kept in state."""
+    schema = T.StructType([T.StructField("window_start", T.TimestampType()), stream.schema[key],
+                           T.StructField("n_rows", T.LongType()),
+                           T.StructField("running_count", T.LongType())])
+    return (stream.where(stream[ts].isNotNull()).withWatermark(ts, delay).groupBy(key)
+            .transformWithStateInPandas(statefulProcessor=RunningCountProcessor(key, ts, seconds, offset),
+                                        outputStructType=schema, outputMode="Append",
+                                        timeMode="EventTime"))

@@ -119,3 +119,65 @@ def test_count_or_timeout_stream_equals_batch(spark, tmp_path):
         "batch_key", "batch_no", "flush_ts", F.col("n_rows").alias("n"),
         F.sort_array("fact_ids").alias("ids"))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_running_count_stream_keeps_state_across_windows_and_restarts(spark, tmp_path):
+    from lathe.streaming.processors import ROCKSDB_PROVIDER
+
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    src = tmp_path / "ticks"
+    # Micro-batches of event seconds; the last row only moves the watermark.
+    for i, times in enumerate([[2, 3], [7, 8, 9], [12], [1000]]):
+        rows = [("t", 1 if s < 1000 else 2, EPOCH + timedelta(seconds=s)) for s in times]
+        spark.createDataFrame(rows, "tag string, station_key int, ts timestamp") \
+            .coalesce(1).write.parquet(str(src / f"part={i:03d}"))
+    schema = spark.read.parquet(str(src)).drop("part").schema
+
+    def start(name):
+        stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+                  .parquet(str(src / "part=*")))
+        return _run(jobs.running_count_job(stream, str(tmp_path / "out"), str(tmp_path / "ck"),
+                                           ONCE))
+
+    start("first")
+    got = sorted(((r.window_start - EPOCH).total_seconds(), r.n_rows, r.running_count)
+                 for r in spark.read.parquet(str(tmp_path / "out")).where("station_key = 1").collect())
+    assert got == [(2.0, 2, 2), (7.0, 3, 5), (12.0, 1, 6)]
+    start("again")
+    assert spark.read.parquet(str(tmp_path / "out")).where("station_key = 1").count() == 3
+
+
+def test_view_sql_stream(spark, tmp_path):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    ticks = spark.read.parquet(os.path.join(data_dir, "station_ticks.parquet"))
+    staged = stage_in_arrival_order(ticks, "arrival_ts", str(tmp_path / "ticks"), 86400 * 7)
+    _run(jobs.view_sql_stream(spark, read_replay(spark, staged, ticks.schema), "view_out",
+                              str(tmp_path / "ck"), ONCE, fmt="memory"))
+    got = spark.sql("SELECT * FROM view_out")
+    assert rows_of_spark(got) == rows_of_spark(stations.stream_view_sql(spark, data_dir))
+
+
+def test_enriched_inserts_stream_equals_batch(spark, tmp_path):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    topic = spark.read.parquet(os.path.join(data_dir, "defect_topic.parquet"))
+    staged = stage_in_arrival_order(topic, "kafka_ts", str(tmp_path / "topic"), 86400 * 7)
+    out = str(tmp_path / "out")
+    _run(jobs.enriched_inserts_stream(spark, read_replay(spark, staged, topic.schema),
+                                      os.path.join(data_dir, "defect_codes.parquet"), out,
+                                      str(tmp_path / "ck"), ONCE))
+    got = spark.read.parquet(os.path.join(out, "enriched")).drop("batch")
+    assert rows_of_spark(got) == rows_of_spark(defects.defect_inserts_enriched(spark, data_dir))
+
+
+def test_lookup_windowed_stream_equals_batch(spark, tmp_path):
+    from lathe.plans import lookups
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    facts = spark.read.parquet(os.path.join(data_dir, "lookup_facts.parquet")).select(
+        *lookups.FACT_COLUMNS)
+    staged = stage_in_arrival_order(facts, "arrival_ts", str(tmp_path / "facts"), 86400 * 7)
+    out = str(tmp_path / "out")
+    _run(jobs.lookup_windowed_stream(read_replay(spark, staged, facts.schema),
+                                     lookups.code_query(data_dir), out, str(tmp_path / "ck"), ONCE))
+    got = spark.read.parquet(out).drop("batch")
+    assert rows_of_spark(got) == rows_of_spark(lookups.lookup_windowed(spark, data_dir))
