@@ -257,3 +257,54 @@ def running_count_job(ticks: DataFrame, path: str, checkpoint: str,
 
     return _start(running_count_stream(ticks, "station_key", "ts"), path, checkpoint, trigger,
                   fmt=fmt)
+
+
+def clock_stream(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
+    """A stream of clock strings (``yyyy-MM-dd HH:mm:ss``), one per tick."""
+    from lathe.functions.text import LABEL_TIME_FORMAT
+
+    return (spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+            .select(F.date_format("timestamp", LABEL_TIME_FORMAT).alias("value")))
+
+
+def fan_out_stream(stream: DataFrame, callback, checkpoint: str, flush_rows: int = 5,
+                   console_rows: int = 20, trigger: Trigger | None = None) -> StreamingQuery:
+    """Feed every micro-batch to two sinks: the console and a callback flushed
+    every ``flush_rows`` records. The batch is cached once for both writes; a
+    replayed micro-batch is written again (at least once), and the callback gets
+    the batch id to recognise it."""
+    from lathe.sinks.batched import batched_write
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            batch.show(console_rows, truncate=False)
+            batched_write(batch, callback, flush_rows, batch_id=batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def periodic_snapshot_stream(spark: SparkSession, config_path: str, path: str, checkpoint: str,
+                             every_seconds: int = 20) -> StreamingQuery:
+    """On every tick of ``every_seconds``, re-read the configuration table and
+    append its whole current snapshot (latest version per station), stamped with
+    the tick time."""
+    from lathe.operators.asof import current_snapshot
+
+    ticks = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+             .select(F.col("timestamp").alias("tick_ts")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        config = spark.read.parquet(config_path)
+        snap = current_snapshot(config, "station_key", "version", "config", "update_ts")
+        tick = batch.agg(F.max("tick_ts")).first()[0]
+        if tick is None:
+            return
+        (snap.withColumn("tick_ts", F.lit(tick).cast("timestamp"))
+         .write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}")))
+
+    return (ticks.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(processingTime=f"{every_seconds} seconds").start())

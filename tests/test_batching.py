@@ -137,3 +137,22 @@ def test_every_row_in_exactly_one_batch(spark):
     total = rows.selectExpr("sum(size(rows)) AS n").first().n
     assert total == spark.read.parquet(os.path.join(data_dir, "lookup_facts.parquet")).count()
     assert rows.selectExpr("max(size(rows)) AS m").first().m <= 100
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_inner_lookup_of_dedup_batches(spark, scale):
+    from lathe.plans import lookups
+
+    data_dir = os.path.join(data_root(), scale)
+    got = sorted(tuple(r) for r in lookups.lookup_inner_dedup(spark, data_dir).collect())
+    rows = batches.dedup_batches(spark, data_dir).toPandas()
+    codes = spark.read.parquet(os.path.join(data_dir, "defect_codes.parquet")).toPandas()
+    codes = codes.sort_values(["update_time", "defect_desc"], na_position="first", kind="stable")
+    latest = codes.drop_duplicates("defect_id", keep="last").set_index("defect_id")["defect_desc"]
+    rows = rows[rows["number"].notna() & rows["number"].isin(latest.index)]
+    want = sorted((r.batch_key, r.batch_no, r.fact_id, int(r.number), r.code,
+                   latest[int(r.number)], r.arrival_ts.to_pydatetime())
+                  for r in rows.itertuples())
+    norm = [(a, b, c, d, e, f, g.replace(tzinfo=None) if g is not None else g)
+            for a, b, c, d, e, f, g in got]
+    assert norm == want

@@ -181,3 +181,38 @@ def test_lookup_windowed_stream_equals_batch(spark, tmp_path):
                                      lookups.code_query(data_dir), out, str(tmp_path / "ck"), ONCE))
     got = spark.read.parquet(out).drop("batch")
     assert rows_of_spark(got) == rows_of_spark(lookups.lookup_windowed(spark, data_dir))
+
+
+def test_fan_out_writes_console_and_flushes_of_five(spark, tmp_path):
+    folder = tmp_path / "flushes"
+    folder.mkdir()
+    target = str(folder)
+
+    def record(records, context):
+        # Each flush is written to its own file so the test can count them.
+        name = f"{context['batch_id']}-{context['partition_id']}-{context['flush_no']}.txt"
+        with open(os.path.join(target, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(str(r) for r in records))
+
+    src = tmp_path / "clock"
+    spark.createDataFrame([(f"2024-03-01 00:00:{i:02d}",) for i in range(12)], "value string") \
+        .coalesce(1).write.parquet(str(src))
+    stream = spark.readStream.schema("value string").parquet(str(src))
+    _run(jobs.fan_out_stream(stream, record, str(tmp_path / "ck"), 5, trigger=ONCE))
+    sizes = sorted(len(open(os.path.join(target, f)).read().splitlines()) for f in os.listdir(target))
+    assert sizes == [2, 5, 5]
+
+
+def test_periodic_snapshot_stream_emits_whole_snapshot(spark, tmp_path):
+    import time
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    q = jobs.periodic_snapshot_stream(spark, os.path.join(data_dir, "station_config.parquet"),
+                                      str(tmp_path / "out"), str(tmp_path / "ck"), every_seconds=1)
+    deadline = time.time() + 60
+    while time.time() < deadline and len(q.recentProgress) < 2:
+        time.sleep(0.5)
+    q.stop()
+    out = spark.read.parquet(str(tmp_path / "out"))
+    per_tick = {r.batch: r["count"] for r in out.groupBy("batch").count().collect()}
+    assert per_tick and set(per_tick.values()) == {stations.config_current(spark, data_dir).count()}
