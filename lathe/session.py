@@ -20,6 +20,24 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, state_store_rocksdb: bool = True) -> dict[str, str]:
+    """Starting settings for a large cluster: shuffle partitions at a few per
+    core (adaptive execution coalesces small ones and splits skewed ones),
+    256 MB file splits and target shuffle partitions, and the RocksDB state
+    store so streaming state can exceed executor memory."""
+    conf = {
+        "spark.sql.shuffle.partitions": str(max(200, total_cores * 3)),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+    if state_store_rocksdb:
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return conf
+
+
 def build_session(master: str | None = None, app_name: str = "lathe",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session configured for the jobs in this package.

@@ -216,3 +216,19 @@ def test_periodic_snapshot_stream_emits_whole_snapshot(spark, tmp_path):
     out = spark.read.parquet(str(tmp_path / "out"))
     per_tick = {r.batch: r["count"] for r in out.groupBy("batch").count().collect()}
     assert per_tick and set(per_tick.values()) == {stations.config_current(spark, data_dir).count()}
+
+
+def test_account_validation_stream_routes_every_message_once(spark, tmp_path):
+    from lathe.plans import accounts
+
+    data_dir = os.path.join(data_root(), "odd")
+    lines = spark.read.parquet(os.path.join(data_dir, "account_lines.parquet"))
+    staged = stage_in_arrival_order(lines, "received_ts", str(tmp_path / "lines"), 86400 * 7)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for _ in range(2):  # the second run restarts from the checkpoint
+        _run(jobs.account_validation_stream(read_replay(spark, staged, lines.schema), out, ck, ONCE))
+    valid = spark.read.parquet(os.path.join(out, "valid")).drop("batch")
+    dead = spark.read.parquet(os.path.join(out, "dead_letter")).drop("batch")
+    assert rows_of_spark(valid) == rows_of_spark(accounts.account_json_validation(spark, data_dir))
+    assert rows_of_spark(dead) == rows_of_spark(accounts.account_dead_letter(spark, data_dir))
+    assert valid.count() + dead.count() == lines.count()
