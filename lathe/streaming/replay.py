@@ -24,9 +24,26 @@ def stage_in_arrival_order(df: DataFrame, arrival_col: str, folder: str,
                            .cast("long"))
     (sliced.repartition("slice").write.mode("errorifexists").partitionBy("slice")
      .parquet(folder))
+    order_files_by_slice(df.sparkSession, folder)
     return folder
 
 
+def order_files_by_slice(spark: SparkSession, folder: str) -> None:
+    """Stamp the staged files' modification times in slice order. The file
+    source reads oldest files first, while the parallel write finished them in
+    any order. Only file metadata is touched."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder + "/slice=*/*.parquet"))
+    paths = sorted((int(st.getPath().getParent().getName().split("=", 1)[1]), st.getPath().toString())
+                   for st in statuses)
+    base = 1_000_000_000_000
+    for i, (_, path) in enumerate(paths):
+        fs.setTimes(jvm.org.apache.hadoop.fs.Path(path), base + i * 1000, -1)
+
+
 def read_replay(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
     """Stream a staged folder slice by slice (oldest first)."""
     return (spark.readStream.schema(schema.add("slice", "long") if "slice" not in schema.names

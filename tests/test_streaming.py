@@ -232,3 +232,50 @@ def test_account_validation_stream_routes_every_message_once(spark, tmp_path):
     assert rows_of_spark(valid) == rows_of_spark(accounts.account_json_validation(spark, data_dir))
     assert rows_of_spark(dead) == rows_of_spark(accounts.account_dead_letter(spark, data_dir))
     assert valid.count() + dead.count() == lines.count()
+
+
+def test_count_or_timeout_stream_survives_restart(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lathe.plans import batches
+    from lathe.streaming.processors import ROCKSDB_PROVIDER, count_or_timeout_stream
+
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    data_dir = os.path.join(data_root(), "sf0.001")
+    facts = spark.read.parquet(os.path.join(data_dir, "lookup_facts.parquet")).select(
+        "fact_id", "number", "code", "detail", "batch_key", "arrival_ts")
+    # Made-up end-of-input row of a key that does not exist, far in the future.
+    end = spark.createDataFrame([("end", None, None, None, -1, datetime(2100, 1, 1))], facts.schema)
+    rows = facts.unionByName(end)
+    middle = facts.selectExpr("percentile_approx(unix_micros(arrival_ts), 0.5) AS m").first().m
+    first = rows.where(F.unix_micros("arrival_ts") < middle)
+    second = rows.where(F.unix_micros("arrival_ts") >= middle)
+    folder = str(tmp_path / "facts")
+    ck = str(tmp_path / "ck")
+
+    def run():
+        stream = read_replay(spark, folder, facts.schema)
+        out = count_or_timeout_stream(stream, "batch_key", "arrival_ts", ["fact_id"], 100, 10)
+        _run(out.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+             .option("checkpointLocation", ck).trigger(availableNow=True).start())
+
+    stage_in_arrival_order(first, "arrival_ts", folder, 86400 * 3)
+    run()   # first half, then the query stops
+    later = str(tmp_path / "later")
+    stage_in_arrival_order(second, "arrival_ts", later, 86400 * 3)
+    # New input arrives: move the second half's files in, newer than the first.
+    for i, (_, slice_dir, name) in enumerate(sorted(
+            (int(d.split("=", 1)[1]), d, n) for d in os.listdir(later) if d.startswith("slice=")
+            for n in os.listdir(os.path.join(later, d)) if n.endswith(".parquet"))):
+        os.makedirs(os.path.join(folder, slice_dir), exist_ok=True)
+        target = os.path.join(folder, slice_dir, "late-" + name)
+        os.replace(os.path.join(later, slice_dir, name), target)
+        os.utime(target, (2_000_000_000 + i, 2_000_000_000 + i))
+    run()   # restart from the checkpoint with the rest of the input
+    got = (spark.read.parquet(str(tmp_path / "out")).where(F.col("batch_key") >= 0)
+           .groupBy("batch_key", "batch_no", "flush_ts")
+           .agg(F.sort_array(F.collect_list("fact_id")).alias("ids")))
+    want = batches.count_or_timeout_batches(spark, data_dir).select(
+        "batch_key", "batch_no", "flush_ts", F.sort_array("fact_ids").alias("ids"))
+    g, w = set(rows_of_spark(got)), set(rows_of_spark(want))
+    assert g == w
