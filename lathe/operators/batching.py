@@ -30,12 +30,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lathe.operators.partitioning import materialize
-from lathe.operators.prefix import prior_max
+from lathe.operators.prefix import prior_max, running_total
 
 SEGMENT = "_seg_start"
 
@@ -190,16 +190,8 @@ def count_or_timeout(df: DataFrame, key: str, clock: str, order: Sequence[str] =
                        tolerance_ms * 1000), out_schema))
 
     per_segment = assigned.groupBy(key, SEGMENT).agg(F.max("_local_no").alias("_n"))
-    day = F.date_trunc("day", F.col(SEGMENT))
-    in_day = Window.partitionBy(key, "_day").orderBy(SEGMENT) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    per_segment = (per_segment.withColumn("_day", day)
-                   .withColumn("_before_in_day", F.coalesce(F.sum("_n").over(in_day), F.lit(0))))
-    days = (per_segment.groupBy(key, "_day").agg(F.sum("_n").alias("_day_n")))
-    prior_days = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("_before_day", F.coalesce(F.sum("_day_n").over(prior_days), F.lit(0)))
-    offsets = (per_segment.join(days.drop("_day_n"), [key, "_day"])
-               .select(key, SEGMENT, (F.col("_before_day") + F.col("_before_in_day")).alias("_off")))
+    offsets = running_total(per_segment, [key], SEGMENT, "_n", "_off", inclusive=False) \
+        .select(key, SEGMENT, "_off")
     numbered = assigned.join(offsets, [key, SEGMENT])
     return numbered.select(*[c for c in df.columns],
                            (F.col("_off") + F.col("_local_no")).cast("bigint").alias("batch_no"),

@@ -78,3 +78,27 @@ def number_rows(df: DataFrame, keys: Sequence[str], time_col: str, order: Sequen
     numbered = base.join(counts, keys + [hr]).withColumn(
         out, (F.col("_nr_off") + F.row_number().over(within) - 1).cast("bigint"))
     return numbered.drop(hr, "_nr_off")
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str,
+                  out: str = "running_total", inclusive: bool = True) -> DataFrame:
+    """Add ``out``: the sum of ``value_col`` over rows of the same ``keys`` up to
+    this row in ``order_col`` (a timestamp, unique per key) order, this row
+    included unless ``inclusive=False``. Summed within each day by a window and
+    offset by the totals of the key's earlier days, so no task holds a whole
+    key's history."""
+    keys = list(keys)
+    df = reuse_safe(df)
+    day = "_rt_day"
+    base = df.withColumn(day, F.date_trunc("day", F.col(order_col)))
+    upper = Window.currentRow if inclusive else -1
+    in_day = Window.partitionBy(*keys, day).orderBy(order_col) \
+        .rowsBetween(Window.unboundedPreceding, upper)
+    days = base.groupBy(*keys, day).agg(F.sum(value_col).alias("_rt_n"))
+    earlier = (Window.partitionBy(*keys) if keys else Window).orderBy(day) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_rt_off", F.coalesce(F.sum("_rt_n").over(earlier), F.lit(0))) \
+        .drop("_rt_n")
+    joined = base.join(days, keys + [day])
+    total = F.col("_rt_off") + F.coalesce(F.sum(value_col).over(in_day), F.lit(0))
+    return joined.withColumn(out, total).drop(day, "_rt_off")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lathe.functions.text import label
+from lathe.operators.prefix import running_total
 
 
 def _tumbling(ts: str, seconds: int, offset: int = 0):
@@ -45,10 +46,9 @@ def running_window_counts(df: DataFrame, key: str, ts: str, seconds: int = 5,
     """Per key and window: rows in the window and the key's running total over its
     windows so far. The running sum runs over one summary row per window."""
     counts = window_counts(df, key, ts, seconds, offset)
-    running = Window.partitionBy(key).orderBy("window_start") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.select("window_start", key, "n_rows",
-                         F.sum("n_rows").over(running).alias("running_count"))
+    running = running_total(counts, [key], "window_start", "n_rows", "running_count")
+    return running.select("window_start", key, "n_rows",
+                          F.col("running_count").cast("bigint").alias("running_count"))
 
 
 def release_windows(df: DataFrame, ts: str, seconds: int = 5, offset: int = 2) -> DataFrame:
