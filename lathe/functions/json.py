@@ -28,7 +28,6 @@ LENIENT_OPTIONS = {
     "allowSingleQuotes": "true",
     "mode": "PERMISSIVE",
 }
-STRICT_OPTIONS = {"mode": "PERMISSIVE"}
 
 
 def trimmed(col: Column | str) -> Column:
@@ -70,8 +69,3 @@ def integer_text(text: Column) -> Column:
     null otherwise."""
     t = F.trim(text)
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
-
-
-def integer_text_ok(text: Column) -> Column:
-    """True for null text or text that ``integer_text`` converts."""
-    return text.isNull() | integer_text(text).isNotNull()

@@ -9,26 +9,11 @@ from pyspark.sql import functions as F
 OP_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-
-def one_micro() -> Column:
-    return F.expr("INTERVAL 1 MICROSECOND")
-
-
 def parse_op_ts(text: Column) -> Column:
     """Parse envelope commit-time text; null when missing or malformed."""
     return F.call_function("try_to_timestamp", text, F.lit(OP_TS_FORMAT))
 
 
-def micros(ts: Column) -> Column:
-    """Microseconds since the epoch."""
-    return F.unix_micros(ts)
-
-
-def last_instant(window_end: Column) -> Column:
-    """The last instant that still belongs to a window ending at ``window_end``."""
-    return window_end - one_micro()
-
-
 def tumbling_start(ts: Column, size_seconds: int, offset_seconds: int = 0) -> Column:
     """Start of the tumbling window of ``size_seconds`` containing ``ts``; windows
     start at epoch seconds ``s`` with ``s mod size == offset``."""

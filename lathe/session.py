@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -80,8 +79,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if sc._jsc.sc().getCheckpointDir().isEmpty():
         sc.setCheckpointDir(root)
     return root
-
-
-def checkpoint_path(spark: SparkSession, name: str) -> str:
-    """A per-job folder under the shared checkpoint root."""
-    return os.path.join(checkpoint_root(spark), name)

@@ -91,11 +91,6 @@ def batched_stream_sink(stream: DataFrame, callback: FlushCallback, flush_rows:
     return writer.start()
 
 
-def print_callback(records: list, context: dict) -> None:
-    """A callback that prints each flush (for development)."""
-    print(f"flush {context}: {len(records)} records")
-
-
 def discard_callback(records: list, context: dict) -> None:
     """A callback that drops the records (for dry runs)."""
     return None

@@ -25,8 +25,3 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table as a batch DataFrame."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def schema_of(spark: SparkSession, data_dir: str, name: str):
-    """The stored schema of a table (used to declare streaming reads)."""
-    return spark.read.parquet(table_path(data_dir, name)).schema

@@ -239,3 +239,25 @@ def test_workbooks(spark):
     got = sorted((r.row_index, r.uid, r.name, r.tags) for r in rows if r.path == "odd.xlsx")
     assert got == [(2, "17", "Ann", "t1"), (4, None, "  Bo ", "t2"), (5, "3.5", None, None)]
     assert [r.path for r in quarantined(parsed).collect()] == ["broken.xlsx"]
+
+
+# ---- Generators ------------------------------------------------------------------------
+
+def test_generated_rows_are_seeded_and_reproducible(spark):
+    import hashlib
+
+    from lathe.sources.generators import generate, parallel_generate
+
+    df = generate(spark, 50, {"id": ("sequence", 1), "cost": ("random", 1, 100, 7),
+                              "name": ("hex", 10, 7)}, partitions=3)
+    rows = sorted(df.collect(), key=lambda r: r.id)
+    assert [r.id for r in rows] == list(range(1, 51))
+    for i, r in enumerate(rows):
+        word = int(hashlib.md5(f"7:cost:{i}".encode()).hexdigest()[:15], 16)
+        assert r.cost == 1 + word % 100
+        assert r.name == hashlib.md5(f"7:name:{i}".encode()).hexdigest()[:10]
+    again = sorted(generate(spark, 50, {"id": ("sequence", 1), "cost": ("random", 1, 100, 7)},
+                            partitions=7).collect(), key=lambda r: r.id)
+    assert [r.cost for r in again] == [r.cost for r in rows]
+    par = parallel_generate(spark, 4, 3)
+    assert sorted((r.instance, r.seq) for r in par.collect()) == [(i, s) for i in range(4) for s in range(3)]
