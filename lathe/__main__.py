@@ -52,7 +52,8 @@ STREAM_JOBS = ("cdc_defect_inserts", "account_json_validation", "keyed_window_la
                "window_counts_on_time", "global_window_release", "interval_join",
                "broadcast_config_enrich", "topic_relay", "defect_inserts_enriched",
                "window_running_count", "lookup_windowed", "stream_view_sql",
-               "count_or_timeout_batches")
+               "count_or_timeout_batches", "validated_defect_relay", "defect_id_filter",
+               "windowed_interval_join")
 
 
 def _stream_source(spark, args, settings, table: str):
@@ -108,6 +109,18 @@ def run_stream(spark, args, settings):
         writer = (batched.writeStream.format("parquet").option("path", out)
                   .option("checkpointLocation", ck))
         return (writer.trigger(**trigger) if trigger else writer).start()
+    if name == "validated_defect_relay":
+        if settings.get("kafka.brokers"):
+            write = jobs.kafka_writer(settings["kafka.brokers"],
+                                      {"clean": settings["kafka.clean_topic"],
+                                       "dead_letter": settings["kafka.dead_letter_topic"]})
+        else:
+            write = jobs.parquet_writer(out)
+        return jobs.validated_relay_stream(src, write, ck, trigger)
+    if name == "defect_id_filter":
+        return jobs.defect_id_filter_stream(src, out, ck, int(settings.get("defect.id", "1")), trigger)
+    if name == "windowed_interval_join":
+        return jobs.windowed_interval_join_stream(src, out, ck, trigger)
     raise SystemExit(f"no streaming form for {name}; choose from {', '.join(STREAM_JOBS)}")
 
 

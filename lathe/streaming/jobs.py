@@ -308,3 +308,77 @@ def periodic_snapshot_stream(spark: SparkSession, config_path: str, path: str, c
 
     return (ticks.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(processingTime=f"{every_seconds} seconds").start())
+
+
+def kafka_writer(brokers: str, topics: Mapping[str, str]):
+    """A per-target writer that sends ``key``/``value`` rows to the topic mapped to
+    each target, acknowledged by all replicas (needs the Kafka connector)."""
+    def write(target: str, rows: DataFrame, batch_id: int) -> None:
+        (rows.write.format("kafka").option("kafka.bootstrap.servers", brokers)
+         .option("topic", topics[target]).option("kafka.acks", "all").save())
+    return write
+
+
+def parquet_writer(root: str):
+    """A per-target writer that overwrites ``root/<target>/batch=<id>``."""
+    def write(target: str, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(os.path.join(root, target, f"batch={batch_id}"))
+    return write
+
+
+def validated_relay_stream(topic: DataFrame, write, checkpoint: str,
+                           trigger: Trigger | None = None) -> StreamingQuery:
+    """Relay every distinct record: readable CDC envelopes to the ``clean`` target,
+    all others to ``dead_letter``, with the record text as key and value. ``write``
+    is a per-target writer such as ``kafka_writer`` or ``parquet_writer``."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        checked = cdc.check_envelopes(batch).persist()
+        try:
+            ok = F.col(f"{cdc.ENVELOPE}.error").isNull()
+            for target, cond in (("clean", ok), ("dead_letter", ~ok)):
+                write(target, checked.where(cond).select(F.col("value").alias("key"), "value"),
+                      batch_id)
+        finally:
+            checked.unpersist()
+
+    writer = (dedup_stream(topic).writeStream.foreachBatch(per_batch)
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def defect_id_filter_stream(topic: DataFrame, path: str, checkpoint: str, defect_id: int = 1,
+                            trigger: Trigger | None = None, fmt: str = "parquet") -> StreamingQuery:
+    """Append the typed envelopes whose nested ``after`` row has the given defect
+    id (a filtered view over the typed topic stream)."""
+    typed = cdc.typed_topic(cdc.check_envelopes(dedup_stream(topic)))
+    return _start(cdc.nested_filter(typed, "DEFECT_ID", defect_id), path, checkpoint, trigger,
+                  fmt=fmt)
+
+
+def windowed_interval_join_stream(ticks: DataFrame, path: str, checkpoint: str,
+                                  trigger: Trigger | None = None, delay: str = "10 seconds",
+                                  fmt: str = "parquet") -> StreamingQuery:
+    """The interval join after restamping right readings to the last instant of
+    their 10 s window; the restamp is a projection, so it adds no state."""
+    from lathe.operators.interval_join import restamp_to_window_end
+
+    left = (ticks.where(F.col("source_id") == 2)
+            .select("station_key", F.col("tag").alias("left_tag"), F.col("ts").alias("left_ts"))
+            .withWatermark("left_ts", delay))
+    right = restamp_to_window_end(
+        ticks.where(F.col("source_id") == 1)
+        .select("station_key", F.col("tag").alias("right_tag"), F.col("ts").alias("right_ts")),
+        "right_ts", 10, "right_window_ts").withWatermark("right_window_ts", delay)
+    pairs = interval_join(left, right, "station_key", "left_ts", "right_window_ts", -10, 0)
+    return _start(pairs, path, checkpoint, trigger, fmt=fmt)
+
+
+def cost_stream(generated: DataFrame, path: str, checkpoint: str, trigger: Trigger | None = None,
+                fmt: str = "parquet") -> StreamingQuery:
+    """Select a generated cost stream (user_id, cost, current_data_time) under a
+    zero-delay watermark on its clock column."""
+    from lathe.streaming.tables import zero_delay_watermark
+
+    selected = zero_delay_watermark(generated, "current_data_time").select(
+        "user_id", "cost", "current_data_time")
+    return _start(selected, path, checkpoint, trigger, fmt=fmt)

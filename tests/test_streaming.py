@@ -279,3 +279,39 @@ def test_count_or_timeout_stream_survives_restart(spark, tmp_path):
         "batch_key", "batch_no", "flush_ts", F.sort_array("fact_ids").alias("ids"))
     g, w = set(rows_of_spark(got)), set(rows_of_spark(want))
     assert g == w
+
+
+def test_validated_relay_stream_routes_each_record_once(spark, tmp_path):
+    data_dir = os.path.join(data_root(), "odd")
+    topic = spark.read.parquet(os.path.join(data_dir, "defect_topic.parquet"))
+    staged = stage_in_arrival_order(topic, "kafka_ts", str(tmp_path / "topic"), 86400 * 7)
+    out = str(tmp_path / "out")
+    _run(jobs.validated_relay_stream(read_replay(spark, staged, topic.schema),
+                                     jobs.parquet_writer(out), str(tmp_path / "ck"), ONCE))
+    got = []
+    for target in ("clean", "dead_letter"):
+        rows = spark.read.parquet(os.path.join(out, target)).drop("batch")
+        got += [(target, k, v) for k, v in rows_of_spark(rows)]
+    want = rows_of_spark(defects.validated_defect_relay(spark, data_dir))
+    assert sorted(got, key=repr) == want
+
+
+def test_windowed_interval_join_stream_equals_batch(spark, tmp_path):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    ticks = spark.read.parquet(os.path.join(data_dir, "station_ticks.parquet"))
+    staged = stage_in_arrival_order(ticks, "arrival_ts", str(tmp_path / "ticks"), 86400 * 7)
+    _run(jobs.windowed_interval_join_stream(read_replay(spark, staged, ticks.schema), "wpairs",
+                                            str(tmp_path / "ck"), ONCE, delay="365 days",
+                                            fmt="memory"))
+    got = spark.sql("SELECT * FROM wpairs")
+    assert rows_of_spark(got) == rows_of_spark(stations.windowed_interval_join(spark, data_dir))
+
+
+def test_defect_id_filter_stream_equals_batch(spark, tmp_path):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    topic = spark.read.parquet(os.path.join(data_dir, "defect_topic.parquet"))
+    staged = stage_in_arrival_order(topic, "kafka_ts", str(tmp_path / "topic"), 86400 * 7)
+    _run(jobs.defect_id_filter_stream(read_replay(spark, staged, topic.schema), "ids",
+                                      str(tmp_path / "ck"), trigger=ONCE, fmt="memory"))
+    got = spark.sql("SELECT * FROM ids")
+    assert rows_of_spark(got) == rows_of_spark(defects.defect_id_filter(spark, data_dir))
