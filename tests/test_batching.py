@@ -8,6 +8,8 @@ from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from lathe.operators.batching import collect_batches, count_or_timeout
 from lathe.plans import batches
@@ -156,3 +158,26 @@ def test_inner_lookup_of_dedup_batches(spark, scale):
     norm = [(a, b, c, d, e, f, g.replace(tzinfo=None) if g is not None else g)
             for a, b, c, d, e, f, g in got]
     assert norm == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 400), st.sampled_from("abcdef")),
+                min_size=1, max_size=60),
+       st.integers(2, 5), st.integers(1, 4), st.booleans())
+def test_random_arrivals_match_simulation(spark, arrivals, max_rows, parts, dedup):
+    # Arrivals are tenths of a second, so gaps both below and above the 10 s
+    # timeout (and exactly at it) occur.
+    rows = [(k, T0 + timedelta(milliseconds=100 * t), ident) for k, t, ident in arrivals]
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["key", "arrival", "id"])).repartition(parts)
+    assigned = count_or_timeout(df, "key", "arrival", order=["id"], max_rows=max_rows,
+                                timeout_seconds=10, dedup_id="id" if dedup else None)
+    got: dict = {}
+    for r in assigned.collect():
+        got.setdefault((r.key, r.batch_no), [r.flush_ts, []])[1].append((r.id, r.arrival))
+    sim_rows = [(k, int((a - T0).total_seconds() * 1e6), i, (i, a)) for k, a, i in rows]
+    want = simulate(sim_rows, max_rows, 10_000_000, dedup=dedup)
+    assert set(got) == set(want)
+    for k, (flush_us, items) in want.items():
+        ts, have = got[k]
+        assert int((ts - T0).total_seconds() * 1e6) == flush_us
+        assert sorted(have) == sorted(items)
