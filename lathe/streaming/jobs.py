@@ -382,3 +382,30 @@ def cost_stream(generated: DataFrame, path: str, checkpoint: str, trigger: Trigg
     selected = zero_delay_watermark(generated, "current_data_time").select(
         "user_id", "cost", "current_data_time")
     return _start(selected, path, checkpoint, trigger, fmt=fmt)
+
+
+def account_index_stream(lines: DataFrame, writer, checkpoint: str,
+                         trigger: Trigger | None = None) -> StreamingQuery:
+    """Upsert valid account messages into the search index: per micro-batch the
+    last message per uid (by receipt time, then id) is sent through ``writer``
+    (a ``BulkIndexWriter``: bulks of 50, retries with back-off, null fields
+    kept). Later micro-batches replace earlier documents of the same uid;
+    messages without a uid are indexed under generated ids."""
+    from lathe.operators.latest import latest_by_key
+    from lathe.sinks.search import index_requests
+
+    fields = ("uid", "name", "tags")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        valid = valid_records(check_json(batch.select("line_id", "received_ts", "value")),
+                              ("line_id", "received_ts"), fields)
+        keyed = latest_by_key(valid.where(F.col("uid").isNotNull()), ["uid"],
+                              ["received_ts", "line_id"], ["uid", "name", "tags", "line_id",
+                                                           "received_ts"])
+        unkeyed = valid.where(F.col("uid").isNull()).select(*fields)
+        docs = keyed.select(*fields).unionByName(unkeyed)
+        writer.write(index_requests(docs, "uid", "uid", fields))
+
+    stream = lines.withWatermark("received_ts", "1 hour").dropDuplicatesWithinWatermark(["line_id"])
+    query = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return (query.trigger(**trigger) if trigger else query).start()

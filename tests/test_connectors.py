@@ -75,3 +75,65 @@ def test_batched_flushes_of_n_per_writer(spark):
     df = spark.createDataFrame([(f"print-{i}",) for i in range(1, 23)], "value string").coalesce(1)
     receipts = batched_receipts(df, lambda recs, ctx: seen.append(len(recs)), 5).collect()
     assert [r.n_rows for r in sorted(receipts, key=lambda r: r.flush_no)] == [5, 5, 5, 5, 2]
+
+
+def _file_transport(folder):
+    def send(host, payload):
+        import time
+        import uuid
+
+        # Names sort in send order; tasks may send at the same time.
+        name = f"bulk-{time.time_ns():020d}-{uuid.uuid4().hex}.ndjson"
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(payload)
+        return 200
+    return send
+
+
+def _indexed(folder):
+    """Replay the written bulks as an index: the last body per document id."""
+    docs = {}
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name), encoding="utf-8") as fh:
+            lines = fh.read().splitlines()
+        for action, body in zip(lines[0::2], lines[1::2]):
+            meta = json.loads(action)["index"]
+            if "_id" in meta:
+                docs[meta["_id"]] = json.loads(body)
+    return docs
+
+
+def test_workbooks_load_into_index_and_quarantine(spark, tmp_path):
+    from lathe.plans import accounts
+
+    data_dir = os.path.join(data_root(), "sf0.1")
+    files = spark.read.parquet(os.path.join(data_dir, "account_workbooks.parquet"))
+    bulks = tmp_path / "bulks"
+    bulks.mkdir()
+    writer = BulkIndexWriter("h", "accounts", transport=_file_transport(str(bulks)))
+    accounts.load_workbooks(files, writer, str(tmp_path / "quarantine"))
+    want = {r.uid: {"uid": r.uid, "name": r.name, "tags": r.tags}
+            for r in accounts.workbook_account_index(spark, data_dir).collect()}
+    assert _indexed(str(bulks)) == want
+    reasons = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert reasons and all(r.reason for r in reasons)
+
+
+def test_account_index_stream_ends_in_index_state(spark, tmp_path):
+    from lathe.plans import accounts
+    from lathe.streaming import jobs
+    from lathe.streaming.replay import read_replay, stage_in_arrival_order
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    lines = spark.read.parquet(os.path.join(data_dir, "account_lines.parquet"))
+    staged = stage_in_arrival_order(lines, "received_ts", str(tmp_path / "lines"), 86400 * 5)
+    bulks = tmp_path / "bulks"
+    bulks.mkdir()
+    writer = BulkIndexWriter("h", "accounts", transport=_file_transport(str(bulks)))
+    q = jobs.account_index_stream(read_replay(spark, staged, lines.schema), writer,
+                                  str(tmp_path / "ck"), {"availableNow": True})
+    q.awaitTermination(300)
+    q.stop()
+    want = {r.uid: {"uid": r.uid, "name": r.name, "tags": r.tags}
+            for r in accounts.account_index_state(spark, data_dir).collect()}
+    assert _indexed(str(bulks)) == want
