@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import json
 import zipfile
 from datetime import datetime, timedelta
 
@@ -261,3 +262,12 @@ def test_generated_rows_are_seeded_and_reproducible(spark):
     assert [r.cost for r in again] == [r.cost for r in rows]
     par = parallel_generate(spark, 4, 3)
     assert sorted((r.instance, r.seq) for r in par.collect()) == [(i, s) for i in range(4) for s in range(3)]
+
+
+def test_json_field_names_match_exactly(spark):
+    df = spark.createDataFrame([(1, '{"UID":"x","Name":"y","tags":"t"}'), (2, '{"uid":{"a":[1, 2]}}')],
+                               "line_id long, value string")
+    valid, _ = split_valid_rejected(df)
+    got = {r.line_id: (r.uid, r.name, r.tags) for r in valid.collect()}
+    assert got[1] == (None, None, "t")
+    assert json.loads(got[2][0]) == {"a": [1, 2]}

@@ -76,3 +76,34 @@ def test_partial_matches_reference_sql(spark, name, scale):
     got = sorted((r[:width] for r in rows_of_spark(job(spark, data_dir))), key=repr)
     want = rows_of_sql(duck(data_dir), sql)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_account_validation_against_strict_parser(spark, scale):
+    """Where Python's strict JSON parser reads a message, the job accepts it
+    exactly when it is an object, and binds the same field values."""
+    import json
+
+    data_dir = os.path.join(data_root(), scale)
+    lines = {r.line_id: r.value for r in
+             spark.read.parquet(os.path.join(data_dir, "account_lines.parquet")).collect()}
+    valid = {r.line_id: (r.uid, r.name, r.tags)
+             for r in accounts.account_json_validation(spark, data_dir).collect()}
+    checked = 0
+    for line_id, value in lines.items():
+        if value is None:
+            assert line_id not in valid
+            continue
+        try:
+            parsed = json.loads(value)
+        except ValueError:
+            continue
+        checked += 1
+        assert (line_id in valid) == isinstance(parsed, dict), value
+        if isinstance(parsed, dict):
+            want = tuple(None if parsed.get(f) is None else
+                         parsed[f] if isinstance(parsed[f], str) else
+                         json.dumps(parsed[f], separators=(",", ":"))
+                         for f in ("uid", "name", "tags"))
+            assert valid[line_id] == want, value
+    assert checked > len(lines) // 2
