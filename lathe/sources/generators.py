@@ -116,3 +116,17 @@ def with_processing_time(df: DataFrame, name: str = "proctime") -> DataFrame:
 def insert_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The named columns an ``INSERT INTO t (cols) SELECT ...`` writes."""
     return df.select(*columns)
+
+
+def sequence_strings(spark: SparkSession, n: int, prefix: str = "print-",
+                     partitions: int | None = None) -> DataFrame:
+    """The bounded data set ``prefix1`` .. ``prefixN`` with its 1-based position,
+    generated across tasks."""
+    return spark.range(1, n + 1, 1, partitions).select(
+        F.col("id").alias("position"), F.concat(F.lit(prefix), F.col("id")).alias("value"))
+
+
+def random_pick(seed: int, name: str, row_id: Column, values: Sequence[str]) -> Column:
+    """A seeded pick from a fixed list of values."""
+    choices = F.array(*[F.lit(v) for v in values])
+    return F.element_at(choices, random_int(seed, name, row_id, 1, len(values)))

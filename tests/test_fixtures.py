@@ -271,3 +271,16 @@ def test_json_field_names_match_exactly(spark):
     got = {r.line_id: (r.uid, r.name, r.tags) for r in valid.collect()}
     assert got[1] == (None, None, "t")
     assert json.loads(got[2][0]) == {"a": [1, 2]}
+
+
+def test_sequence_flushes_and_random_pick(spark):
+    from pyspark.sql import functions as F
+
+    from lathe.sources.generators import random_pick, sequence_strings, single_writer_flushes
+
+    flushes = single_writer_flushes(sequence_strings(spark, 22, partitions=3), "position", "value", 5)
+    got = [r.items for r in flushes.orderBy("flush_no").collect()]
+    assert got == [[f"print-{i}" for i in range(s, min(s + 5, 23))] for s in range(1, 23, 5)]
+    values = ['{"uid":1}', "1", "2"]
+    picks = spark.range(200).select(random_pick(3, "msg", F.col("id"), values).alias("v"))
+    assert {r.v for r in picks.collect()} == set(values)
