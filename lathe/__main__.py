@@ -48,6 +48,21 @@ def _session(settings: dict[str, str], master: str | None):
     return build_session(master, "lathe", spark_conf)
 
 
+def database_code_scan(spark, settings: dict[str, str]):
+    """The defect-code scan read from the plant database, split on the id range
+    given by ``jdbc.lower``/``jdbc.upper`` over ``jdbc.partitions`` tasks."""
+    from lathe.sources.jdbc import partitioned_scan
+
+    conn = {"url": settings["jdbc.url"]}
+    for key in ("user", "password", "driver"):
+        if f"jdbc.{key}" in settings:
+            conn[key] = settings[f"jdbc.{key}"]
+    return partitioned_scan(spark, conn, settings.get("jdbc.table", "DEFECT_CODES"),
+                            ["DEFECT_ID"], "DEFECT_ID", int(settings.get("jdbc.lower", "1")),
+                            int(settings.get("jdbc.upper", "1500")),
+                            int(settings.get("jdbc.partitions", "8")))
+
+
 STREAM_JOBS = ("cdc_defect_inserts", "account_json_validation", "keyed_window_labels",
                "window_counts_on_time", "global_window_release", "interval_join",
                "broadcast_config_enrich", "topic_relay", "defect_inserts_enriched",
@@ -156,7 +171,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         if args.job not in BATCH_JOBS:
             raise SystemExit(f"unknown job {args.job}")
-        df = BATCH_JOBS[args.job](spark, args.data_dir)
+        if args.job == "defect_code_scan" and "jdbc.url" in settings:
+            df = database_code_scan(spark, settings)
+        else:
+            df = BATCH_JOBS[args.job](spark, args.data_dir)
         df.write.mode("errorifexists").format(args.format).save(os.path.abspath(args.output))
         return 0
     query = run_stream(spark, args, settings)

@@ -315,3 +315,26 @@ def test_defect_id_filter_stream_equals_batch(spark, tmp_path):
                                       str(tmp_path / "ck"), trigger=ONCE, fmt="memory"))
     got = spark.sql("SELECT * FROM ids")
     assert rows_of_spark(got) == rows_of_spark(defects.defect_id_filter(spark, data_dir))
+
+
+def test_insert_select_stream_appends_named_columns(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    codes = spark.read.parquet(os.path.join(data_dir, "defect_codes.parquet"))
+    generated = codes.select(F.col("defect_id").alias("id"), F.col("defect_code").alias("name"),
+                             F.col("update_time").cast("timestamp_ntz").alias("eventTime"))
+    src = str(tmp_path / "generated")
+    generated.write.parquet(src)
+    stream = spark.readStream.schema(generated.schema).parquet(src)
+    table = "generated_inserts_test"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    try:
+        for _ in range(2):  # a restart appends nothing twice
+            _run(jobs.insert_select_stream(stream, table, ["id", "name", "eventTime"],
+                                           str(tmp_path / "ck"), ONCE))
+        got = spark.table(table)
+        assert got.columns == ["id", "name", "eventTime"]
+        assert rows_of_spark(got) == rows_of_spark(generated)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
