@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lathe.functions.time import utc_text
+
 # Layout used when a time is rendered inside a label.
 LABEL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -16,11 +18,6 @@ def or_null_text(c: Column) -> Column:
 
 
 def label(name: Column, ts: Column, sep: str = "-") -> Column:
-    """``name`` + sep + ``ts`` formatted to whole seconds (UTC session clock)."""
+    """``name`` + sep + ``ts`` formatted to whole seconds in UTC."""
     return F.concat(or_null_text(name), F.lit(sep),
-                    or_null_text(F.date_format(ts, LABEL_TIME_FORMAT)))
-
-
-def record_text(df_columns: list[str]) -> Column:
-    """One record rendered as JSON text, null fields kept."""
-    return F.to_json(F.struct(*[F.col(c) for c in df_columns]), {"ignoreNullFields": "false"})
+                    or_null_text(utc_text(ts, LABEL_TIME_FORMAT)))

@@ -10,8 +10,22 @@ OP_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def parse_op_ts(text: Column) -> Column:
-    """Parse envelope commit-time text; null when missing or malformed."""
-    return F.call_function("try_to_timestamp", text, F.lit(OP_TS_FORMAT))
+    """Parse envelope commit-time text (UTC); null when missing or malformed.
+    The zone is spelled out, so the session time zone does not matter."""
+    return F.call_function("try_to_timestamp", F.concat(text, F.lit(" +0000")),
+                           F.lit(OP_TS_FORMAT + " Z"))
+
+
+def session_zone() -> str:
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    return spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
+
+
+def utc_text(ts: Column, pattern: str) -> Column:
+    """Format an instant as UTC wall-clock text whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, session_zone()), pattern)
 
 
 def tumbling_start(ts: Column, size_seconds: int, offset_seconds: int = 0) -> Column:

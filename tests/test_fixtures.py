@@ -284,3 +284,20 @@ def test_sequence_flushes_and_random_pick(spark):
     values = ['{"uid":1}', "1", "2"]
     picks = spark.range(200).select(random_pick(3, "msg", F.col("id"), values).alias("v"))
     assert {r.v for r in picks.collect()} == set(values)
+
+
+def test_times_do_not_depend_on_session_zone(spark):
+    from lathe.functions.text import label
+    from lathe.functions.time import parse_op_ts
+    from pyspark.sql import functions as F
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        df = spark.createDataFrame([("2024-03-01 02:11:00.785704",)], "t string")
+        row = df.select(F.unix_micros(parse_op_ts(F.col("t"))).alias("us"),
+                        label(F.lit("x"), parse_op_ts(F.col("t"))).alias("l")).first()
+        assert row.us == int((datetime(2024, 3, 1, 2, 11, 0, 785704) - EPOCH).total_seconds() * 1e6)
+        assert row.l == "x-2024-03-01 02:11:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
