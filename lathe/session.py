@@ -59,16 +59,19 @@ def build_session(master: str | None = None, app_name: str = "lathe",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must point at shared storage and is only read here.
-    When it is unset (local runs and tests) a fresh folder is created and the
-    setting is filled in, so later calls agree.
-    """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    On a cluster the setting must point at shared storage; it is only read here,
+    and a missing setting is an error. For a local master (development and
+    tests) a fresh folder is created when the setting is unset, and the setting
+    is filled in so later calls agree."""
+    current = spark.conf.get("spark.checkpoint.dir", None) or \
+        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if current:
         return current
+    master = spark.sparkContext.master or ""
+    if not master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
     path = tempfile.mkdtemp(prefix="lathe-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
     return path
 
 
