@@ -163,3 +163,30 @@ def late_cdc_records(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = mark_late_events(ins, "kafka_ts", "op_ts", 10)
     return marked.where(F.col("is_late")).select("kafka_partition", "kafka_offset", "op_ts",
                                                  "kafka_ts", "watermark")
+
+
+def topic_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed health per hour of broker time: distinct records, accepted and
+    rejected envelopes, inserts, and inserts behind a 10-second watermark."""
+    topic = load(spark, data_dir, "defect_topic").select("kafka_partition", "kafka_offset",
+                                                          "kafka_ts", "value")
+    checked = checked_topic(topic)
+    accepted = F.col(f"{cdc.ENVELOPE}.error").isNull()
+    flagged = cdc.dedup_records(checked.select(
+        "kafka_partition", "kafka_offset", "kafka_ts", accepted.alias("accepted"),
+        (accepted & (F.col(f"{cdc.ENVELOPE}.op_type") == F.lit("I"))).alias("is_insert"),
+        F.col(f"{cdc.ENVELOPE}.event_ts").alias("op_ts")))
+    timed = flagged.where(F.col("is_insert") & F.col("op_ts").isNotNull())
+    late = mark_late_events(timed.select("kafka_partition", "kafka_offset", "kafka_ts", "op_ts"),
+                            "kafka_ts", "op_ts", 10).select("kafka_partition", "kafka_offset",
+                                                            "is_late")
+    joined = flagged.join(late, ["kafka_partition", "kafka_offset"], "left")
+    hour = F.window("kafka_ts", "1 hour")
+    counted = joined.groupBy(hour.alias("w")).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count(F.when(F.col("accepted"), 1)).alias("n_accepted"),
+        F.count(F.when(~F.col("accepted"), 1)).alias("n_rejected"),
+        F.count(F.when(F.col("is_insert"), 1)).alias("n_inserts"),
+        F.count(F.when(F.col("is_late"), 1)).alias("n_late_inserts"))
+    return counted.select(F.col("w.start").alias("window_start"), "n_records", "n_accepted",
+                          "n_rejected", "n_inserts", "n_late_inserts")

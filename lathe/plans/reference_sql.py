@@ -361,3 +361,23 @@ QUALIFY row_number() OVER (PARTITION BY station_key ORDER BY version DESC, updat
 """
 
 TWO_FIELD_VIEW_SQL = "SELECT tag AS f0, station_key AS f1 FROM station_ticks"
+
+TOPIC_QUALITY_HOURLY_SQL = ENVELOPES + """, timed AS (
+    SELECT kafka_partition, kafka_offset, op_ts, kafka_ts::TIMESTAMP AS kafka_ts FROM ins
+    WHERE op_ts IS NOT NULL
+), late AS (
+    SELECT kafka_partition, kafka_offset,
+           op_ts < max(op_ts) OVER (ORDER BY kafka_ts RANGE BETWEEN UNBOUNDED PRECEDING
+                                                        AND INTERVAL 1 MICROSECOND PRECEDING)
+                   - INTERVAL 10 SECOND AS is_late
+    FROM timed
+)
+SELECT time_bucket(INTERVAL 1 HOUR, e.kafka_ts::TIMESTAMP) AS window_start,
+       count(*) AS n_records,
+       count(*) FILTER (WHERE accepted) AS n_accepted,
+       count(*) FILTER (WHERE NOT accepted) AS n_rejected,
+       count(*) FILTER (WHERE accepted AND op_type = 'I') AS n_inserts,
+       count(*) FILTER (WHERE l.is_late) AS n_late_inserts
+FROM e LEFT JOIN late l USING (kafka_partition, kafka_offset)
+GROUP BY ALL
+"""

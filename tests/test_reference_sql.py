@@ -23,6 +23,7 @@ CASES = {
     "daily_defects_by_level": (defects.daily_defects_by_level, ref.DAILY_DEFECTS_BY_LEVEL_SQL),
     "lot_hourly_defects": (defects.lot_hourly_defects, ref.LOT_HOURLY_DEFECTS_SQL),
     "late_cdc_records": (defects.late_cdc_records, ref.LATE_INSERTS_SQL),
+    "topic_quality_hourly": (defects.topic_quality_hourly, ref.TOPIC_QUALITY_HOURLY_SQL),
     "account_message_dedup": (accounts.account_message_dedup, ref.DISTINCT_MESSAGES_SQL),
     "drop_null_records": (accounts.drop_null_records_job, ref.NON_NULL_MESSAGES_SQL),
     "lookup_left": (lookups.lookup_left, ref.LEFT_LOOKUP_SQL),
