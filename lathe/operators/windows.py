@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lathe.functions.text import label
@@ -68,3 +68,19 @@ def window_sizes(df: DataFrame, ts: str, seconds: int, distinct_of: str,
                  F.countDistinct(distinct_of).alias(distinct_out))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "n_rows", distinct_out))
+
+
+def window_label_rows(df: DataFrame, key: str, ts: str, name: str, seconds: int = 5,
+                      offset: int = 2) -> DataFrame:
+    """The labels of ``window_labels`` one per row with their 1-based position in
+    the window's list, so a busy window is spread over rows instead of one list.
+    Positions come from a window over one (key, window) group, which is bounded
+    by the window length."""
+    w = _tumbling(ts, seconds, offset)
+    lab = label(F.col(name), F.col(ts))
+    rows = (df.where(F.col(ts).isNotNull())
+            .select(w.start.alias("window_start"), F.col(key), F.col(ts).alias("_wl_t"),
+                    lab.alias("label")))
+    order = Window.partitionBy(key, "window_start").orderBy("_wl_t", "label")
+    return rows.select("window_start", key, F.row_number().over(order).cast("bigint")
+                       .alias("position"), "label")

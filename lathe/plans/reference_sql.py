@@ -381,3 +381,15 @@ SELECT time_bucket(INTERVAL 1 HOUR, e.kafka_ts::TIMESTAMP) AS window_start,
 FROM e LEFT JOIN late l USING (kafka_partition, kafka_offset)
 GROUP BY ALL
 """
+
+WINDOW_LABEL_ROWS_SQL = f"""
+WITH l AS (
+    SELECT {_W5} AS window_start, station_key, ts,
+           coalesce(tag, 'null') || '-' || strftime(ts, '%Y-%m-%d %H:%M:%S') AS label
+    FROM station_ticks WHERE ts IS NOT NULL
+)
+SELECT window_start, station_key,
+       row_number() OVER (PARTITION BY station_key, window_start ORDER BY ts, label) AS position,
+       label
+FROM l
+"""

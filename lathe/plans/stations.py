@@ -9,6 +9,7 @@ from lathe.operators.asof import current_snapshot, enrich_as_of
 from lathe.operators.interval_join import interval_join as join_within, restamp_to_window_end
 from lathe.operators.watermark import mark_late_windows
 from lathe.operators.windows import (release_windows, running_window_counts, window_counts,
+                                     window_label_rows,
                                      window_labels, window_sizes)
 from lathe.tables import load
 
@@ -114,3 +115,9 @@ def stream_view_sql(spark: SparkSession, data_dir: str) -> DataFrame:
                                           F.col("station_key").alias("f1"))
     view.createOrReplaceTempView("station_view")
     return spark.sql("SELECT * FROM station_view")
+
+
+def keyed_window_label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-station window labels as one row per label with its position."""
+    return window_label_rows(_ticks(spark, data_dir), "station_key", "ts", "tag",
+                             WINDOW_SECONDS, WINDOW_OFFSET)

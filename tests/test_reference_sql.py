@@ -36,6 +36,7 @@ CASES = {
     "cogroup_names_prices": (products.cogroup_names_prices, ref.COGROUP_LISTS_SQL),
     "cogroup_pairs_flat": (products.cogroup_pairs_flat, ref.COGROUP_PAIRS_SQL),
     "keyed_window_labels": (stations.keyed_window_labels, ref.WINDOW_LABELS_SQL),
+    "keyed_window_label_rows": (stations.keyed_window_label_rows, ref.WINDOW_LABEL_ROWS_SQL),
     "window_running_count": (stations.window_running_count, ref.RUNNING_WINDOW_COUNTS_SQL),
     "global_window_release": (stations.global_window_release, ref.RELEASED_WINDOWS_SQL),
     "sliding_window_counts": (stations.sliding_window_counts, ref.SLIDING_WINDOW_COUNTS_SQL),
