@@ -338,3 +338,33 @@ def test_insert_select_stream_appends_named_columns(spark, tmp_path):
         assert rows_of_spark(got) == rows_of_spark(generated)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _ticks_with_end_marker(spark, data_dir):
+    ticks = spark.read.parquet(os.path.join(data_dir, "station_ticks.parquet"))
+    # Made-up reading far in the future: moves the watermark past every window.
+    end = spark.createDataFrame([("end", -1, 1, datetime(2100, 1, 1), datetime(2100, 1, 1))],
+                                ticks.schema)
+    return ticks, ticks.unionByName(end)
+
+
+def test_window_labels_stream_with_wide_watermark_equals_batch(spark, tmp_path):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    ticks, with_end = _ticks_with_end_marker(spark, data_dir)
+    staged = stage_in_arrival_order(with_end, "arrival_ts", str(tmp_path / "ticks"), 86400 * 7)
+    _run(jobs.keyed_window_labels_stream(read_replay(spark, staged, ticks.schema), "labels_out",
+                                         str(tmp_path / "ck"), ONCE, delay="3650 days",
+                                         fmt="memory"))
+    got = spark.sql("SELECT * FROM labels_out WHERE station_key >= 0")
+    assert rows_of_spark(got) == rows_of_spark(stations.keyed_window_labels(spark, data_dir))
+
+
+def test_global_release_stream_with_wide_watermark_equals_batch(spark, tmp_path):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    ticks, with_end = _ticks_with_end_marker(spark, data_dir)
+    staged = stage_in_arrival_order(with_end, "arrival_ts", str(tmp_path / "ticks"), 86400 * 7)
+    _run(jobs.global_window_release_stream(read_replay(spark, staged, ticks.schema), "rel_out",
+                                           str(tmp_path / "ck"), ONCE, delay="3650 days",
+                                           salts=8, fmt="memory"))
+    got = spark.sql("SELECT * FROM rel_out WHERE station_key >= 0")
+    assert rows_of_spark(got) == rows_of_spark(stations.global_window_release(spark, data_dir))
