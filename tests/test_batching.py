@@ -97,7 +97,7 @@ def test_dedup_replaces_and_counts_distinct(spark):
 def test_exact_gap_of_timeout_splits_cleanly(spark):
     arrivals = [("a", 0), ("b", 10), ("c", 20), ("d", 20.05), ("e", 30.05)]
     got = _flushes(spark, arrivals)
-    rows = [(1, int(sec * 1e6), i, (i, sec)) for i, sec in arrivals]
+    rows = [(1, round(sec * 1e6), i, (i, sec)) for i, sec in arrivals]
     want = simulate(rows, 3, 10_000_000)
     assert got == [(want[k][0] / 1e6, want[k][1]) for k in sorted(want)]
 
@@ -174,10 +174,11 @@ def test_random_arrivals_match_simulation(spark, arrivals, max_rows, parts, dedu
     got: dict = {}
     for r in assigned.collect():
         got.setdefault((r.key, r.batch_no), [r.flush_ts, []])[1].append((r.id, r.arrival))
-    sim_rows = [(k, int((a - T0).total_seconds() * 1e6), i, (i, a)) for k, a, i in rows]
+    micro = timedelta(microseconds=1)
+    sim_rows = [(k, (a - T0) // micro, i, (i, a)) for k, a, i in rows]
     want = simulate(sim_rows, max_rows, 10_000_000, dedup=dedup)
     assert set(got) == set(want)
     for k, (flush_us, items) in want.items():
         ts, have = got[k]
-        assert int((ts - T0).total_seconds() * 1e6) == flush_us
+        assert (ts - T0) // micro == flush_us
         assert sorted(have) == sorted(items)

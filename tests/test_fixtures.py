@@ -297,7 +297,7 @@ def test_times_do_not_depend_on_session_zone(spark):
         df = spark.createDataFrame([("2024-03-01 02:11:00.785704",)], "t string")
         row = df.select(F.unix_micros(parse_op_ts(F.col("t"))).alias("us"),
                         label(F.lit("x"), parse_op_ts(F.col("t"))).alias("l")).first()
-        assert row.us == int((datetime(2024, 3, 1, 2, 11, 0, 785704) - EPOCH).total_seconds() * 1e6)
+        assert row.us == (datetime(2024, 3, 1, 2, 11, 0, 785704) - EPOCH) // timedelta(microseconds=1)
         assert row.l == "x-2024-03-01 02:11:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
