@@ -160,7 +160,8 @@ def test_inner_lookup_of_dedup_batches(spark, scale):
     assert norm == want
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None, derandomize=True,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 400), st.sampled_from("abcdef")),
                 min_size=1, max_size=60),
        st.integers(2, 5), st.integers(1, 4), st.booleans())

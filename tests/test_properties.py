@@ -13,7 +13,7 @@ from lathe.operators.lookup import lookup
 from lathe.operators.prefix import prior_max
 from lathe.operators.validate import split_valid_rejected
 
-FAST = settings(max_examples=8, deadline=None,
+FAST = settings(max_examples=8, deadline=None, derandomize=True,
                 suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 json_values = st.recursive(
