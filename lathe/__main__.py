@@ -20,6 +20,7 @@ import sys
 
 
 def read_properties(path: str) -> dict[str, str]:
+    """``key=value`` lines of a properties file; ``#`` and ``!`` start comments."""
     out: dict[str, str] = {}
     with open(path, encoding="utf-8") as fh:
         for line in fh:
@@ -32,6 +33,7 @@ def read_properties(path: str) -> dict[str, str]:
 
 
 def settings_from(args) -> dict[str, str]:
+    """The settings file, then ``--conf`` overrides."""
     settings: dict[str, str] = {}
     if args.settings:
         settings.update(read_properties(args.settings))
@@ -82,6 +84,7 @@ def _stream_source(spark, args, settings, table: str):
 
 
 def run_stream(spark, args, settings):
+    """Start the streaming form of ``args.job``."""
     from lathe.streaming import jobs
     from lathe.streaming.processors import ROCKSDB_PROVIDER, count_or_timeout_stream
 
@@ -140,6 +143,7 @@ def run_stream(spark, args, settings):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments and run the command."""
     parser = argparse.ArgumentParser(prog="python -m lathe")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")

@@ -17,6 +17,7 @@ def parse_op_ts(text: Column) -> Column:
 
 
 def session_zone() -> str:
+    """The active session's time zone (UTC without a session)."""
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()

@@ -94,6 +94,7 @@ def latest_defect_codes(codes: DataFrame) -> DataFrame:
 
 
 def latest_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest row of every defect code id."""
     return latest_defect_codes(load(spark, data_dir, "defect_codes"))
 
 

@@ -46,10 +46,12 @@ def lookup_any_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each non-null lookup number once, so each is fetched once."""
     return distinct_keys(_facts(spark, data_dir), ["number"])
 
 
 def distinct_composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each (number, code) pair with both parts set, once."""
     return distinct_keys(_facts(spark, data_dir), ["number", "code"])
 
 

@@ -32,6 +32,7 @@ def random_hex(seed: int, name: str, row_id: Column, length: int) -> Column:
 
 
 def sequence_column(row_id: Column, start: int) -> Column:
+    """``start``, ``start + 1``, ... by row id."""
     return (F.lit(start) + row_id).cast("int")
 
 

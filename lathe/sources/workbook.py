@@ -148,10 +148,12 @@ def parse_workbooks(files: DataFrame, fields: Sequence[str] = ("uid", "name", "t
 
 
 def workbook_rows(parsed: DataFrame) -> DataFrame:
+    """Rows read from readable files."""
     return parsed.where(F.col("error").isNull()).drop("error")
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
+    """Unreadable files with the reason, one row each."""
     return parsed.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason"))
 
 

@@ -19,6 +19,7 @@ PROJECT_TABLES = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The file of table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
