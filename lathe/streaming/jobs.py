@@ -409,3 +409,25 @@ def account_index_stream(lines: DataFrame, writer, checkpoint: str,
     stream = lines.withWatermark("received_ts", "1 hour").dropDuplicatesWithinWatermark(["line_id"])
     query = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return (query.trigger(**trigger) if trigger else query).start()
+
+
+def lookup_inner_dedup_stream(spark: SparkSession, facts: DataFrame, codes_path: str, path: str,
+                              checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+    """Batch facts per line with the de-duplicating count-or-timeout rule (state
+    kept per key), then inner-join every flushed batch to the latest version of
+    its defect code; the code table is re-read per micro-batch."""
+    from lathe.operators.lookup import lookup
+    from lathe.streaming.processors import count_or_timeout_stream
+
+    batched = count_or_timeout_stream(facts, "batch_key", "arrival_ts", ["fact_id"], 100, 10,
+                                      dedup_id="fact_id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        codes = spark.read.parquet(codes_path)
+        joined = lookup(batch, codes, [("number", "defect_id")], {"detail": "defect_desc"},
+                        how="inner")
+        (joined.select("batch_key", "batch_no", "fact_id", "number", "code", "detail", "arrival_ts")
+         .write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}")))
+
+    writer = batched.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()

@@ -368,3 +368,23 @@ def test_global_release_stream_with_wide_watermark_equals_batch(spark, tmp_path)
                                            salts=8, fmt="memory"))
     got = spark.sql("SELECT * FROM rel_out WHERE station_key >= 0")
     assert rows_of_spark(got) == rows_of_spark(stations.global_window_release(spark, data_dir))
+
+
+def test_lookup_inner_dedup_stream_equals_batch(spark, tmp_path):
+    from lathe.plans import lookups
+    from lathe.streaming.processors import ROCKSDB_PROVIDER
+
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    data_dir = os.path.join(data_root(), "sf0.001")
+    facts = spark.read.parquet(os.path.join(data_dir, "lookup_facts.parquet")).select(
+        *lookups.FACT_COLUMNS)
+    # Made-up end-of-input row of a key that does not exist, far in the future.
+    end = spark.createDataFrame([("end", None, None, None, -1, datetime(2100, 1, 1))], facts.schema)
+    staged = stage_in_arrival_order(facts.unionByName(end), "arrival_ts", str(tmp_path / "facts"),
+                                    86400 * 3)
+    out = str(tmp_path / "out")
+    _run(jobs.lookup_inner_dedup_stream(spark, read_replay(spark, staged, facts.schema),
+                                        os.path.join(data_dir, "defect_codes.parquet"), out,
+                                        str(tmp_path / "ck"), ONCE))
+    got = spark.read.parquet(out).drop("batch").where("batch_key >= 0")
+    assert rows_of_spark(got) == rows_of_spark(lookups.lookup_inner_dedup(spark, data_dir))
