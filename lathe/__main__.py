@@ -70,7 +70,7 @@ STREAM_JOBS = ("cdc_defect_inserts", "account_json_validation", "keyed_window_la
                "broadcast_config_enrich", "topic_relay", "defect_inserts_enriched",
                "window_running_count", "lookup_windowed", "stream_view_sql",
                "count_or_timeout_batches", "validated_defect_relay", "defect_id_filter",
-               "windowed_interval_join")
+               "windowed_interval_join", "lookup_inner_dedup")
 
 
 def _stream_source(spark, args, settings, table: str):
@@ -139,6 +139,9 @@ def run_stream(spark, args, settings):
         return jobs.defect_id_filter_stream(src, out, ck, int(settings.get("defect.id", "1")), trigger)
     if name == "windowed_interval_join":
         return jobs.windowed_interval_join_stream(src, out, ck, trigger)
+    if name == "lookup_inner_dedup":
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        return jobs.lookup_inner_dedup_stream(spark, src, settings["codes.path"], out, ck, trigger)
     raise SystemExit(f"no streaming form for {name}; choose from {', '.join(STREAM_JOBS)}")
 
 
