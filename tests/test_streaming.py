@@ -388,3 +388,15 @@ def test_lookup_inner_dedup_stream_equals_batch(spark, tmp_path):
                                         str(tmp_path / "ck"), ONCE))
     got = spark.read.parquet(out).drop("batch").where("batch_key >= 0")
     assert rows_of_spark(got) == rows_of_spark(lookups.lookup_inner_dedup(spark, data_dir))
+
+
+def test_stream_table_reads_one_table_of_a_folder(spark, tmp_path):
+    from lathe.streaming.replay import stream_table
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    stream = stream_table(spark, data_dir, "station_config")
+    q = (stream.writeStream.format("memory").queryName("config_rows")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    _run(q)
+    want = spark.read.parquet(os.path.join(data_dir, "station_config.parquet"))
+    assert rows_of_spark(spark.sql("SELECT * FROM config_rows")) == rows_of_spark(want)
