@@ -1,8 +1,9 @@
 """Vectorised word hashing over Arrow text columns.
 
-Words are maximal runs of bytes other than ASCII white space, with A-Z folded
-to lower case. All functions work on whole texts; long batches are walked in
-segments so that temporary arrays stay small.
+Words are maximal runs of bytes other than ASCII white space (or, on request, of
+letters, digits and non-ASCII characters only), with A-Z folded to lower case.
+All functions work on whole texts; long batches are walked in segments so that
+temporary arrays stay small.
 """
 
 from __future__ import annotations
@@ -11,15 +12,18 @@ import numpy as np
 import pyarrow as pa
 
 _SEGMENT = 1 << 20
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
+#: Which bytes belong to words: all but white space, or letters and digits only.
+SPACED = np.ones(256, dtype=bool)
+SPACED[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
+ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+#: Maps bytes A-Z to a-z and leaves the others.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def _fold_table() -> np.ndarray:
     values = np.random.default_rng(7).integers(1, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    values[65:91] = values[97:123]
-    values[~_IS_WORD] = 0
-    return values
+    return values[LOWER]
 
 
 _BYTE_VALUE = _fold_table()
@@ -76,12 +80,13 @@ def _cut(is_word: np.ndarray, begin: int, offsets: np.ndarray) -> int:
     return min(following, end + int(after[0]) if len(after) else n)
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, letters: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of every text, and each text's range in them:
     text i owns ``hashes[bounds[i]:bounds[i + 1]]``, in text order."""
     offsets, data = text_buffers(column)
     hashes, starts_all, begin = [], [], 0
-    is_word = _IS_WORD[data]
+    is_word = letters[data]
+    values = np.where(letters, _BYTE_VALUE, np.uint64(0))
     while begin < len(data):
         end = _cut(is_word, begin, offsets)
         part = is_word[begin:end]
@@ -92,7 +97,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         starts = np.flatnonzero(first)
         if len(starts):
             up, down = _power_tables(end - begin + 1)
-            sums = np.add.reduceat(_BYTE_VALUE[data[begin:end]] * up[:end - begin], starts)
+            sums = np.add.reduceat(values[data[begin:end]] * up[:end - begin], starts)
             hashes.append(mix(sums * down[starts]))
             starts_all.append(starts + begin)
         begin = end
