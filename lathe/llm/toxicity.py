@@ -3,7 +3,8 @@
 The machine adds to a linear model one weight for every pair of terms, as the
 inner product of two short factor vectors. So it can learn that two terms which
 are harmless alone, such as an insult in a quotation and the mention of a group,
-are toxic together.
+are toxic together. Terms are whole words and word stems, so inflected forms of a
+known insult are caught too.
 """
 
 from __future__ import annotations
@@ -22,7 +23,11 @@ from lathe.tables import load
 SAMPLE_ROWS = 12_000
 #: Terms with a weight: those whose presence tells most about the label.
 TERMS = 512
+#: Least chi-squared statistic of a term with a weight (one chance in 200).
+ASSOCIATION = 8.0
 FACTORS = 6
+#: Leading bytes of a word that make its stem.
+STEM = 5
 THRESHOLD = 0.3
 
 
@@ -48,29 +53,35 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(z, -50, 50)))
 
 
-def _owners(bounds: np.ndarray) -> np.ndarray:
-    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+def _hashed_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and stems of a text column, and the row of each."""
+    words, bounds = word_hashes(column, ALPHANUMERIC)
+    stems, _ = word_hashes(column, ALPHANUMERIC, STEM)
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    return np.concatenate([owner, owner]), np.concatenate([words, stems])
 
 
 def _terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(whole, "text"):
-            hashes, bounds = word_hashes(batch.column("text"), ALPHANUMERIC)
-            terms = [np.unique(hashes[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            owner, hashes = _hashed_terms(batch.column("text"))
+            hashes = hashes[np.argsort(owner, kind="stable")]
+            ends = np.cumsum(np.bincount(owner, minlength=batch.num_rows))
+            terms = [np.unique(hashes[a:b]).tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("pick"), batch.column("label"), pa.array(terms, pa.binary())], ["pick", "label", "terms"])
 
 
 def _select_terms(owner: np.ndarray, hashes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The terms in 5 documents or more with the largest chi-squared statistic."""
+    """The terms in 4 documents or more with the largest chi-squared statistic."""
     terms, inverse = np.unique(hashes, return_inverse=True)
     present = np.bincount(inverse, minlength=len(terms)).astype(float)
     toxic = np.bincount(inverse, labels[owner], len(terms))
     n, rate = len(labels), labels.mean()
     spread = present * (1 - present / n) * rate * (1 - rate) + 1e-9
-    told = np.where(present >= 5, (toxic - present * rate) ** 2 / spread, 0)
+    told = np.where(present >= 4, (toxic - present * rate) ** 2 / spread, 0)
     best = np.argsort(-told, kind="stable")[:TERMS]
-    return np.sort(terms[best[told[best] > 0]])
+    return np.sort(terms[best[told[best] >= ASSOCIATION]])
 
 
 def fit(owner: np.ndarray, hashes: np.ndarray, labels: np.ndarray, steps: int = 300) -> FactorizationMachine:
@@ -139,8 +150,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str =
             out = []
             batch = pa.RecordBatch.from_arrays([pa.array(text, pa.large_string(), from_pandas=True)], ["text"])
             for part in slices(batch, "text"):
-                hashes, bounds = word_hashes(part.column("text"), ALPHANUMERIC)
-                out.append(model.scores(_owners(bounds), hashes, part.num_rows))
+                out.append(model.scores(*_hashed_terms(part.column("text")), part.num_rows))
             yield pd.Series(np.concatenate(out) if out else np.zeros(0))
 
     return docs.withColumn(score_col, F.pandas_udf(score, "double", F.PandasUDFType.SCALAR_ITER)(F.col(text_col)))

@@ -80,9 +80,10 @@ def _cut(is_word: np.ndarray, begin: int, offsets: np.ndarray) -> int:
     return min(following, end + int(after[0]) if len(after) else n)
 
 
-def word_hashes(column: pa.Array, letters: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, letters: np.ndarray = SPACED, stem: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of every text, and each text's range in them:
-    text i owns ``hashes[bounds[i]:bounds[i + 1]]``, in text order."""
+    text i owns ``hashes[bounds[i]:bounds[i + 1]]``, in text order. With ``stem``,
+    only the first ``stem`` bytes of each word count."""
     offsets, data = text_buffers(column)
     hashes, starts_all, begin = [], [], 0
     is_word = letters[data]
@@ -97,7 +98,12 @@ def word_hashes(column: pa.Array, letters: np.ndarray = SPACED) -> tuple[np.ndar
         starts = np.flatnonzero(first)
         if len(starts):
             up, down = _power_tables(end - begin + 1)
-            sums = np.add.reduceat(values[data[begin:end]] * up[:end - begin], starts)
+            terms = values[data[begin:end]] * up[:end - begin]
+            if stem:
+                stops = starts + np.minimum(np.add.reduceat(part, starts, dtype=np.int64), stem)
+                sums = np.add.reduceat(np.append(terms, np.uint64(0)), np.stack([starts, stops], 1).ravel())[::2]
+            else:
+                sums = np.add.reduceat(terms, starts)
             hashes.append(mix(sums * down[starts]))
             starts_all.append(starts + begin)
         begin = end
