@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.llm.tokens import WordEncoder, tokenizer_definition
+from lathe.llm.tokens import shared_encoder, tokenizer_definition
 from lathe.llm.words import mix, slices
 from lathe.tables import load
 
@@ -49,7 +49,7 @@ def _cut(definition: str, dtype: str, window: int):
     key, 64 pieces at most come from one task and 64 tasks at most share it, so
     copies without number don't meet in one shard."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = WordEncoder(definition), {}
+        encoder, seen = shared_encoder(definition), {}
         end = np.array([END_ID], dtype="<u4").tobytes()
         task = TaskContext.get().partitionId() // 64
         for whole in batches:

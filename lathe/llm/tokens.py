@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import os
+import sys
+import types
 from collections.abc import Iterable
 
-#: Words remembered by a task, at most, and the length up to which they are.
-_REMEMBERED = 300_000
+import numpy as np
+
+#: Words remembered by a task, at most, the length up to which they are, and how
+#: many new ones are encoded in one call.
+_REMEMBERED = 500_000
 _SHORT = 100
+_AT_ONCE = 20_000
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never span white space and never
-    contain it. Such a tokenizer gives a text the tokens of its words one after
-    another, so each distinct word is encoded once and then looked up. Texts with
-    one of the tokenizer's special tokens are encoded whole."""
+    """Encodes texts with a lower-casing tokenizer whose tokens never span white
+    space and never contain it. Such a tokenizer gives a text the tokens of its
+    words one after another, so each distinct word is encoded once and then looked
+    up. Texts with one of the tokenizer's special tokens are encoded whole."""
 
     def __init__(self, definition: str) -> None:
         """``definition`` is the tokenizer file's content."""
@@ -23,35 +29,72 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {"": b""}
 
-    def _encode(self, texts: list[str]) -> Iterable[bytes]:
-        import numpy as np
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-        for e in self._tokenizer.encode_batch(texts, add_special_tokens=False):
-            yield np.array(e.ids, dtype="<u4").tobytes()
+    def _words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word, told apart by their offsets in the joined words."""
+        out = {}
+        for begin in range(0, len(words), _AT_ONCE):
+            part = words[begin:begin + _AT_ONCE]
+            found = self._tokenizer.encode(" ".join(part), add_special_tokens=False)
+            ends = np.cumsum([len(w) + 1 for w in part])
+            at = np.searchsorted(ends, [a for a, _ in found.offsets], side="right")
+            bounds = 4 * np.searchsorted(at, np.arange(len(part) + 1))
+            ids = np.array(found.ids, dtype="<u4").tobytes()
+            out.update((w, ids[a:b]) for w, a, b in zip(part, bounds.tolist(), bounds[1:].tolist()))
+        return out
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null
         text counts as empty."""
         if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        out = []
+            self._known = {"": b""}
+        known, out, open_, new = self._known, [], [], set()
         for text in texts:
             text = text or ""
             if any(s in text for s in self._special):
-                out.append(next(iter(self._encode([text]))))
+                out.append(self._whole(text))
                 continue
-            words, passing = text.replace("\n", " ").split(" "), {}
-            new = [w for w in set(words) if w not in self._known]
-            for word, ids in zip(new, self._encode(new), strict=True):
-                (self._known if len(word) <= _SHORT else passing)[word] = ids
-            if passing:
-                out.append(b"".join([self._known[w] if w in self._known else passing[w] for w in words]))
+            # The tokenizer lowers each character by itself, unlike Python at a final sigma.
+            words = (text if "\u03a3" in text else text.lower()).replace("\n", " ").split(" ")
+            ids = list(map(known.get, words))
+            if None in ids:
+                new.update([w for w, i in zip(words, ids, strict=True) if i is None])
+                open_.append((len(out), words, ids))
+                out.append(b"")
             else:
-                out.append(b"".join(map(self._known.__getitem__, words)))
+                out.append(b"".join(ids))
+        if open_:
+            found = self._learn(new)
+            for at, words, ids in open_:
+                out[at] = b"".join([found[w] if i is None else i for w, i in zip(words, ids, strict=True)])
         return out
 
+    def _learn(self, new: set[str]) -> dict[str, bytes]:
+        """The ids of new words. They are remembered while there is room, except for
+        very long ones; the words seen first are mostly the frequent ones."""
+        # A full stop or comma after a letter is a token of its own.
+        ending = {w for w in new if w[-1] in ".," and w[-2:-1].isalpha()}
+        bare = {w[:-1] for w in ending}.union(new - ending, ".,")
+        ids = self._words([w for w in bare if w not in self._known])
+        ids.update((w, self._known[w]) for w in bare if w in self._known)
+        ids.update([(w, ids[w[:-1]] + ids[w[-1]]) for w in ending])
+        if len(self._known) < _REMEMBERED:
+            self._known.update((w, i) for w, i in ids.items() if len(w) <= _SHORT)
+        return ids
+
+
+def shared_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python worker, which its later tasks find again with all
+    the words that it knows."""
+    state = sys.modules.setdefault("lathe_worker_state", types.ModuleType("lathe_worker_state"))
+    if getattr(state, "encoder_of", None) != definition:
+        state.encoder, state.encoder_of = WordEncoder(definition), definition
+    return state.encoder
+
 
 def tokenizer_definition(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """The content of the tokenizer file at ``path``, by default the file ``name`` in
