@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Minima are pre-aggregated before the shuffle, so a node with very many
     neighbours is no hot spot; the number of passes grows with the logarithm of
     the component size. Nothing but two totals reaches the driver."""
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = materialize(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                        .distinct())
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))

@@ -53,7 +53,7 @@ def _cut(definition: str, dtype: str, window: int):
         end = np.array([END_ID], dtype="<u4").tobytes()
         task = TaskContext.get().partitionId() // 64
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", 1 << 20):
                 out: list[tuple] = []
                 encoded = encoder.encode(batch.column("text").to_pylist())
                 for doc, raw in zip(batch.column("id").to_pylist(), encoded, strict=True):
@@ -166,14 +166,17 @@ def _pack(dtype: str, window: int):
 
         for batch in batches:
             full = []
-            for row in batch.to_pylist():
-                ids = np.frombuffer(row["ids"], dtype=dtype)
+            places = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "doc_tokens")), strict=True)
+            for (doc, start, total), raw in zip(places, batch.column("ids"), strict=True):
+                ids = np.frombuffer(raw.as_buffer(), dtype=dtype)
                 if len(ids) == window:
-                    full.append((row["doc_id"], row["start"], window, row["doc_tokens"], sequence, 0,
-                                 ids.astype("<u4").tobytes()))
+                    full.append((doc, start, window, total, sequence, 0, ids.astype("<u4").tobytes()))
                     sequence += 1
+                    if len(full) >= SHARD:
+                        yield _rows(full)
+                        full = []
                     continue
-                held.append((row["doc_id"], row["start"], row["doc_tokens"], ids))
+                held.append((doc, start, total, ids.copy()))
                 if len(held) >= SHARD:
                     yield flush(False)
             yield _rows(full)
