@@ -11,9 +11,10 @@ import numpy as np
 
 #: Words remembered by a task, at most, the length up to which they are, and how
 #: many new ones are encoded in one call.
-_REMEMBERED = 250_000
+_REMEMBERED = 300_000
 _SHORT = 100
 _AT_ONCE = 10_000
+_MARKS = ".,;:!?#$%&*-_=+/|()[]{}<>\""
 
 
 class WordEncoder:
@@ -50,8 +51,6 @@ class WordEncoder:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null
         text counts as empty."""
-        if len(self._known) > _REMEMBERED:
-            self._known = {"": b""}
         known, out, open_, new = self._known, [], [], set()
         for text in texts:
             text = text or ""
@@ -76,12 +75,12 @@ class WordEncoder:
     def _learn(self, new: set[str]) -> dict[str, bytes]:
         """The ids of new words. They are remembered while there is room, except for
         very long ones; the words seen first are mostly the frequent ones."""
-        # A full stop or comma after a letter is a token of its own.
-        ending = {w for w in new if w[-1] in ".," and w[-2:-1].isalpha()}
-        bare = {w[:-1] for w in ending}.union(new - ending, ".,")
-        ids = self._words([w for w in bare if w not in self._known])
-        ids.update((w, self._known[w]) for w in bare if w in self._known)
-        ids.update([(w, ids[w[:-1]] + ids[w[-1]]) for w in ending])
+        # Marks after a letter are a token of their own, so "end," needs no more than "end" and ",".
+        parts = {w: (bare, w[len(bare):]) for w in new if (bare := w.rstrip(_MARKS))[-1:].isalpha() and bare != w}
+        needed = (new - parts.keys()).union(*parts.values())
+        ids = self._words([w for w in needed if w not in self._known])
+        ids.update((w, self._known[w]) for w in needed if w in self._known)
+        ids.update([(w, ids[bare] + ids[marks]) for w, (bare, marks) in parts.items()])
         if len(self._known) < _REMEMBERED:
             self._known.update((w, i) for w, i in ids.items() if len(w) <= _SHORT)
         return ids
