@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,12 +86,12 @@ def _select_terms(owner: np.ndarray, hashes: np.ndarray, labels: np.ndarray) ->
 
 
 def fit(owner: np.ndarray, hashes: np.ndarray, labels: np.ndarray, steps: int = 300) -> FactorizationMachine:
-    """Fit by gradient steps (Adam) on the logistic loss with weight decay. Without
-    any labels, or with one class only, the model is the constant share of label 1."""
-    if not len(labels) or labels.min() == labels.max():
-        share = labels.mean() if len(labels) else 0.0
-        return FactorizationMachine(np.zeros(0, np.uint64), -20 + 40 * share, np.zeros(0), np.zeros((0, FACTORS)))
-    terms = _select_terms(owner, hashes, labels)
+    """Fit by gradient steps (Adam) on the logistic loss with weight decay. With one
+    class only, or no telling terms, the model is the constant share of label 1."""
+    share = float(np.clip(labels.mean(), 1e-6, 1 - 1e-6)) if len(labels) else 1e-6
+    terms = _select_terms(owner, hashes, labels) if 1e-6 < share < 1 - 1e-6 else np.zeros(0, np.uint64)
+    if not len(terms):
+        return FactorizationMachine(terms, float(np.log(share / (1 - share))), np.zeros(0), np.zeros((0, FACTORS)))
     x = np.zeros((len(labels), len(terms)), dtype=np.float32)
     at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
     known = terms[at] == hashes
@@ -98,7 +99,7 @@ def fit(owner: np.ndarray, hashes: np.ndarray, labels: np.ndarray, steps: int =
     theta = np.random.default_rng(5).normal(0, 0.01, (len(terms) + 1, FACTORS + 1)).astype(np.float32)
     theta[:, 0] = 0
     theta[-1] = 0
-    theta[-1, 0] = np.log(labels.mean() / (1 - labels.mean()))
+    theta[-1, 0] = np.log(share / (1 - share))
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
         v = theta[:-1, 1:]
@@ -143,9 +144,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str =
                    score_col: str = "toxicity") -> DataFrame:
     """``docs`` with a column ``score_col`` from 0 to 1, from the whole text alone. A
     null or empty text gets the score of a document without known terms."""
-    def score(columns: Iterable) -> Iterator:
-        import pandas as pd
-
+    def score(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for text in columns:
             out = []
             batch = pa.RecordBatch.from_arrays([pa.array(text, pa.large_string(), from_pandas=True)], ["text"])
@@ -153,7 +152,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str =
                 out.append(model.scores(*_hashed_terms(part.column("text")), part.num_rows))
             yield pd.Series(np.concatenate(out) if out else np.zeros(0))
 
-    return docs.withColumn(score_col, F.pandas_udf(score, "double", F.PandasUDFType.SCALAR_ITER)(F.col(text_col)))
+    return docs.withColumn(score_col, F.pandas_udf(score, "double")(F.col(text_col)))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
