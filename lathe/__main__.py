@@ -73,12 +73,18 @@ STREAM_JOBS = ("cdc_defect_inserts", "account_json_validation", "keyed_window_la
                "windowed_interval_join", "lookup_inner_dedup")
 
 
+def kafka_options(settings) -> dict[str, str]:
+    """Client options: every setting ``kafka.option.NAME`` as ``kafka.NAME``."""
+    prefix = "kafka.option."
+    return {f"kafka.{k.removeprefix(prefix)}": v for k, v in settings.items() if k.startswith(prefix)}
+
+
 def _stream_source(spark, args, settings, table: str):
     from lathe.sources.kafka import read_topic
 
     brokers = args.brokers or settings.get("kafka.brokers")
     if brokers:
-        return read_topic(spark, brokers, args.topic or settings["kafka.topic"])
+        return read_topic(spark, brokers, args.topic or settings["kafka.topic"], options=kafka_options(settings))
     schema = spark.read.parquet(args.input).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(args.input)
 

@@ -26,6 +26,7 @@ PARSE_MESSAGE = "it is not a parsable JSON object"
 LENIENT_OPTIONS = {
     "allowUnquotedFieldNames": "true",
     "allowSingleQuotes": "true",
+    "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
 }
 

@@ -87,7 +87,7 @@ def workbook_account_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_workbooks(files: DataFrame, writer, quarantine_path: str) -> DataFrame:
     """Index the rows of uploaded workbooks and set unreadable files aside.
 
-    Unreadable files are written with their reason to ``quarantine_path``; rows
+    Unreadable files are added with their reason to ``quarantine_path``; rows
     with a uid are reduced to the last row per uid (upload time, path, row) and
     sent through ``writer`` (a ``BulkIndexWriter``) with the uid as document id
     and routing value. Returns the indexed documents."""
@@ -96,7 +96,7 @@ def load_workbooks(files: DataFrame, writer, quarantine_path: str) -> DataFrame:
 
     parsed = parse_workbooks(files, ACCOUNT_FIELDS).persist()
     try:
-        quarantined(parsed).write.mode("overwrite").parquet(quarantine_path)
+        quarantined(parsed).write.mode("append").parquet(quarantine_path)
         stamped = rows_of(parsed).join(files.select("path", "modification_time"), "path")
         last = latest_by_key(stamped.where(F.col("uid").isNotNull()), ["uid"],
                              ["modification_time", "path", "row_index"],

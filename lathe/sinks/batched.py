@@ -5,14 +5,18 @@ callback at N records and once more, with the remainder, when its input ends
 (the writer closes). In a streaming query the same function runs per
 micro-batch, so the remainder is also flushed at the end of every micro-batch
 and nothing waits in a buffer outside Spark's checkpoints. Null records are
-skipped before batching; records with null fields pass.
+skipped before batching; records with null fields pass. Values arrive as Python
+objects of their own type, so integers stay integers beside nulls.
+
+A callback may be an object with ``open(context)`` and ``close()``. Each writer calls
+them once, before its first record and after its last, to hold one connection.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # Default number of records per flush.
@@ -40,18 +44,27 @@ def _batched_writer(callback: FlushCallback, flush_rows: int, record_cols: Seque
             out.append((part, flush_no, len(pending)))
             pending = []
 
-        for pdf in batches:
-            if single:
-                records = [r for r in pdf[record_cols[0]].tolist() if r is not None]
-            else:
-                records = pdf[list(record_cols)].to_dict("records")
-            for rec in records:
-                pending.append(rec)
-                if len(pending) >= flush_rows:
-                    flush()
-        if pending:
-            flush()
-        yield pd.DataFrame(out, columns=["partition_id", "flush_no", "n_rows"])
+        opened = False
+        try:
+            for batch in batches:
+                if batch.num_rows and not opened:
+                    opened = True
+                    getattr(callback, "open", lambda context: None)({"partition_id": part, "batch_id": batch_id})
+                records = batch.column(0).to_pylist() if single else batch.to_pylist()
+                for rec in records:
+                    if rec is None:
+                        continue
+                    pending.append(rec)
+                    if len(pending) >= flush_rows:
+                        flush()
+            if pending:
+                flush()
+        finally:
+            if opened:
+                getattr(callback, "close", lambda: None)()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.int64()))],
+            ["partition_id", "flush_no", "n_rows"])
 
     return run
 
@@ -63,7 +76,7 @@ def batched_receipts(df: DataFrame, callback: FlushCallback,
     """Lazy batched write: flushes happen when the result is evaluated. One
     receipt row per flush: writer (partition), flush number and list size."""
     cols = list(record_cols or df.columns)
-    return df.select(*cols).mapInPandas(
+    return df.select(*cols).mapInArrow(
         _batched_writer(callback, flush_rows, cols, batch_id),
         "partition_id int, flush_no int, n_rows long")
 

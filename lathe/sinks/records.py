@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,14 +51,16 @@ def row_sink_receipts(df: DataFrame, callback: Callable[[dict], None]) -> DataFr
     def run(batches):
         from pyspark import TaskContext
         calls = 0
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
+        for batch in batches:
+            for rec in batch.to_pylist():
                 callback(rec)
                 calls += 1
         ctx = TaskContext.get()
-        yield pd.DataFrame({"partition_id": [ctx.partitionId() if ctx else 0], "n_calls": [calls]})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([ctx.partitionId() if ctx else 0], pa.int32()), pa.array([calls], pa.int64())],
+            ["partition_id", "n_calls"])
 
-    return df.mapInPandas(run, "partition_id int, n_calls long")
+    return df.mapInArrow(run, "partition_id int, n_calls long")
 
 
 def log_lines(df: DataFrame, prefix: str = LOG_PREFIX) -> DataFrame:
@@ -87,9 +89,11 @@ def log_sink(df: DataFrame, prefix: str = LOG_PREFIX, logger_name: str = RECORD_
     log_sink_receipts(df, prefix, logger_name).write.format("noop").mode("overwrite").save()
 
 
-def console_sink(df: DataFrame, rows: int = 20, truncate: bool = False) -> None:
-    """Print a table, or start a console stream for a streaming DataFrame."""
+def console_sink(df: DataFrame):
+    """Print every record as JSON text, or start a stream that does. Records come to
+    the driver one partition at a time."""
     if df.isStreaming:
-        return df.writeStream.format("console").option("truncate", str(truncate).lower()).start()
-    df.show(rows, truncate=truncate)
+        return df.writeStream.foreachBatch(lambda batch, _: console_sink(batch)).start()
+    for row in record_text(df).toLocalIterator():
+        print(row["text"])
     return None

@@ -39,7 +39,9 @@ def _column_index(letters: str) -> int:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """The text of a cell, of its formatted runs too, without phonetic guides."""
+    return "".join(t.text or "" for part in node if not part.tag.endswith("}rPh")
+                   for t in part.iter(f"{{{_NS['m']}}}t"))
 
 
 def _number_text(raw: str) -> str:
@@ -131,7 +133,7 @@ def _parse_files(fields: Sequence[str]):
                         out.append((path, r_index, *values, None))
                 except Exception as exc:  # quarantined below, never fatal
                     out.append((path, None, *([None] * len(wanted)),
-                                f"{type(exc).__name__}: {exc}"[:500]))
+                                f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=["path", "row_index", *fields, "error"])
 
     return run

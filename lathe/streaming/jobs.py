@@ -51,12 +51,12 @@ def _per_batch(outputs: Callable[[DataFrame], Mapping[str, DataFrame]], root: st
     return write
 
 
-def dedup_stream(topic: DataFrame, within: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies of a record (same partition and offset) that arrive
-    within ``within`` of each other; the state this needs expires with the
-    watermark on ``kafka_ts``."""
-    return (topic.withWatermark("kafka_ts", within)
-            .dropDuplicatesWithinWatermark(list(cdc.RECORD_ID)))
+def dedup_stream(topic: DataFrame) -> DataFrame:
+    """Drop redelivered copies of a record (same partition and offset), however late
+    they or the records are: one partition may lag hours behind the others. The
+    state holds the id of every record seen, so long-running jobs should keep it in
+    the RocksDB state store."""
+    return topic.dropDuplicates(list(cdc.RECORD_ID))
 
 
 def cdc_inserts_stream(topic: DataFrame, root: str, checkpoint: str,
@@ -268,17 +268,18 @@ def clock_stream(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
 
 
 def fan_out_stream(stream: DataFrame, callback, checkpoint: str, flush_rows: int = 5,
-                   console_rows: int = 20, trigger: Trigger | None = None) -> StreamingQuery:
+                   trigger: Trigger | None = None) -> StreamingQuery:
     """Feed every micro-batch to two sinks: the console and a callback flushed
     every ``flush_rows`` records. The batch is cached once for both writes; a
     replayed micro-batch is written again (at least once), and the callback gets
     the batch id to recognise it."""
     from lathe.sinks.batched import batched_write
+    from lathe.sinks.records import console_sink
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            batch.show(console_rows, truncate=False)
+            console_sink(batch)
             batched_write(batch, callback, flush_rows, batch_id=batch_id)
         finally:
             batch.unpersist()
@@ -406,7 +407,7 @@ def account_index_stream(lines: DataFrame, writer, checkpoint: str,
         docs = keyed.select(*fields).unionByName(unkeyed)
         writer.write(index_requests(docs, "uid", "uid", fields))
 
-    stream = lines.withWatermark("received_ts", "1 hour").dropDuplicatesWithinWatermark(["line_id"])
+    stream = lines.dropDuplicates(["line_id"])
     query = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return (query.trigger(**trigger) if trigger else query).start()
 
