@@ -34,6 +34,8 @@ NEIGHBOURS = 64
 SMALL_GAP = 8
 #: BM25 saturation of repeated tokens, and weight of the length.
 K1, B = 1.2, 0.75
+#: An odd factor whose products order token ids at random.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 _PIECES = "shard bigint, doc_id bigint, start bigint, doc_tokens bigint, ids binary"
 _PACKED = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
@@ -60,8 +62,8 @@ def _cut(definition: str, dtype: str, window: int):
                     ids = np.frombuffer(raw + end, dtype="<u4")
                     for start in range(0, len(ids), window):
                         piece = ids[start:start + window]
-                        low = mix(piece.astype(np.uint64))
-                        pair = mix(low[:-1] + piece[1:]) if len(piece) > 1 else low
+                        low = piece * _SPREAD
+                        pair = (low[:-1] ^ piece[1:]) * _SPREAD if len(piece) > 1 else low
                         key = int(low.min() >> np.uint64(32)) << 32 | int(pair.min() >> np.uint64(32))
                         nth = seen[key] = seen.get(key, -1) + 1
                         shard = mix(np.array([key], np.uint64) + np.uint64((nth // 64) << 32 | task))

@@ -11,7 +11,7 @@ import numpy as np
 
 #: Words remembered by a task, at most, the length up to which they are, and how
 #: many new ones are encoded in one call.
-_REMEMBERED = 300_000
+_REMEMBERED = 500_000
 _SHORT = 100
 _AT_ONCE = 10_000
 _MARKS = ".,;:!?#$%&*-_=+/|()[]{}<>\""
@@ -60,16 +60,20 @@ class WordEncoder:
             # The tokenizer lowers each character by itself, unlike Python at a final sigma.
             words = (text if "\u03a3" in text else text.lower()).replace("\n", " ").split(" ")
             ids = list(map(known.get, words))
-            if None in ids:
-                new.update([w for w, i in zip(words, ids, strict=True) if i is None])
-                open_.append((len(out), words, ids))
+            missing = [k for k, i in enumerate(ids) if i is None]
+            if missing:
+                unknown = [words[k] for k in missing]
+                new.update(unknown)
+                open_.append((len(out), ids, missing, unknown))
                 out.append(b"")
             else:
                 out.append(b"".join(ids))
         if open_:
             found = self._learn(new)
-            for at, words, ids in open_:
-                out[at] = b"".join([found[w] if i is None else i for w, i in zip(words, ids, strict=True)])
+            for at, ids, missing, unknown in open_:
+                for k, word in zip(missing, unknown, strict=True):
+                    ids[k] = found[word]
+                out[at] = b"".join(ids)
         return out
 
     def _learn(self, new: set[str]) -> dict[str, bytes]:
