@@ -11,7 +11,7 @@ import numpy as np
 
 #: Words remembered by a task, at most, the length up to which they are, and how
 #: many new ones are encoded in one call.
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 _SHORT = 100
 _AT_ONCE = 10_000
 _MARKS = ".,;:!?#$%&*-_=+/|()[]{}<>\""

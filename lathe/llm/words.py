@@ -135,7 +135,7 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
-def slices(batch: pa.RecordBatch, text: str, limit: int = 4 << 20):
+def slices(batch: pa.RecordBatch, text: str, limit: int = 2 << 20):
     """``batch`` in consecutive slices of about ``limit`` bytes of text at most, a
     longer text alone, to bound a task's temporary memory."""
     offsets, _ = text_buffers(batch.column(text))
@@ -145,3 +145,4 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = 4 << 20):
         end = min(max(end, begin + 1), batch.num_rows)
         yield batch.slice(begin, end - begin)
         begin = end
+    pa.default_memory_pool().release_unused()
