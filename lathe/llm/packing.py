@@ -57,7 +57,7 @@ def _cut(definition: str, dtype: str, window: int):
         for whole in batches:
             for batch in slices(whole, "text", 1 << 20):
                 out: list[tuple] = []
-                encoded = encoder.encode(batch.column("text").to_pylist())
+                encoded = encoder.encode(batch.column("text"))
                 for doc, raw in zip(batch.column("id").to_pylist(), encoded, strict=True):
                     ids = np.frombuffer(raw + end, dtype="<u4")
                     for start in range(0, len(ids), window):

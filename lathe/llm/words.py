@@ -16,6 +16,7 @@ _SEGMENT = 1 << 20
 SPACED = np.ones(256, dtype=bool)
 SPACED[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+_ASCII_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 #: Maps bytes A-Z to a-z and leaves the others.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -84,6 +85,15 @@ def word_hashes(column: pa.Array, letters: np.ndarray = SPACED, stem: int = 0) -
     """A 64-bit hash of every word of every text, and each text's range in them:
     text i owns ``hashes[bounds[i]:bounds[i + 1]]``, in text order. With ``stem``,
     only the first ``stem`` bytes of each word count."""
+    hashes, _, bounds = located_words(column, letters, stem)
+    return hashes, bounds
+
+
+def located_words(column: pa.Array, letters: np.ndarray = SPACED, stem: int = 0,
+                  marks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``word_hashes``, with the byte at which each word starts in the joined
+    texts as the second result. A byte of ``marks`` after a letter A-Z starts a new
+    word."""
     offsets, data = text_buffers(column)
     hashes, starts_all, begin = [], [], 0
     is_word = letters[data]
@@ -93,6 +103,8 @@ def word_hashes(column: pa.Array, letters: np.ndarray = SPACED, stem: int = 0) -
         part = is_word[begin:end]
         first = part.copy()
         first[1:] &= ~part[:-1]
+        if marks is not None:
+            first[1:] |= marks[data[begin + 1:end]] & _ASCII_LETTER[data[begin:end - 1]]
         inside = offsets[np.searchsorted(offsets, begin):np.searchsorted(offsets, end)] - begin
         first[inside] = part[inside]
         starts = np.flatnonzero(first)
@@ -108,8 +120,9 @@ def word_hashes(column: pa.Array, letters: np.ndarray = SPACED, stem: int = 0) -
             starts_all.append(starts + begin)
         begin = end
     if not hashes:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts_all), offsets)
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(len(offsets), dtype=np.int64)
+    places = np.concatenate(starts_all)
+    return np.concatenate(hashes), places, np.searchsorted(places, offsets)
 
 
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:

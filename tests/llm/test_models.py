@@ -4,6 +4,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ def test_words_encode_like_whole_texts(tokenizer):
     want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     encoder = WordEncoder(tokenizer_definition())
     for _ in range(2):
-        assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(texts)] == want
+        assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(pa.array(texts))] == want
 
 
 @pytest.mark.parametrize("window", [64, 2048])
