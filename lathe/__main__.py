@@ -2,6 +2,7 @@
 
     python -m lathe list
     python -m lathe run JOB --data-dir DIR --output PATH [--format parquet]
+    python -m lathe run GENERATOR --output PATH [--settings FILE]
     python -m lathe stream JOB --input DIR|--brokers B --topic T --output PATH --checkpoint DIR
 
 Settings come from arguments only: ``--settings FILE`` reads a properties file
@@ -70,7 +71,8 @@ STREAM_JOBS = ("cdc_defect_inserts", "account_json_validation", "keyed_window_la
                "broadcast_config_enrich", "topic_relay", "defect_inserts_enriched",
                "window_running_count", "lookup_windowed", "stream_view_sql",
                "count_or_timeout_batches", "validated_defect_relay", "defect_id_filter",
-               "windowed_interval_join", "lookup_inner_dedup")
+               "windowed_interval_join", "lookup_inner_dedup", "datagen_insert_select",
+               "datagen_cost_stream")
 
 
 def kafka_options(settings) -> dict[str, str]:
@@ -79,11 +81,14 @@ def kafka_options(settings) -> dict[str, str]:
     return {f"kafka.{k.removeprefix(prefix)}": v for k, v in settings.items() if k.startswith(prefix)}
 
 
-def _stream_source(spark, args, settings, table: str):
+def _stream_source(spark, args, settings, job: str):
+    from lathe.plans.catalog import GENERATED_STREAMS
     from lathe.sources.kafka import read_topic
 
+    if job in GENERATED_STREAMS and not args.input:
+        return GENERATED_STREAMS[job](spark, settings)
     brokers = args.brokers or settings.get("kafka.brokers")
-    if brokers:
+    if brokers and job not in GENERATED_STREAMS:
         return read_topic(spark, brokers, args.topic or settings["kafka.topic"], options=kafka_options(settings))
     schema = spark.read.parquet(args.input).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(args.input)
@@ -113,7 +118,7 @@ def run_stream(spark, args, settings):
         return jobs.config_enrich_stream(spark, src, settings["config.path"], out, ck, trigger)
     if name == "topic_relay":
         return jobs.topic_relay_stream(src, settings["kafka.brokers"], settings["kafka.output_topic"],
-                                       ck, trigger)
+                                       ck, trigger, kafka_options(settings))
     if name == "defect_inserts_enriched":
         return jobs.enriched_inserts_stream(spark, src, settings["codes.path"], out, ck, trigger)
     if name == "window_running_count":
@@ -137,7 +142,8 @@ def run_stream(spark, args, settings):
         if settings.get("kafka.brokers"):
             write = jobs.kafka_writer(settings["kafka.brokers"],
                                       {"clean": settings["kafka.clean_topic"],
-                                       "dead_letter": settings["kafka.dead_letter_topic"]})
+                                       "dead_letter": settings["kafka.dead_letter_topic"]},
+                                      kafka_options(settings))
         else:
             write = jobs.parquet_writer(out)
         return jobs.validated_relay_stream(src, write, ck, trigger)
@@ -148,6 +154,10 @@ def run_stream(spark, args, settings):
     if name == "lookup_inner_dedup":
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
         return jobs.lookup_inner_dedup_stream(spark, src, settings["codes.path"], out, ck, trigger)
+    if name == "datagen_insert_select":
+        return jobs.insert_select_stream(src, out, ["id", "name", "eventTime"], ck, trigger)
+    if name == "datagen_cost_stream":
+        return jobs.cost_stream(src, out, ck, trigger)
     raise SystemExit(f"no streaming form for {name}; choose from {', '.join(STREAM_JOBS)}")
 
 
@@ -164,7 +174,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--settings")
         p.add_argument("--conf", action="append")
         if cmd == "run":
-            p.add_argument("--data-dir", required=True)
+            p.add_argument("--data-dir")
             p.add_argument("--format", default="parquet")
         else:
             p.add_argument("--input")
@@ -174,17 +184,22 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
 
-    from lathe.plans.catalog import BATCH_JOBS
+    from lathe.plans.catalog import BATCH_JOBS, GENERATED_JOBS
 
     if args.command == "list":
-        print("\n".join(sorted(BATCH_JOBS)))
+        print("\n".join(sorted(BATCH_JOBS | GENERATED_JOBS)))
         return 0
+    if args.command == "run" and args.job not in GENERATED_JOBS:
+        if args.job not in BATCH_JOBS:
+            raise SystemExit(f"unknown job {args.job}")
+        if not args.data_dir:
+            raise SystemExit(f"{args.job} needs --data-dir")
     settings = settings_from(args)
     spark = _session(settings, args.master)
     if args.command == "run":
-        if args.job not in BATCH_JOBS:
-            raise SystemExit(f"unknown job {args.job}")
-        if args.job == "defect_code_scan" and "jdbc.url" in settings:
+        if args.job in GENERATED_JOBS:
+            df = GENERATED_JOBS[args.job](spark, settings)
+        elif args.job == "defect_code_scan" and "jdbc.url" in settings:
             df = database_code_scan(spark, settings)
         else:
             df = BATCH_JOBS[args.job](spark, args.data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lathe.plans import accounts, batches, defects, lookups, outputs, products, stations
+from lathe.plans import accounts, batches, defects, generated, lookups, outputs, products, stations
 
 BATCH_JOBS = {
     "defect_topic_dedup": defects.defect_topic_dedup,
@@ -62,3 +62,15 @@ BATCH_JOBS = {
     "bulk_index_requests": outputs.bulk_index_requests,
     "periodic_config_snapshot": outputs.periodic_config_snapshot,
 }
+
+#: Jobs that generate their rows and read settings instead of a data folder.
+GENERATED_JOBS = {
+    "parallel_generator": generated.instance_strings,
+    "sequence_batched_output": generated.sequence_flushes,
+}
+
+#: Streams of generated rows; ``--input`` replays files with the same columns instead.
+GENERATED_STREAMS = {
+    "datagen_insert_select": generated.named_events,
+    "datagen_cost_stream": generated.user_costs,
+}

@@ -9,6 +9,7 @@ from lathe.operators import cdc
 from lathe.operators.latest import latest_by_key
 from lathe.operators.lookup import lookup
 from lathe.operators.partitioning import spread_if_few_splits
+from lathe.operators.prefix import prior_max
 from lathe.operators.watermark import mark_late_events
 from lathe.tables import load
 
@@ -177,13 +178,14 @@ def topic_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         "kafka_partition", "kafka_offset", "kafka_ts", accepted.alias("accepted"),
         (accepted & (F.col(f"{cdc.ENVELOPE}.op_type") == F.lit("I"))).alias("is_insert"),
         F.col(f"{cdc.ENVELOPE}.event_ts").alias("op_ts")))
-    timed = flagged.where(F.col("is_insert") & F.col("op_ts").isNotNull())
-    late = mark_late_events(timed.select("kafka_partition", "kafka_offset", "kafka_ts", "op_ts"),
-                            "kafka_ts", "op_ts", 10).select("kafka_partition", "kafka_offset",
-                                                            "is_late")
-    joined = flagged.join(late, ["kafka_partition", "kafka_offset"], "left")
+    # Records that are no inserts have no insert time: they neither move the watermark nor are late.
+    timed = flagged.select("kafka_ts", "accepted", "is_insert",
+                           F.when(F.col("is_insert"), F.col("op_ts")).alias("insert_ts"))
+    seen = prior_max(timed, "kafka_ts", "insert_ts", out="newest")
+    marked = seen.withColumn(
+        "is_late", F.col("insert_ts") < F.col("newest") - F.expr("INTERVAL 10 SECONDS"))
     hour = F.window("kafka_ts", "1 hour")
-    counted = joined.groupBy(hour.alias("w")).agg(
+    counted = marked.groupBy(hour.alias("w")).agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count(F.when(F.col("accepted"), 1)).alias("n_accepted"),
         F.count(F.when(~F.col("accepted"), 1)).alias("n_rejected"),

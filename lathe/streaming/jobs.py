@@ -168,14 +168,15 @@ def config_enrich_stream(spark: SparkSession, ticks: DataFrame, config_path: str
 
 
 def topic_relay_stream(topic: DataFrame, brokers: str, output_topic: str, checkpoint: str,
-                       trigger: Trigger | None = None) -> StreamingQuery:
+                       trigger: Trigger | None = None,
+                       options: Mapping[str, str] | None = None) -> StreamingQuery:
     """Relay every non-null record to ``output_topic`` with the text as key and
-    value, acknowledged by all replicas. Needs the Kafka connector on the
-    classpath."""
+    value, acknowledged by all replicas; ``options`` are further client options
+    (``kafka.NAME``). Needs the Kafka connector on the classpath."""
     out = (dedup_stream(topic).where(F.col("value").isNotNull())
            .select(F.col("value").alias("key"), F.col("value")))
     writer = (out.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers)
-              .option("topic", output_topic).option("kafka.acks", "all")
+              .option("topic", output_topic).option("kafka.acks", "all").options(**(options or {}))
               .option("checkpointLocation", checkpoint))
     return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -311,12 +312,13 @@ def periodic_snapshot_stream(spark: SparkSession, config_path: str, path: str, c
             .trigger(processingTime=f"{every_seconds} seconds").start())
 
 
-def kafka_writer(brokers: str, topics: Mapping[str, str]):
+def kafka_writer(brokers: str, topics: Mapping[str, str], options: Mapping[str, str] | None = None):
     """A per-target writer that sends ``key``/``value`` rows to the topic mapped to
-    each target, acknowledged by all replicas (needs the Kafka connector)."""
+    each target, acknowledged by all replicas (needs the Kafka connector);
+    ``options`` are further client options (``kafka.NAME``)."""
     def write(target: str, rows: DataFrame, batch_id: int) -> None:
         (rows.write.format("kafka").option("kafka.bootstrap.servers", brokers)
-         .option("topic", topics[target]).option("kafka.acks", "all").save())
+         .option("topic", topics[target]).option("kafka.acks", "all").options(**(options or {})).save())
     return write
 
 
