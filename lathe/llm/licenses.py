@@ -1,12 +1,12 @@
 """Licence notices in documents, by an exact set-similarity join.
 
-Every line of a text is a set of words, and so is every known notice. A notice is
-found where a line contains the wanted share of its words. The join never compares
-all lines with all notices: words are ordered by how many documents hold them,
-rarest first, and a line that contains enough of a notice must contain one of its
-first few words (prefix filter), have enough words at all (length filter), and
-have enough of the notice's words left after the first one it shares (positional
-filter). Only such pairs are verified. Everything is a SQL expression.
+A notice is found where a stretch of consecutive words, little longer than the notice,
+contains the wanted share of the notice's distinct words; line breaks and comment signs
+only separate words. Texts are read in overlapping blocks, so that every such stretch
+lies whole in one of them. The join never compares all blocks with all notices: words
+are ordered by how many documents hold them, rarest first, and a stretch that contains
+enough of a notice must contain one of its first few words (prefix filter). Only such
+pairs are verified. Everything is a SQL expression.
 """
 
 from __future__ import annotations
@@ -35,13 +35,15 @@ NOTICES = (
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
             "that the following conditions are met"),
 )
-#: Share of a notice's distinct words that a line must contain.
+#: Share of a notice's distinct words that a stretch of text must contain. The stretch
+#: is longer than the notice by the same measure, which leaves room for added words.
 CONTAINMENT = 0.8
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: All that separates words once A-Z are in lower case.
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+_WORD = _LETTER + "+"
 
 
 def _lowered(text: Column) -> Column:
@@ -55,34 +57,46 @@ def _document_frequency(docs: DataFrame, words: Sequence[str]) -> dict[str, int]
     return {r["word"]: r["count"] for r in counts.collect()}
 
 
+def _blocks(text: Column, words: int) -> Column:
+    """``text`` in parts of ``words`` words, each together with the next part."""
+    parts = F.regexp_extract_all(text, F.lit(f"(?:{_WORD}+(?:{_GAP}+)?+){{1,{words}}}+"), F.lit(0))
+    # The outer array names the parts, so that they are made once and not for every block.
+    return F.flatten(F.transform(F.array(parts), lambda all_parts: F.transform(
+        all_parts, lambda part, i: F.concat_ws("", part, F.get(all_parts, i + 1)))))
+
+
 def contained_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
                       containment: float = CONTAINMENT) -> DataFrame:
-    """``id``, ``label`` and ``score`` (the share of the notice's words) for every line
-    of ``docs`` (``id``, ``text``) that contains a notice. Words are counted over all
-    documents; the few notices and their counts are part of the plan."""
-    sets = [(label, set(words.split())) for label, words in notices]
-    frequency = _document_frequency(docs, sorted(set().union(*(w for _, w in sets))))
-    ordered = [(label, sorted(words, key=lambda w: (frequency.get(w, 0), w))) for label, words in sets]
-    prefixes = []
-    for number, (_, words) in enumerate(ordered):
+    """``id``, ``label`` and ``score`` (the share of the notice's words) for every block
+    of ``docs`` (``id``, ``text``) that contains a notice; one where two blocks overlap
+    is in both. Words are counted over all documents; the few notices and their counts
+    are part of the plan."""
+    sets = [(label, set(words.split()), ceil(len(words.split()) / containment)) for label, words in notices]
+    frequency = _document_frequency(docs, sorted(set().union(*(w for _, w, _ in sets))))
+    ordered = [(label, sorted(words, key=lambda w: (frequency.get(w, 0), w)), span) for label, words, span in sets]
+    prefixes, known = [], []
+    for number, (label, words, span) in enumerate(ordered):
         need = ceil(containment * len(words) - 1e-9)
-        prefixes += [(w, number, i, need) for i, w in enumerate(words[:len(words) - need + 1])]
-    first_words = sorted({p[0] for p in prefixes})
+        prefixes += [(w, number) for w in words[:len(words) - need + 1]]
+        known.append((number, label, words, need, span))
+    first_words = sorted({w for w, _ in prefixes})
     spark = docs.sparkSession
-    prefix = spark.createDataFrame(prefixes, "word string, notice int, position int, need int")
-    known = spark.createDataFrame([(i, label, words) for i, (label, words) in enumerate(ordered)],
-                                  "notice int, label string, words array<string>")
-    # A cheap look for the letters of a first word spares most lines the split into words.
-    likely = F.col("line").rlike("|".join(first_words))
-    lines = (docs.select("id", F.explode(F.split(_lowered(F.col("text")), "\n")).alias("line")).where(likely)
-             .select("id", F.array_distinct(F.split("line", _GAP)).alias("line_words"))
-             .withColumn("word", F.explode(F.array_intersect("line_words", F.array(*map(F.lit, first_words))))))
-    share = F.size(F.array_intersect("line_words", "words")) / F.size("words")
-    return (lines.join(F.broadcast(prefix), "word")
-            .where(F.size("line_words") >= F.col("need"))
-            .join(F.broadcast(known), "notice")
-            .where(F.size("words") - F.col("position") >= F.col("need"))
-            .select("id", "label", share.alias("score")).where(F.col("score") >= containment - 1e-9))
+    prefix = spark.createDataFrame(prefixes, "word string, notice int")
+    known = spark.createDataFrame(known, "notice int, label string, words array<string>, need int, span int")
+    # Most texts and blocks hold no first word and are spared the split into words.
+    likely = f"(?i)(?<!{_LETTER})(?:{'|'.join(first_words)})(?!{_LETTER})"
+    blocks = (docs.where(F.col("text").rlike(likely))
+              .select("id", F.explode(F.filter(_blocks(_lowered(F.col("text")), max(span for *_, span in sets)),
+                                               lambda block: block.rlike(likely))).alias("block"))
+              .select("id", F.array_remove(F.split("block", _GAP), "").alias("block_words"))
+              .withColumn("word", F.explode(F.array_intersect("block_words", F.array(*map(F.lit, first_words))))))
+    shared = lambda some: F.size(F.array_intersect(some, F.col("words")))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("block_words") - F.col("span") + 1, F.lit(1)))
+    most = F.array_max(F.transform(starts, lambda i: shared(F.slice("block_words", i, F.col("span")))))
+    return (blocks.join(F.broadcast(prefix), "word").join(F.broadcast(known), "notice")
+            .where(shared(F.col("block_words")) >= F.col("need"))
+            .select("id", "label", "need", most.alias("most"), F.size("words").alias("n")).where("most >= need")
+            .select("id", "label", (F.col("most") / F.col("n")).alias("score")))
 
 
 def _phrase_places(text: Column, phrases: Mapping[str, str]) -> tuple[Column, Column, Column, Column]:

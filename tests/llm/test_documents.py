@@ -134,6 +134,22 @@ def test_licences(spark):
     assert (got[4].base_labels, got[5].labels, got[6].labels, got[7].labels) == ("cc-by-nc", "", "", "apache-2")
 
 
+def test_licence_notices_break_across_lines_but_are_not_scattered(spark):
+    rows, want = [], {}
+    for i, (label, notice) in enumerate(licenses.NOTICES):
+        words = notice.split()
+        for width in (3, 7, 11):
+            lines = [" ".join(words[a:a + width]) for a in range(0, len(words), width)]
+            for before in (0, 20, 41):
+                rows.append((len(rows), text(i, before) + "\n * " + "\n * ".join(lines) + ".\n" + text(i + 9, 50)))
+                want[rows[-1][0]] = label
+        # All of the notice's words in one line, but far from each other.
+        rows.append((len(rows), " ".join(f"{w} {text(k, 9)}" for k, w in enumerate(words))))
+        want[rows[-1][0]] = ""
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == want
+
+
 def test_licence_join_needs_no_python(docs):
     plan = licenses.find_licenses(docs)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan and "CartesianProduct" not in plan
