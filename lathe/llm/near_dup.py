@@ -5,8 +5,9 @@ document walks down a path chosen by its minwise shingles: two documents take
 the same branch with a probability equal to their Jaccard similarity, so
 unrelated documents part after a few levels. Where a node is small, its
 documents are compared exhaustively by short sketches; a larger node branches
-again. Repeating the trees brings the chance of missing a pair at the threshold
-below one in a million. Candidate clusters are then settled on their full
+again, in two ways at once and by an order of minwise functions of its tree's own.
+Repeating the trees brings the chance of missing a pair at the threshold below one in
+a million, or to about one in 100,000 where nodes branch five times more. Candidate clusters are then settled on their full
 shingle sets, so every reported link is exact.
 """
 
@@ -35,12 +36,17 @@ PLAUSIBLE = 35
 #: A node with more documents than this branches again once comparisons stop
 #: finding similar ones.
 SMALL_NODE = 512
+#: Ways in which a large node branches. A pair at similarity 0.8 is parted in both
+#: once in 25 times; more ways would multiply the work on documents with a common part.
+WAYS = 2
 #: Members of a candidate cluster that one task compares on full sets.
 BLOCK = 4000
 
 _rng = np.random.default_rng(11)
 _MULTIPLY = _rng.integers(1, 2 ** 63, LANES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ADD = _rng.integers(1, 2 ** 63, LANES, dtype=np.uint64)
+#: The functions by which each tree branches below the two that lead to its nodes.
+_ORDERS = [[int(k) for k in _rng.permutation(LANES) if k // 2 != tree] for tree in range(TREES)]
 
 
 def _minima(sets: list[np.ndarray]) -> np.ndarray:
@@ -72,7 +78,8 @@ def _sketch(size: int):
 
 
 def _roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document and tree: the node two levels down, and the sketch."""
+    """One row per document and tree: the node two levels down, and the sketch. The
+    node's remainder by TREES is the tree."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -80,23 +87,26 @@ def _roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lanes = [m.tobytes() for m in mix(minima).astype(np.uint8)]
         for tree in range(TREES):
             node = mix(mix(minima[:, 2 * tree] + np.uint64(tree << 32)) + minima[:, 2 * tree + 1])
+            node = node - node % np.uint64(TREES) + np.uint64(tree)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(node.view(np.int64)), batch.column("id"), pa.array(lanes, pa.binary())],
                 ["node", "id", "lanes"])
 
 
-def _compare_node(ids: np.ndarray, lanes: np.ndarray, level: int, out: list) -> None:
-    """Append (member, seed) arrays that connect each plausible group of the node."""
+def _compare_node(ids: np.ndarray, lanes: np.ndarray, order: list[int], out: list) -> None:
+    """Append (member, seed) arrays that connect each plausible group of the node.
+    ``order`` has the lanes by which it can branch."""
     todo, idle = np.arange(len(ids)), 0
     while len(todo) > 1:
-        if len(todo) > SMALL_NODE and idle >= 32 and level < LANES:
-            token = lanes[todo, level]
-            order = np.argsort(token, kind="stable")
-            bounds = group_bounds(token[order])
-            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                if b - a > 1:
-                    part = todo[order[a:b]]
-                    _compare_node(ids[part], lanes[part], level + 1, out)
+        if len(todo) > SMALL_NODE and idle >= 32 and len(order) >= WAYS:
+            for lane in order[:WAYS]:
+                token = lanes[todo, lane]
+                by_token = np.argsort(token, kind="stable")
+                bounds = group_bounds(token[by_token])
+                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                    if b - a > 1:
+                        part = todo[by_token[a:b]]
+                        _compare_node(ids[part], lanes[part], order[WAYS:], out)
             return
         seed, todo = todo[0], todo[1:]
         queue, idle = [seed], idle + 1
@@ -118,6 +128,7 @@ def _plausible(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         table = table.filter(pa.array(keep))
         ids = table.column("id").to_numpy()
+        trees = table.column("node").to_numpy().view(np.uint64) % np.uint64(TREES)
         lanes = fixed_rows(table.column("lanes"), "uint8", LANES)
         sizes = sizes[sizes > 1]
         ends = np.cumsum(sizes)
@@ -126,7 +137,7 @@ def _plausible(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = np.count_nonzero(lanes[pairs] == lanes[pairs + 1], axis=1) >= PLAUSIBLE
         out.append((ids[pairs[same] + 1], ids[pairs[same]]))
         for end, size in zip(ends[sizes > 2], sizes[sizes > 2], strict=True):
-            _compare_node(ids[end - size:end], lanes[end - size:end], 2 * TREES, out)
+            _compare_node(ids[end - size:end], lanes[end - size:end], _ORDERS[int(trees[end - 1])], out)
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([x[k] for x in out])) for k in (0, 1)], ["a", "b"])
 
 

@@ -5,6 +5,8 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,22 @@ def test_near_duplicates_equal_brute_force(docs, size):
     assert len({group[50 + i] for i in range(1, 8)}) == 1
 
 
+def test_large_nodes_keep_similar_pairs():
+    """3,000 documents that meet in eight trees, and a near copy of each of the last 200
+    that meets it in no other tree."""
+    rng = np.random.default_rng(5)
+    minima = rng.integers(0, 2 ** 32, (3000, near_dup.LANES), dtype=np.uint32)
+    minima[:, :16] = minima[0, :16]
+    copies = minima[-200:].copy()
+    copies[:, [*range(16, 32, 2), *range(32, 36)]] += np.uint32(1)
+    minima = np.concatenate([minima, copies])
+    rows = pa.RecordBatch.from_pydict({"id": np.arange(len(minima)), "minima": [m.tobytes() for m in minima]})
+    nodes = pa.Table.from_batches(near_dup._roots([rows])).sort_by("node").combine_chunks()
+    links = {frozenset(pair) for b in near_dup._plausible(nodes.to_batches())
+             for pair in zip(*(b.column(c).to_pylist() for c in "ab"), strict=True)}
+    assert {frozenset((i, i + 200)) for i in range(2800, 3000)} <= links
+
+
 def test_clusters_over_several_blocks_are_joined(docs, monkeypatch):
     whole = {r.doc_id: r.component_id for r in near_dup.near_duplicates(docs, shingle_words=2).collect()}
     monkeypatch.setattr(near_dup, "BLOCK", 3)
