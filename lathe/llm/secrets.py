@@ -21,6 +21,8 @@ from lathe.tables import load
 
 #: Documents that the random field is fitted on, at most.
 SAMPLE_ROWS = 8_000
+#: One in so many of them is drawn from the documents with a pattern match.
+MATCHING_PART = 32
 #: Tokens of a training window.
 WINDOW = 16
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
@@ -29,6 +31,9 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
+#: Holds in every text with a pattern match, and in hardly any other.
+_LIKELY = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}"""
+           r"|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
 KINDS = ("assign", "access", "hex", "field")
 #: Words that often stand before a credential.
 CUES = ("password", "passwd", "secret", "token", "key", "apikey", "api_key", "credential", "credentials", "bearer", "=", ":")
@@ -232,11 +237,27 @@ def fit(features: np.ndarray, tags: np.ndarray, steps: int = 150) -> RandomField
     return RandomField(weights, step)
 
 
+def _matching(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids of texts that hold a pattern match and fill a training window."""
+    for whole in batches:
+        for batch in slices(whole, "text", 1 << 20):
+            words = np.diff(word_hashes(batch.column("text"))[1])
+            hits = [n >= WINDOW and bool(pattern_spans(text, len(text)))
+                    for n, text in zip(words, batch.column("text").to_pylist(), strict=True)]
+            yield batch.select(["_id"]).filter(pa.array(hits, pa.bool_()))
+
+
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> RandomField:
     """Fit on windows from at most ``sample_rows`` documents, drawn by a hash of the id.
-    Only the ids are broadcast, and only windows of features reach the driver."""
-    drawn = (docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"))
-             .withColumn("pick", F.xxhash64("_id")).orderBy("pick").limit(sample_rows).distinct())
+    A part of them is drawn from all documents with a pattern match, so that there are
+    examples however rare secrets are. Only the ids are broadcast, and only windows of
+    features reach the driver."""
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
+    matching = (texts.where(F.col("text").rlike(_LIKELY))
+                .mapInArrow(_matching, f"_id {docs.schema[id_col].dataType.simpleString()}").distinct())
+    draw = lambda ids, n: ids.select("_id", F.xxhash64("_id").alias("pick")).orderBy("pick").limit(n)
+    examples = sample_rows // MATCHING_PART
+    drawn = draw(matching, examples).union(draw(texts, sample_rows - examples)).distinct()
     rows = (docs.join(F.broadcast(drawn), F.col(id_col) == F.col("_id"))
             .select("pick", F.col(text_col).alias("text"))
             .mapInArrow(_windows, "pick bigint, features binary, tags binary").toArrow())

@@ -189,6 +189,19 @@ def test_secrets(spark):
     assert rng_hex[3:21] in rows[-1][1][start:end]
 
 
+def test_rare_secrets_are_learned_from(spark):
+    # All credentials here are made up for the test.
+    value = "0123456789abcdef" * 2
+    rows = [(i, text(i, 40)) for i in range(4000)]
+    for i in range(0, 4000, 400):
+        rows[i] = (i, f"{text(i, 30)} password={value[i // 400:][:18]} {text(i + 1, 30)}")
+    rows.append((4000, f"{text(5, 20)} passphrase={value[3:21]} {text(6, 20)}"))
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    field = secrets.train(docs, sample_rows=320)
+    found = secrets.find_secrets(docs.where("doc_id = 4000"), field=field).first().spans
+    assert [s.kind for s in found] == ["field"]
+
+
 def test_empty_tables(spark):
     none = empty(spark)
     for result in (near_dup.near_duplicates(none), exact_dup.equal_texts(none), mixing.mix_sources(none),
