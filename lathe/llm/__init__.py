@@ -14,4 +14,7 @@ function ``(spark, data_dir) -> DataFrame`` over the ``documents`` or
 * ``toxicity`` - a factorization machine over hashed terms.
 * ``mixing`` - copies per document that meet source weights.
 * ``neighbours`` - nearest vectors from rotated one-bit codes.
+* ``repeats`` - passages that come twice anywhere, by sorted suffixes (``suffixes``).
+* ``runs`` - phrases repeated back to back, by a dictionary of basic factors.
+* ``dialogues`` - the cheapest edits that repair a conversation's structure.
 """
