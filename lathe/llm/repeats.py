@@ -176,14 +176,12 @@ def _sorted_ranges(texts: DataFrame, length: int) -> DataFrame:
             .mapInArrow(_sort(length), "gram bigint, content bigint, first bigint, stop bigint"))
 
 
-def _repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
+def _repeated_ranges(texts: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
     """The repeated places of all pieces, columns ``gram``, ``content``, ``first`` and
-    ``stop``. Pieces under a very frequent gram, such as those at the edge of a passage
+    ``stop``. Pieces under a ``frequent`` gram, such as those at the edge of a passage
     that a third of all texts share, are first narrowed down to the stretches that come
     twice: two of each are sorted, and the outcome holds for all of them."""
-    frequent = texts.groupBy("gram").count().where(F.col("count") > PIECES_PER_GRAM).select("gram")
-    if not frequent.head(1):
-        return _sorted_ranges(texts, length)
+    texts = materialize(texts)
     pieces = materialize(texts.join(frequent, "gram", "left_semi").groupBy("gram", "content")
                          .agg(F.count(F.lit(1)).alias("copies"), F.first("bytes").alias("bytes")))
     stretches = materialize(pieces.mapInArrow(
@@ -238,14 +236,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     grams = rows.select("text").mapInArrow(_pieces(length, True), "gram bigint").groupBy("gram").count().where("count > 1")
     pieces = materialize(rows.drop("id").mapInArrow(_pieces(length, False), _PIECE).join(grams, "gram", "left_semi"))
 
+    frequent = materialize(pieces.select("gram", "content").distinct().groupBy("gram").count()
+                           .where(F.col("count") > PIECES_PER_GRAM).select("gram"))
+
     place = F.struct("owner", "text_hash", "start", "starts")
     two = (pieces.groupBy("gram", "content").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("low"), F.max(place).alias("high"))
            .select("gram", "content", F.explode(F.expr("if(n > 1, array(low, high), array(low))")).alias("at"))
            .groupBy("at.owner", "at.text_hash").agg(F.collect_list(F.struct("gram", "content", "at.start", "at.starts")).alias("pieces")))
-    texts = materialize(rows.drop("id").join(two, ["owner", "text_hash"]).select("text", "pieces")
-                        .mapInArrow(_cut(length), "gram bigint, content bigint, starts int, bytes binary"))
-
-    spans = (pieces.join(_repeated_ranges(texts, length), ["gram", "content"]).groupBy("owner", "text_hash")
+    # Both joins below shuffle the same columns of ``rows``, so Spark does it once.
+    texts = (rows.join(two, ["owner", "text_hash"]).select("id", "text", "pieces")
+             .mapInArrow(_cut(length), "gram bigint, content bigint, starts int, bytes binary"))
+    ranges = _repeated_ranges(texts, frequent, length) if frequent.head(1) else _sorted_ranges(texts, length)
+    spans = (pieces.join(ranges, ["gram", "content"]).groupBy("owner", "text_hash")
              .agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("start"),
                                           (F.col("start") + F.col("stop") + length - 1).alias("stop"))).alias("spans")))
     return (rows.join(spans, ["owner", "text_hash"], "left").select("id", "text", "spans")
