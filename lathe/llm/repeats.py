@@ -4,9 +4,9 @@ A stretch of 200 bytes is repeated when it also starts elsewhere. Every stretch
 filed under the smallest hash among the 48-byte grams in it, so equal stretches meet
 without being sent around one by one: neighbours mostly share their gram and travel
 as one piece of text. Pieces whose gram occurs once cannot repeat and are gone after
-one count. Of equal pieces two are enough to show that they repeat. The rest is
-sorted by suffix in two stages, and suffixes next to each other with 200 bytes in
-common are the repeated stretches.
+one count. Of equal pieces one is fetched, and sorted twice. The suffixes of what is left
+are sorted in two stages, and suffixes next to each other with 200 bytes in common
+are the repeated stretches.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from lathe.operators.partitioning import materialize
 from lathe.tables import load
 
 GRAM = 48
-#: A gram with more different pieces than this is split by single stretches.
-PIECES_PER_GRAM = 4000
+#: A gram with more different pieces than this, some 6 MB, is split by single stretches.
+PIECES_PER_GRAM = 20_000
 #: Pieces sorted together, some 300 bytes each.
 _SORTED_AT_ONCE = 1500
 #: Bytes hashed at once; places in them take the low bits of a hash.
@@ -116,8 +116,8 @@ def _cut(length: int):
                 ends = begins + starts.to_numpy() + length - 1
                 content = [data[a:b].tobytes() for a, b in zip(begins, ends, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pieces.field("gram"), pieces.field("content"), starts, pa.array(content, pa.binary())],
-                    ["gram", "content", "starts", "bytes"])
+                    [*(pieces.field(c) for c in ("gram", "content", "copies")), starts, pa.array(content, pa.binary())],
+                    ["gram", "content", "copies", "starts", "bytes"])
     return run
 
 
@@ -128,7 +128,7 @@ def _ranges(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sort(length: int):
-    """The repeated places of every piece of a partition sorted by gram and content."""
+    """The repeated places of every piece of a partition sorted by gram."""
     def some(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
         for table in tables:
             bounds, begin = group_bounds(table.column("gram").to_numpy()), 0
@@ -140,17 +140,16 @@ def _sort(length: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in some(whole_groups(batches, "gram")):
-            counts = table.column("starts").to_numpy()
-            marks = repeated_starts(table.column("bytes").to_pylist(), counts, length)
-            gram, content = (table.column(c).to_numpy() for c in ("gram", "content"))
-            second = np.concatenate([[False], (content[1:] == content[:-1]) & (gram[1:] == gram[:-1])])
-            marks &= ~np.repeat(second, counts)
+            counts, texts = table.column("starts").to_numpy(), table.column("bytes").to_pylist()
+            copied = np.flatnonzero(table.column("copies").to_numpy() > 1)
+            marks = repeated_starts(texts + [texts[i] for i in copied], np.append(counts, counts[copied]), length)[:counts.sum()]
             borders = np.cumsum(counts + 1) - 1
             firsts, ends = _ranges(np.insert(marks, np.cumsum(counts), False))
             piece = np.searchsorted(borders, firsts)
             begin = borders[piece] - counts[piece]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (gram[piece], content[piece], firsts - begin, ends - begin)],
+                [*(table.column(c).combine_chunks().take(pa.array(piece)) for c in ("gram", "content")),
+                 pa.array(firsts - begin), pa.array(ends - begin)],
                 ["gram", "content", "first", "stop"])
     return run
 
@@ -172,7 +171,7 @@ def _single_stretches(length: int):
 
 
 def _sorted_ranges(texts: DataFrame, length: int) -> DataFrame:
-    return (texts.select("gram", "content", "starts", "bytes").repartition("gram").sortWithinPartitions("gram", "content")
+    return (texts.select("gram", "content", "copies", "starts", "bytes").repartition("gram").sortWithinPartitions("gram")
             .mapInArrow(_sort(length), "gram bigint, content bigint, first bigint, stop bigint"))
 
 
@@ -182,15 +181,14 @@ def _repeated_ranges(texts: DataFrame, frequent: DataFrame, length: int) -> Data
     that a third of all texts share, are first narrowed down to the stretches that come
     twice: two of each are sorted, and the outcome holds for all of them."""
     texts = materialize(texts)
-    pieces = materialize(texts.join(frequent, "gram", "left_semi").groupBy("gram", "content")
-                         .agg(F.count(F.lit(1)).alias("copies"), F.first("bytes").alias("bytes")))
+    pieces = texts.join(frequent, "gram", "left_semi")
     stretches = materialize(pieces.mapInArrow(
         _single_stretches(length), "stretch bigint, gram bigint, content bigint, copies bigint, first bigint"))
     place = F.struct("gram", "content", "first")
     two = (stretches.groupBy("stretch").agg(F.sum("copies").alias("n"), F.min(place).alias("low"), F.max(place).alias("high"))
            .where("n > 1").select("stretch", F.explode(F.array("low", "high")).alias("at")).select("stretch", "at.*"))
     found = _sorted_ranges(two.join(pieces, ["gram", "content"]).select(
-        F.col("stretch").alias("gram"), F.col("stretch").alias("content"), F.lit(1).alias("starts"),
+        F.col("stretch").alias("gram"), F.col("stretch").alias("content"), F.lit(1).alias("copies"), F.lit(1).alias("starts"),
         F.expr(f"substring(bytes, int(first + 1), {length})").alias("bytes")), length)
     marked = stretches.join(found.select(F.col("gram").alias("stretch")), "stretch", "left_semi")
     return (_sorted_ranges(texts.join(frequent, "gram", "left_anti"), length)
@@ -240,12 +238,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                            .where(F.col("count") > PIECES_PER_GRAM).select("gram"))
 
     place = F.struct("owner", "text_hash", "start", "starts")
-    two = (pieces.groupBy("gram", "content").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("low"), F.max(place).alias("high"))
-           .select("gram", "content", F.explode(F.expr("if(n > 1, array(low, high), array(low))")).alias("at"))
-           .groupBy("at.owner", "at.text_hash").agg(F.collect_list(F.struct("gram", "content", "at.start", "at.starts")).alias("pieces")))
+    listed = (pieces.groupBy("gram", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("at"))
+              .groupBy("at.owner", "at.text_hash")
+              .agg(F.collect_list(F.struct("gram", "content", "copies", "at.start", "at.starts")).alias("pieces")))
     # Both joins below shuffle the same columns of ``rows``, so Spark does it once.
-    texts = (rows.join(two, ["owner", "text_hash"]).select("id", "text", "pieces")
-             .mapInArrow(_cut(length), "gram bigint, content bigint, starts int, bytes binary"))
+    texts = (rows.join(listed, ["owner", "text_hash"]).select("id", "text", "pieces")
+             .mapInArrow(_cut(length), "gram bigint, content bigint, copies bigint, starts int, bytes binary"))
     ranges = _repeated_ranges(texts, frequent, length) if frequent.head(1) else _sorted_ranges(texts, length)
     spans = (pieces.join(ranges, ["gram", "content"]).groupBy("owner", "text_hash")
              .agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("start"),
