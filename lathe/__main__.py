@@ -72,7 +72,7 @@ STREAM_JOBS = ("cdc_defect_inserts", "account_json_validation", "keyed_window_la
                "window_running_count", "lookup_windowed", "stream_view_sql",
                "count_or_timeout_batches", "validated_defect_relay", "defect_id_filter",
                "windowed_interval_join", "lookup_inner_dedup", "datagen_insert_select",
-               "datagen_cost_stream")
+               "datagen_cost_stream", "defect_table_current", "stream_late_drop_counts")
 
 
 def kafka_options(settings) -> dict[str, str]:
@@ -81,6 +81,26 @@ def kafka_options(settings) -> dict[str, str]:
     return {f"kafka.{k.removeprefix(prefix)}": v for k, v in settings.items() if k.startswith(prefix)}
 
 
+def database_connection(module: str, address: str):
+    """A connection through the DB-API driver ``module``."""
+    import importlib
+
+    return importlib.import_module(module).connect(address)
+
+
+def defect_table(settings):
+    """The store of the current defect table: ``database.module`` names a DB-API driver,
+    ``database.address`` what it connects to, ``database.table`` the table, and
+    ``database.mark`` the driver's parameter mark."""
+    from functools import partial
+
+    from lathe.operators.cdc import AFTER_NAMES, ROW_NAME
+    from lathe.sinks.tables import DatabaseTable
+
+    connect = partial(database_connection, settings["database.module"], settings["database.address"])
+    return DatabaseTable(connect, settings["database.table"], ROW_NAME, [*AFTER_NAMES, "op_ts"], settings.get("database.mark", "?"))
+
+
 def _stream_source(spark, args, settings, job: str):
     from lathe.plans.catalog import GENERATED_STREAMS
     from lathe.sources.kafka import read_topic
@@ -147,6 +167,16 @@ def run_stream(spark, args, settings):
         else:
             write = jobs.parquet_writer(out)
         return jobs.validated_relay_stream(src, write, ck, trigger)
+    if name == "defect_table_current":
+        from lathe.streaming.current import defect_table_stream, unusable_changes_stream
+
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        unusable_changes_stream(src, out, ck, trigger)
+        return defect_table_stream(src, defect_table(settings), ck, trigger)
+    if name == "stream_late_drop_counts":
+        from lathe.streaming.late import counted_windows_stream
+
+        return counted_windows_stream(src, out, ck, trigger)
     if name == "defect_id_filter":
         return jobs.defect_id_filter_stream(src, out, ck, int(settings.get("defect.id", "1")), trigger)
     if name == "windowed_interval_join":
@@ -207,6 +237,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     query = run_stream(spark, args, settings)
     query.awaitTermination()
+    for other in spark.streams.active if args.once else ():
+        other.awaitTermination()
     return 0
 
 

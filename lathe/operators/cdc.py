@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lathe.functions.json import object_shaped, single_value_strict, trimmed, integer_text
 from lathe.functions.time import parse_op_ts
+from lathe.operators.latest import latest_by_key
 
 # Fields of the QC defect row carried in ``after`` and their types.
 AFTER_FIELDS = (
@@ -29,6 +30,9 @@ AFTER_FIELDS = (
 AFTER_NAMES = tuple(n for n, _ in AFTER_FIELDS)
 INT_FIELDS = tuple(n for n, t in AFTER_FIELDS if t == "int")
 RECORD_ID = ("kafka_partition", "kafka_offset")
+#: The fields that name a unit's defect, and the order in which its changes apply.
+ROW_NAME = ("SERIAL_NUMBER", "DEFECT_ID")
+CHANGE_ORDER = ("op_ts", "kafka_ts", *RECORD_ID)
 
 # The envelope as read: every after field as text, so numbers can be checked.
 _AFTER_AS_TEXT = "struct<" + ", ".join(f"`{n}`: string" for n in AFTER_NAMES) + ">"
@@ -39,9 +43,10 @@ _ENVELOPE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrup
 ENVELOPE = "_envelope"
 
 
-def check_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
+def check_envelopes(df: DataFrame, value_col: str = "value", with_before: bool = False) -> DataFrame:
     """Add an ``_envelope`` struct: ``error`` (null when accepted), ``op_type``,
-    ``op_ts`` (text), ``event_ts`` (parsed op_ts) and the typed ``after`` row.
+    ``op_ts`` (text), ``event_ts`` (parsed op_ts) and the typed ``after`` row, and on
+    request ``before`` with the fields that name a row.
 
     One strict ``from_json`` pass types the whole envelope. ``after`` and
     ``before`` are declared as objects, so any other JSON value there marks the
@@ -76,7 +81,9 @@ def check_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
         F.col("_cdc_j.op_type").alias("op_type"),
         F.col("_cdc_j.op_ts").alias("op_ts"),
         parse_op_ts(F.col("_cdc_j.op_ts")).alias("event_ts"),
-        typed_after.alias("after"))
+        typed_after.alias("after"),
+        *([F.struct(F.col("_cdc_j.before.SERIAL_NUMBER"), integer_text(F.col("_cdc_j.before.DEFECT_ID"))
+                    .alias("DEFECT_ID")).alias("before")] if with_before else []))
     # Exploding a one-element array is a fence: later filters on the outcome
     # stay above it instead of copying the parsing expressions into their
     # condition, so each record is still parsed once.
@@ -116,3 +123,25 @@ def rejected(checked: DataFrame, value_col: str = "value") -> DataFrame:
 def nested_filter(typed: DataFrame, field: str, value) -> DataFrame:
     """Filter typed envelopes on one field of the nested row (null never matches)."""
     return typed.where(F.col(field) == F.lit(value))
+
+
+def row_changes(checked: DataFrame) -> DataFrame:
+    """The changes of accepted envelopes, checked with ``with_before``: an insert or update
+    (``I``, ``U``) stores its ``after`` row whole, a delete (``D``) is a marker
+    (``deleted``) under the name in ``before``. Other records change nothing. ``error``
+    tells why a change can't be used: it names no row or has no readable time."""
+    change, deleted = F.col(ENVELOPE), F.col(f"{ENVELOPE}.op_type") == "D"
+    fields = [F.when(deleted, change["before"][n] if n in ROW_NAME else F.lit(None)).otherwise(change["after"][n]).alias(n)
+              for n in AFTER_NAMES]
+    error = (F.when(F.col("SERIAL_NUMBER").isNull() | F.col("DEFECT_ID").isNull(), "change names no row")
+             .when(F.col("op_ts").isNull(), "change has no readable time"))
+    return (checked.where(change["error"].isNull() & change["op_type"].isin("I", "U", "D"))
+            .select(*RECORD_ID, "kafka_ts", *(["value"] if "value" in checked.columns else []),
+                    change["event_ts"].alias("op_ts"), deleted.alias("deleted"), *fields).withColumn("error", error))
+
+
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The last change of every named row, deletion markers included. It is a maximum, so
+    neither late nor repeated changes undo a newer one, in a table or over a stream."""
+    usable = changes.where("error is null").select(*CHANGE_ORDER, "deleted", *AFTER_NAMES)
+    return latest_by_key(usable, ROW_NAME, CHANGE_ORDER)

@@ -8,6 +8,7 @@ BATCH_JOBS = {
     "defect_topic_dedup": defects.defect_topic_dedup,
     "defect_topic_typed": defects.defect_topic_typed,
     "cdc_defect_inserts": defects.cdc_defect_inserts,
+    "defect_table_current": defects.defect_table_current,
     "cdc_rejected_records": defects.cdc_rejected_records,
     "defect_id_filter": defects.defect_id_filter,
     "topic_relay": defects.topic_relay,
@@ -48,6 +49,7 @@ BATCH_JOBS = {
     "processing_time_windows": stations.processing_time_windows,
     "late_rows": stations.late_rows,
     "window_counts_on_time": stations.window_counts_on_time,
+    "stream_late_drop_counts": stations.late_drop_counts,
     "interval_join": stations.interval_join,
     "windowed_interval_join": stations.windowed_interval_join,
     "broadcast_config_enrich": stations.broadcast_config_enrich,

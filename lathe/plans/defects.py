@@ -58,6 +58,15 @@ def cdc_defect_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return insert_records(topic).drop("op_type")
 
 
+def defect_table_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unit's current defects: all inserts, updates and deletes of the feed applied
+    in the order of their commit times."""
+    topic = load(spark, data_dir, "defect_topic").select(*cdc.RECORD_ID, "kafka_ts", "value")
+    checked = cdc.check_envelopes(spread_if_few_splits(topic), with_before=True)
+    rest = [name for name in cdc.AFTER_NAMES if name not in cdc.ROW_NAME]
+    return cdc.last_changes(cdc.row_changes(checked)).where("not deleted").select(*cdc.ROW_NAME, *rest, "op_ts")
+
+
 def cdc_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead-letter output: every distinct record that is not a readable envelope."""
     topic = load(spark, data_dir, "defect_topic").select("kafka_partition", "kafka_offset", "value")

@@ -393,3 +393,33 @@ SELECT window_start, station_key,
        label
 FROM l
 """
+
+# The last change of every row named by unit and defect, in commit order; a delete is
+# named by "before" and leaves no row.
+CURRENT_DEFECT_ROWS_SQL = ENVELOPES + """, change AS (
+    SELECT op_ts, kafka_ts, kafka_partition, kafka_offset, op_type,
+           CASE op_type WHEN 'D' THEN v ->> '$.before.SERIAL_NUMBER' ELSE SERIAL_NUMBER END AS serial,
+           CASE op_type WHEN 'D' THEN TRY_CAST(trim(v ->> '$.before.DEFECT_ID') AS INTEGER) ELSE DEFECT_ID END AS defect,
+           QC_LOTNO, QC_CNT, DEFECT_LEVEL, LOCATION, DEFECT_QTY, ITEM_TYPE_ID
+    FROM typed WHERE op_type IN ('I', 'U', 'D')
+), last_change AS (
+    SELECT * FROM change WHERE serial IS NOT NULL AND defect IS NOT NULL AND op_ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY serial, defect
+                               ORDER BY op_ts DESC, kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1
+)
+SELECT serial AS SERIAL_NUMBER, defect AS DEFECT_ID, QC_LOTNO, QC_CNT, DEFECT_LEVEL, LOCATION, DEFECT_QTY, ITEM_TYPE_ID, op_ts
+FROM last_change WHERE op_type <> 'D'
+"""
+
+# Per delivery the readings, and those whose window had ended 10 s before the greatest
+# event time of all earlier deliveries.
+LATE_PER_DELIVERY_SQL = f"""
+WITH marks AS (
+    SELECT delivery_ts, max(max(ts)) OVER (ORDER BY delivery_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 10 SECOND AS watermark
+    FROM station_deliveries GROUP BY delivery_ts
+)
+SELECT delivery_ts, count(ts) AS n_rows,
+       count(*) FILTER (WHERE {_W5} + INTERVAL 5 SECOND <= watermark) AS n_late
+FROM station_deliveries JOIN marks USING (delivery_ts) GROUP BY delivery_ts
+"""

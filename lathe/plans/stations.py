@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lathe.operators.asof import current_snapshot, enrich_as_of
 from lathe.operators.interval_join import interval_join as join_within, restamp_to_window_end
-from lathe.operators.watermark import mark_late_windows
+from lathe.operators.watermark import late_per_delivery, mark_late_windows
 from lathe.operators.windows import (release_windows, running_window_counts, window_counts,
                                      window_label_rows,
                                      window_labels, window_sizes)
@@ -80,6 +80,13 @@ def _sides(spark: SparkSession, data_dir: str):
     return left, right
 
 
+def late_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery of readings, how many a job with 5 s windows and a 10 s watermark
+    drops as late when it takes one delivery per micro-batch."""
+    deliveries = load(spark, data_dir, "station_deliveries").select("delivery_ts", "ts")
+    return late_per_delivery(deliveries, "delivery_ts", "ts", 10, WINDOW_SECONDS, WINDOW_OFFSET)
+
+
 def interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source-2 readings joined to source-1 readings of the same station in the
     10 s up to them."""

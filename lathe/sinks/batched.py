@@ -90,7 +90,7 @@ def batched_write(df: DataFrame, callback: FlushCallback, flush_rows: int = DEFA
 
 def batched_stream_sink(stream: DataFrame, callback: FlushCallback, flush_rows: int,
                         checkpoint: str, record_cols: Sequence[str] | None = None,
-                        trigger: dict | None = None):
+                        trigger: dict | None = None, mode: str = "append"):
     """Start a streaming query handing each micro-batch to ``callback`` in lists
     of ``flush_rows`` per task; the remainder is flushed at the end of every
     micro-batch. Delivery is at least once; the callback receives the batch id
@@ -98,7 +98,8 @@ def batched_stream_sink(stream: DataFrame, callback: FlushCallback, flush_rows:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batched_write(batch, callback, flush_rows, record_cols, batch_id)
 
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.outputMode(mode).foreachBatch(per_batch)
+              .option("checkpointLocation", checkpoint))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 PROJECT_TABLES = (
-    "defect_topic", "defect_codes", "station_ticks", "station_config",
+    "defect_topic", "defect_codes", "station_ticks", "station_deliveries", "station_config",
     "lookup_facts", "account_lines", "account_workbooks",
     "product_names", "product_prices",
 )

@@ -111,3 +111,22 @@ def test_kafka_options_reach_the_writer():
     kafka_writer("b:9092", {"clean": "c"}, options)("clean", rows, 0)
     assert rows.seen == {"kafka.bootstrap.servers": "b:9092", "topic": "c", "kafka.acks": "all",
                          "kafka.security.protocol": "SSL", "saved": True}
+
+
+def test_current_defects_reach_a_database_named_in_the_settings(spark, tmp_path):
+    import sqlite3
+
+    from lathe.operators.cdc import AFTER_NAMES
+    from lathe.plans import defects
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    address, source = str(tmp_path / "store.db"), str(tmp_path / "in")
+    with sqlite3.connect(address) as db:
+        db.execute(f"CREATE TABLE defects_now ({', '.join(AFTER_NAMES)}, op_ts)")
+    spark.read.parquet(os.path.join(data_dir, "defect_topic.parquet")).repartition(2).write.parquet(source)
+    assert main(["stream", "defect_table_current", "--input", source, "--output", str(tmp_path / "bad"),
+                 "--checkpoint", str(tmp_path / "ck"), "--once", "--conf", "database.module=sqlite3",
+                 "--conf", f"database.address={address}", "--conf", "database.table=defects_now"]) == 0
+    with sqlite3.connect(address) as db:
+        assert db.execute("SELECT count(*) FROM defects_now").fetchone()[0] == defects.defect_table_current(spark, data_dir).count()
+    assert spark.read.parquet(str(tmp_path / "bad")).count() >= defects.cdc_rejected_records(spark, data_dir).count()

@@ -14,6 +14,8 @@ CASES = {
     "defect_topic_dedup": (defects.defect_topic_dedup, ref.DISTINCT_TOPIC_RECORDS_SQL),
     "defect_topic_typed": (defects.defect_topic_typed, ref.TYPED_ENVELOPES_SQL),
     "cdc_defect_inserts": (defects.cdc_defect_inserts, ref.INSERT_RECORDS_SQL),
+    "defect_table_current": (defects.defect_table_current, ref.CURRENT_DEFECT_ROWS_SQL),
+    "stream_late_drop_counts": (stations.late_drop_counts, ref.LATE_PER_DELIVERY_SQL),
     "defect_id_filter": (defects.defect_id_filter, ref.DEFECT_ID_ONE_SQL),
     "topic_relay": (defects.topic_relay, ref.RELAYED_RECORDS_SQL),
     "validated_defect_relay": (defects.validated_defect_relay, ref.ROUTED_RECORDS_SQL),
