@@ -12,44 +12,33 @@ Rule, per key, with size ``N`` and timeout ``T`` on the arrival clock:
   and sets ``last_flush = d`` even when the buffer is empty;
 * empty buffers emit nothing, and all timers fire at the end of input.
 
-The rule is sequential per key, but a gap of at least ``T`` between two
-arrivals of a key resets it completely: every older timer has fired, the
-buffer is empty and the next decision does not depend on the old
-``last_flush``. So each key is cut into independent segments at such gaps
-(found with the parallel running-max helper, never a per-key sort), the
-segments are hash-partitioned on ``(key, segment)`` so a hot key is spread over
-many tasks, and each task streams its sorted rows through the state machine
-with state bounded by one buffer plus the pending timers. Batch numbers are
-then made global per key from one summary row per segment.
+The rule is sequential per key, yet a busy key need not stay in one task. Its time is
+cut into blocks, each with the rows of a few timeouts before and after it, and the
+blocks are worked out side by side for every state in which they may be entered (see
+``flushes``). One small row per block then settles which state it is, and a second
+pass over the blocks assigns the rows. Batch numbers are made global per key from the
+number of batches in each block.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
+from lathe.operators.flushes import COUNT, FRESH, NONE, TIMER, FlushGraph, full_at, path
 from lathe.operators.partitioning import materialize
-from lathe.operators.prefix import prior_max, running_total
+from lathe.operators.prefix import number_rows
 
-SEGMENT = "_seg_start"
-
-
-def idle_segments(df: DataFrame, key: str, clock: str, gap_seconds: float) -> DataFrame:
-    """Add ``_seg_start``: the arrival that opened the row's segment, where a new
-    segment opens at a row whose previous arrival of the same key is at least
-    ``gap_seconds`` earlier (or that has none)."""
-    prev = prior_max(df, clock, clock, keys=[key], out="_seg_prev")
-    gap = F.expr(f"INTERVAL {int(gap_seconds * 1_000_000)} MICROSECONDS")
-    opens = F.col("_seg_prev").isNull() | (F.col(clock) - F.col("_seg_prev") >= gap)
-    marked = prev.withColumn("_seg_open", F.when(opens, F.col(clock))).drop("_seg_prev")
-    seg = prior_max(marked, clock, "_seg_open", keys=[key], out=SEGMENT, inclusive=True)
-    return seg.drop("_seg_open")
+#: Length of a block in timeouts.
+BLOCK_TIMEOUTS = 60
 
 
 class Batcher:
@@ -122,45 +111,115 @@ class Batcher:
         return machine
 
 
-def _state_machine(columns: Sequence[str], key: str, clock: str, id_col: str | None,
-                   max_rows: int, timeout_us: int, tolerance_us: int):
-    id_i = columns.index(id_col) if id_col else None
-    out_cols = [*columns, "_local_no", "_flush_us", "_pos"]
-
-    def run(batches):
-        current = None
-        machine: Batcher | None = None
-        out: list[tuple] = []
-
-        def drain():
-            for no, at, rows in machine.take():
-                for pos, r in enumerate(rows):
-                    out.append(r + (no, at, pos))
-
-        for pdf in batches:
-            clocks = pdf[clock].values.astype("datetime64[us]").astype(np.int64)
-            keys = pdf[key].to_numpy()
-            segs = pdf[SEGMENT].values.astype("datetime64[us]").astype(np.int64)
-            for i, rec in enumerate(pdf.itertuples(index=False, name=None)):
-                group = (keys[i], segs[i])
-                a = int(clocks[i])
-                if group != current:
-                    if machine is not None:
-                        machine.fire_until(None)
-                        drain()
-                    current = group
-                    machine = Batcher(max_rows, timeout_us, tolerance_us, id_i is not None, a)
-                machine.add(rec, a, rec[id_i] if id_i is not None else None)
-                drain()
-            if out:
-                yield pd.DataFrame(out, columns=out_cols)
-                out = []
-        if machine is not None:
-            machine.fire_until(None)
-            drain()
-        if out:
-            yield pd.DataFrame(out, columns=out_cols)
-
+class _Blocks:
+    """Blocks of keys from a partition sorted by key, ``_block`` and ``_row``."""
+
+    def __init__(self, key: str, clock: str, id_col: str | None, max_rows: int, timeout_us: int, tolerance_us: int):
+        self.key, self.clock, self.id_col, self.max_rows = key, clock, id_col, max_rows
+        self.timeout, self.tolerance, self.length = timeout_us, tolerance_us, BLOCK_TIMEOUTS * timeout_us
+
+    def whole(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+        """The partition in tables of whole blocks, with the first row of each and the end."""
+        held: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+                if sum(b.num_rows for b in held) < 20_000:
+                    continue
+            if not held or not sum(b.num_rows for b in held):
+                continue
+            table = pa.Table.from_batches(held)
+            keys = table.column(self.key).combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+            blocks = table.column("_block").to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (blocks[1:] != blocks[:-1])]))
+            end = len(table) if batch is None else int(starts[-1])
+            held = table.slice(end).to_batches()
+            if end:
+                yield table.slice(0, end), np.append(starts[starts < end], end)
+
+    def graph(self, table: pa.Table, bounds: np.ndarray) -> tuple[FlushGraph, np.ndarray, np.ndarray]:
+        """The flush graph of all blocks, laid out far apart; where each begins there, and how
+        far it is moved."""
+        at = table.column(self.clock).cast(pa.timestamp("us")).cast(pa.int64()).to_numpy()
+        number = np.arange(len(bounds) - 1)
+        moved = number * (3 * self.length) - table.column("_block").to_numpy()[bounds[:-1]] * self.length
+        ids = None
+        if self.id_col:
+            ids = table.column(self.id_col).combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        full = np.full(len(table) + 1, len(table))
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            of_block = full_at(b - a, self.max_rows, None if ids is None else ids[a:b])[:-1]
+            full[a:b] = np.where(of_block < b - a, of_block + a, len(table))
+        arrivals = at + np.repeat(moved, np.diff(bounds))
+        return FlushGraph(arrivals, full, self.timeout, self.tolerance), number * (3 * self.length), moved
+
+    def exits(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per block the states in which it may be entered, and the exit state of each. Where
+        a pause lies in the block, the exit is the same for all (``entry`` is null)."""
+        for table, bounds in self.whole(batches):
+            graph, begins, _ = self.graph(table, bounds)
+            sizes, n = np.diff(bounds), len(table)
+            begin = np.tile(np.repeat(begins, sizes), 3)
+            block = np.tile(np.repeat(np.arange(len(sizes)), sizes), 3)
+            exits = graph.exits(begin + self.length)
+            names = np.append(3 * np.tile(table.column("_row").to_numpy(), 3) + np.repeat([FRESH, COUNT, TIMER], n), NONE)
+            restarts = np.flatnonzero(graph.fresh & (graph.since[:n] >= begin[:n]) & (graph.since[:n] < begin[:n] + self.length))
+            last = np.full(len(sizes), NONE)
+            last[block[restarts]] = restarts
+            real = np.concatenate([graph.fresh, np.ones(2 * n, dtype=bool)])
+            entries = np.flatnonzero(real & (graph.since < begin) & (graph.since >= begin - 2 * self.timeout)
+                                     & (last[block] == NONE) & (graph.next != NONE))
+            entries = entries[graph.since[graph.next[entries]] >= begin[entries]]
+            known = np.flatnonzero(last != NONE)
+            states, blocks = np.concatenate([entries, last[known]]), np.concatenate([block[entries], known])
+            yield pa.RecordBatch.from_arrays([
+                *(table.column(c).take(pa.array(bounds[blocks])).combine_chunks() for c in (self.key, "_block")),
+                pa.array(names[states], mask=np.arange(len(states)) >= len(entries)), pa.array(names[exits[states]])],
+                ["key", "_block", "entry", "exit"])
+
+    def assign(self, schema: pa.Schema):
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table, bounds in self.whole(batches):
+                graph, begins, moved = self.graph(table, bounds)
+                numbers, entered = table.column("_row").to_numpy(), table.column("_entry").fill_null(NONE).to_numpy()
+                rows, batch_no, flushed, pos = [], [], [], []
+                ids = table.column(self.id_col).to_pylist() if self.id_col else None
+                for a, b, begin, shift in zip(bounds[:-1], bounds[1:], begins, moved, strict=True):
+                    inside = slice(a + np.searchsorted(graph.since[a:b], begin), a + np.searchsorted(graph.since[a:b], begin + self.length))
+                    states = [int(x) + inside.start for x in np.flatnonzero(graph.fresh[inside])]
+                    if entered[a] != NONE:
+                        states.insert(0, int(entered[a] % 3 * len(table) + a + np.searchsorted(numbers[a:b], entered[a] // 3)))
+                    flushes = [f for state in states for f in path(graph, state, begin, begin + self.length)]
+                    for number, (first, end, at) in enumerate(flushes, 1):
+                        chosen = range(first, end) if ids is None else {ids[i]: i for i in range(first, end)}.values()
+                        rows.extend(chosen)
+                        batch_no.extend([number] * len(chosen))
+                        flushed.extend([at - shift] * len(chosen))
+                        pos.extend(range(len(chosen)))
+                out = table.take(pa.array(rows, pa.int64())).select(schema.names[:-3])
+                for name, values in zip(schema.names[-3:], (batch_no, flushed, pos), strict=True):
+                    out = out.append_column(name, pa.array(values, pa.int64()))
+                yield from out.cast(schema).combine_chunks().to_batches()
+        return run
+
+
+def _entries(key_type: pa.DataType):
+    """The entry state of every block of a partition sorted by key and block."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, state, found = None, NONE, NONE
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                here = (row["key"], row["_block"])
+                if here != at:
+                    state = found if at == (here[0], here[1] - 1) else NONE
+                    at, found = here, NONE
+                    if state != NONE:
+                        out.append((*here, state))
+                if row["entry"] is None or row["entry"] == state:
+                    found = row["exit"]
+            yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], kind) for i, kind in enumerate(
+                (key_type, pa.int64(), pa.int64()))], ["key", "_block", "_entry"])
     return run
 
 
@@ -172,31 +231,34 @@ def count_or_timeout(df: DataFrame, key: str, clock: str, order: Sequence[str] =
     Returns the input columns plus ``batch_no`` (1, 2, ... per key in flush
     order), ``flush_ts`` and ``pos`` (position in the buffer). In
     de-duplicating mode (``dedup_id`` set) rows replaced by a later row with the
-    same id are not returned. ``order`` breaks ties of ``clock`` within a key.
+    same id are not returned. ``order`` breaks ties of ``clock`` within a key. Rows
+    without a key or a time are left out.
     """
-    timeout_us = int(timeout_seconds * 1_000_000)
-    segmented = idle_segments(df, key, clock, timeout_seconds)
-    columns = segmented.columns
-    sort_cols = [key, SEGMENT, clock, *[c for c in order if c != clock]]
-    prepared = (segmented.repartition(key, SEGMENT).sortWithinPartitions(*sort_cols))
-    out_schema = T.StructType([*segmented.schema.fields,
-                               T.StructField("_local_no", T.LongType()),
-                               T.StructField("_flush_us", T.LongType()),
-                               T.StructField("_pos", T.LongType())])
-    # The assignment is read three times below; materializing it runs the
-    # state machine once.
-    assigned = materialize(prepared.mapInPandas(
-        _state_machine(columns, key, clock, dedup_id, max_rows, timeout_us,
-                       tolerance_ms * 1000), out_schema))
-
-    per_segment = assigned.groupBy(key, SEGMENT).agg(F.max("_local_no").alias("_n"))
-    offsets = running_total(per_segment, [key], SEGMENT, "_n", "_off", inclusive=False) \
-        .select(key, SEGMENT, "_off")
-    numbered = assigned.join(offsets, [key, SEGMENT])
-    return numbered.select(*[c for c in df.columns],
-                           (F.col("_off") + F.col("_local_no")).cast("bigint").alias("batch_no"),
-                           F.timestamp_micros("_flush_us").alias("flush_ts"),
-                           F.col("_pos").alias("pos"))
+    timeout = int(timeout_seconds * 1_000_000)
+    blocks = _Blocks(key, clock, dedup_id, max_rows, timeout, tolerance_ms * 1000)
+    ties = [*[c for c in order if c != clock], F.xxhash64(*df.columns)]
+    rows = number_rows(df.where(F.col(key).isNotNull() & F.col(clock).isNotNull()), [key], clock, ties, out="_row")
+    at = F.unix_micros(clock)
+    placed = (rows.withColumn("_block", F.explode(F.sequence(F.floor((at - 2 * timeout) / blocks.length),
+                                                             F.floor((at + 4 * timeout) / blocks.length))))
+              .repartition(key, "_block"))
+    key_type = df.schema[key].dataType
+    exits = (placed.select(*dict.fromkeys([key, clock, "_row", "_block", *([dedup_id] if dedup_id else [])]))
+             .sortWithinPartitions(key, "_block", "_row")
+             .mapInArrow(blocks.exits, f"key {key_type.simpleString()}, _block bigint, entry bigint, exit bigint"))
+    entries = (exits.repartition("key").sortWithinPartitions("key", "_block")
+               .mapInArrow(_entries(to_arrow_type(key_type)), f"key {key_type.simpleString()}, _block bigint, _entry bigint")
+               .withColumnRenamed("key", key))
+    schema = T.StructType([*df.schema.fields, *[T.StructField(c, T.LongType()) for c in ("_block", "_local_no", "_flush_us", "_pos")]])
+    assigned = materialize(placed.join(entries, [key, "_block"], "left").sortWithinPartitions(key, "_block", "_row")
+                           .mapInArrow(blocks.assign(to_arrow_schema(schema)), schema))
+
+    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (assigned.groupBy(key, "_block").agg(F.max("_local_no").alias("_n"))
+              .select(key, "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    return assigned.join(before, [key, "_block"]).select(
+        *df.columns, (F.col("_before") + F.col("_local_no")).alias("batch_no"),
+        F.timestamp_micros("_flush_us").alias("flush_ts"), F.col("_pos").alias("pos"))
 
 
 def collect_batches(assigned: DataFrame, key: str, value: str | Sequence[str],

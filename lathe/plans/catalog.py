@@ -37,6 +37,7 @@ BATCH_JOBS = {
     "distinct_lookup_keys": lookups.distinct_lookup_keys,
     "distinct_composite_keys": lookups.distinct_composite_keys,
     "count_or_timeout_batches": batches.count_or_timeout_batches,
+    "count_or_timeout_stream": batches.streamed_batches,
     "keyed_batch_rows": batches.keyed_batch_rows,
     "dedup_batches": batches.dedup_batches,
     "cogroup_names_prices": products.cogroup_names_prices,

@@ -28,6 +28,15 @@ def stage_in_arrival_order(df: DataFrame, arrival_col: str, folder: str,
     return folder
 
 
+def with_end_of_input(df: DataFrame, clock: str, seconds: float) -> DataFrame:
+    """``df`` and one more row ``seconds`` after its last, null in all other columns. It moves
+    a stream's clock on, so that all timers set before come due and no state is left
+    behind; readers drop it by its null key."""
+    after = F.max(clock) + F.expr(f"INTERVAL {int(seconds * 1_000_000)} MICROSECONDS")
+    end = df.agg(after.alias(clock)).where(F.col(clock).isNotNull())
+    return df.unionByName(end, allowMissingColumns=True)
+
+
 def order_files_by_slice(spark: SparkSession, folder: str) -> None:
     """Stamp the staged files' modification times in slice order. The file
     source reads oldest files first, while the parallel write finished them in

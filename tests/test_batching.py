@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import random
 from datetime import datetime, timedelta
 
 import pandas as pd
@@ -13,12 +14,12 @@ from hypothesis import strategies as st
 
 from lathe.operators.batching import collect_batches, count_or_timeout
 from lathe.plans import batches
-from tests.conftest import data_root
+from tests.conftest import data_root, rows_of_spark
 
 T0 = datetime(2024, 3, 1, 0, 0, 0)
 
 
-def simulate(rows, max_rows, timeout_us, tolerance_us=100_000, dedup=False):
+def simulate(rows, max_rows, timeout_us, tolerance_us=100_000, dedup=False, in_order=False):
     """rows: list of (key, arrival_us, id, payload) already in (arrival, id) order per key.
     Returns {(key, batch_no): (flush_us, [payload, ...])}."""
     by_key: dict = {}
@@ -26,7 +27,8 @@ def simulate(rows, max_rows, timeout_us, tolerance_us=100_000, dedup=False):
         by_key.setdefault(r[0], []).append(r)
     out = {}
     for key, krows in by_key.items():
-        krows.sort(key=lambda r: (r[1], r[2]))
+        if not in_order:
+            krows.sort(key=lambda r: (r[1], r[2]))
         last_flush = krows[0][1]
         buf: list | dict = {} if dedup else []
         timers: list = []
@@ -183,3 +185,27 @@ def test_random_arrivals_match_simulation(spark, arrivals, max_rows, parts, dedu
         ts, have = got[k]
         assert (ts - T0) // micro == flush_us
         assert sorted(have) == sorted(items)
+
+
+@pytest.mark.parametrize("dedup", [False, True])
+def test_a_key_without_pauses_is_cut_into_blocks(spark, dedup):
+    """Two hours of one key in more than a hundred blocks, ids repeating, beside a quiet key."""
+    rng, at, rows = random.Random(4), 0, []
+    for i in range(15_000):
+        at += rng.choice([0, 1000, 200_000, 900_000, 999_999])
+        rows.append((1, at, f"{i:05d}" if not dedup else f"{i % 7}", i))
+        if i % 3000 == 0:
+            rows.append((2, at, "quiet", i))
+    df = spark.createDataFrame([(k, r, p, T0 + timedelta(microseconds=a)) for k, a, r, p in rows],
+                               "key int, id string, payload int, arrival timestamp")
+    got = count_or_timeout(df, "key", "arrival", order=["payload"], max_rows=5, timeout_seconds=1,
+                           dedup_id="id" if dedup else None)
+    batches_of = {(r.key, r.batch_no): (r.flush_ts - T0, list(r.rows)) for r in collect_batches(got, "key", "payload", "rows").collect()}
+    want = simulate(rows, 5, 1_000_000, dedup=dedup, in_order=True)
+    assert {k: (v[0] // timedelta(microseconds=1), v[1]) for k, v in batches_of.items()} == want
+
+
+def test_the_continuous_job_leaves_nothing_in_its_buffers(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    got = batches.streamed_batches(spark, data_dir, 5 * 86400)
+    assert rows_of_spark(got) == rows_of_spark(batches.count_or_timeout_batches(spark, data_dir))
