@@ -3,6 +3,7 @@
     python -m lathe list
     python -m lathe run JOB --data-dir DIR --output PATH [--format parquet]
     python -m lathe run GENERATOR --output PATH [--settings FILE]
+    python -m lathe index --data-dir DIR --output REJECTS [--settings FILE]
     python -m lathe stream JOB --input DIR|--brokers B --topic T --output PATH --checkpoint DIR
 
 Settings come from arguments only: ``--settings FILE`` reads a properties file
@@ -212,6 +213,12 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument("--topic")
             p.add_argument("--checkpoint", required=True)
             p.add_argument("--once", action="store_true")
+    p = sub.add_parser("index", help="load account messages and workbooks into the search index")
+    for name in ("--data-dir", "--output"):
+        p.add_argument(name, required=True)
+    p.add_argument("--master")
+    p.add_argument("--settings")
+    p.add_argument("--conf", action="append")
     args = parser.parse_args(argv)
 
     from lathe.plans.catalog import BATCH_JOBS, GENERATED_JOBS
@@ -219,6 +226,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(sorted(BATCH_JOBS | GENERATED_JOBS)))
         return 0
+    if args.command == "index":
+        from lathe.plans.accounts import rebuild_account_index
+        from lathe.sinks.search import BulkIndexWriter
+        from lathe.tables import load
+
+        settings = settings_from(args)
+        spark = _session(settings, args.master)
+        writer = BulkIndexWriter(settings["search.hosts"], settings.get("search.index", "accounts"))
+        rebuild_account_index(load(spark, args.data_dir, "account_lines"), load(spark, args.data_dir, "account_workbooks"),
+                              writer, args.output)
+        return 0
     if args.command == "run" and args.job not in GENERATED_JOBS:
         if args.job not in BATCH_JOBS:
             raise SystemExit(f"unknown job {args.job}")

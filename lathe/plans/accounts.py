@@ -10,7 +10,7 @@ from lathe.operators.partitioning import spread_if_few_splits
 from lathe.operators.validate import (check_json, drop_null_records, rejected_records,
                                       valid_records)
 from lathe.sinks.search import index_requests
-from lathe.sources.workbook import parse_workbooks, workbook_rows as rows_of
+from lathe.sources.workbook import parse_workbooks, quarantined, workbook_rows as rows_of
 from lathe.tables import load
 
 ACCOUNT_FIELDS = ("uid", "name", "tags")
@@ -84,6 +84,50 @@ def workbook_account_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return last.select("uid", "name", "tags", "path", "row_index")
 
 
+#: Uploads of one time apply in this order, each by its own place.
+_UPLOAD_ORDER = ("uploaded_ts", "rank", "line_id", "path", "row_index")
+
+
+def _uploads(messages: DataFrame, rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Valid messages and workbook rows with a uid as one feed of whole documents."""
+    sent = messages.select(*ACCOUNT_FIELDS, "line_id", F.col("received_ts").alias("uploaded_ts"), F.lit("message").alias("source"))
+    filled = (rows.join(files.select("path", F.col("modification_time").alias("uploaded_ts")), "path")
+              .withColumn("source", F.lit("workbook")))
+    return (sent.unionByName(filled, allowMissingColumns=True).where("uid is not null")
+            .withColumn("rank", F.when(F.col("source") == "workbook", 1).otherwise(0)))
+
+
+def _last_uploads(uploads: DataFrame) -> DataFrame:
+    last = latest_by_key(uploads, ["uid"], _UPLOAD_ORDER, ["uid", *_UPLOAD_ORDER, "name", "tags", "source"])
+    return last.select(*ACCOUNT_FIELDS, "source", "uploaded_ts")
+
+
+def account_index_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account index from messages and workbooks together: what was uploaded last."""
+    checked = _checked(spark, data_dir, "line_id", "received_ts")
+    files = load(spark, data_dir, "account_workbooks")
+    return _last_uploads(_uploads(valid_records(checked, ("line_id", "received_ts"), ACCOUNT_FIELDS),
+                                  rows_of(parse_workbooks(files, ACCOUNT_FIELDS)), files))
+
+
+def rebuild_account_index(lines: DataFrame, files: DataFrame, writer, rejects_path: str) -> None:
+    """Index all ``lines`` and workbook ``files`` through ``writer``, the uid as document id
+    and routing value. Each document has its upload time as version, so loads may
+    run in any order and be repeated: an older upload never replaces a newer one.
+    Rejected messages go to ``messages`` and unreadable workbooks to ``workbooks`` under
+    ``rejects_path``, with the reason."""
+    checked = check_json(spread_if_few_splits(lines.select("line_id", "received_ts", "value")))
+    parsed = parse_workbooks(files, ACCOUNT_FIELDS).persist()
+    try:
+        rejected_records(checked).write.mode("append").parquet(f"{rejects_path}/messages")
+        quarantined(parsed).write.mode("append").parquet(f"{rejects_path}/workbooks")
+        last = _last_uploads(_uploads(valid_records(checked, ("line_id", "received_ts"), ACCOUNT_FIELDS), rows_of(parsed), files))
+        version = 2 * F.unix_micros("uploaded_ts") + F.when(F.col("source") == "workbook", 1).otherwise(0)
+        writer.write(index_requests(last.withColumn("version", version), "uid", "uid", ACCOUNT_FIELDS, version_col="version"))
+    finally:
+        parsed.unpersist()
+
+
 def load_workbooks(files: DataFrame, writer, quarantine_path: str) -> DataFrame:
     """Index the rows of uploaded workbooks and set unreadable files aside.
 
@@ -91,9 +135,6 @@ def load_workbooks(files: DataFrame, writer, quarantine_path: str) -> DataFrame:
     with a uid are reduced to the last row per uid (upload time, path, row) and
     sent through ``writer`` (a ``BulkIndexWriter``) with the uid as document id
     and routing value. Returns the indexed documents."""
-    from lathe.sinks.search import index_requests
-    from lathe.sources.workbook import quarantined
-
     parsed = parse_workbooks(files, ACCOUNT_FIELDS).persist()
     try:
         quarantined(parsed).write.mode("append").parquet(quarantine_path)

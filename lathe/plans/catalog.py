@@ -26,6 +26,7 @@ BATCH_JOBS = {
     "drop_null_records": accounts.drop_null_records_job,
     "document_upsert": accounts.document_upsert,
     "account_index_state": accounts.account_index_state,
+    "account_index_rebuild": accounts.account_index_rebuild,
     "workbook_rows": accounts.workbook_rows,
     "workbook_account_index": accounts.workbook_account_index,
     "lookup_left": lookups.lookup_left,

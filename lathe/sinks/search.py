@@ -27,23 +27,27 @@ FIRST_BACKOFF_SECONDS = 2.0
 
 
 def index_requests(df: DataFrame, id_col: str, routing_col: str, fields: Sequence[str],
-                   keep: Sequence[str] = ()) -> DataFrame:
+                   keep: Sequence[str] = (), version_col: str | None = None) -> DataFrame:
     """One request per row: ``keep`` columns, ``doc_id``, ``routing`` and ``body``.
-    A null id leaves the id to the index."""
+    A null id leaves the id to the index. With ``version_col`` (a bigint) a request also
+    has a ``version``: the index keeps the document it has if that one's is greater."""
     body = F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})
     return df.select(*keep, F.col(id_col).alias("doc_id"), F.col(routing_col).alias("routing"),
-                     body.alias("body"))
+                     body.alias("body"), *([F.col(version_col).alias("version")] if version_col else []))
 
 
 def bulk_payload(index: str, rows: Sequence[tuple]) -> str:
-    """Newline-delimited bulk body for ``(doc_id, routing, body)`` rows."""
+    """Newline-delimited bulk body for ``(doc_id, routing, body)`` rows, or such rows with a
+    version."""
     lines = []
-    for doc_id, routing, body in rows:
+    for doc_id, routing, body, *version in rows:
         meta = {"_index": index}
         if doc_id is not None:
             meta["_id"] = doc_id
         if routing is not None:
             meta["routing"] = routing
+        if version:
+            meta |= {"version": version[0], "version_type": "external_gte"}
         lines.append(json.dumps({"index": meta}, ensure_ascii=False))
         lines.append(body)
     return "\n".join(lines) + "\n"
@@ -56,9 +60,16 @@ def http_transport(host: str, payload: str, timeout: float = 30.0) -> int:
     with urllib.request.urlopen(req, timeout=timeout) as resp:
         status = resp.status
         answer = json.loads(resp.read() or b"{}")
-    if answer.get("errors"):
-        return 500
-    return status
+    return 500 if refused_actions(answer) else status
+
+
+def refused_actions(answer: dict) -> int:
+    """Failed actions in a bulk answer. A version conflict is none: the index holds a
+    newer document already."""
+    if not answer.get("errors"):
+        return 0
+    statuses = [next(iter(item.values())).get("status", 500) for item in answer.get("items", [])]
+    return sum(s >= 300 and s != 409 for s in statuses) if statuses else 1
 
 
 def accept_all_transport(host: str, payload: str) -> int:
@@ -104,6 +115,7 @@ class BulkIndexWriter:
         """Send every request (``doc_id``, ``routing``, ``body``) when evaluated; one
         receipt row per bulk: partition, bulk number, actions, attempts, status."""
         writer = self
+        columns = ["doc_id", "routing", "body", *(["version"] if "version" in requests.columns else [])]
 
         def run(batches):
             from pyspark import TaskContext
@@ -121,7 +133,7 @@ class BulkIndexWriter:
                 pending = []
 
             for pdf in batches:
-                for rec in pdf[["doc_id", "routing", "body"]].itertuples(index=False, name=None):
+                for rec in pdf[columns].itertuples(index=False, name=None):
                     pending.append(rec)
                     if len(pending) >= writer.bulk_size:
                         ship()
@@ -130,7 +142,7 @@ class BulkIndexWriter:
             yield pd.DataFrame(out, columns=["partition_id", "bulk_no", "n_actions",
                                              "attempts", "status"])
 
-        return requests.select("doc_id", "routing", "body").mapInPandas(
+        return requests.select(*columns).mapInPandas(
             run, "partition_id int, bulk_no int, n_actions int, attempts int, status int")
 
     def write(self, requests: DataFrame) -> None:
