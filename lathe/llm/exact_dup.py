@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.llm.grouped import group_bounds, whole_groups
+from lathe.llm.grouped import group_bounds, unused_name, whole_groups
 from lathe.llm.words import LOWER, slices, text_buffers
 from lathe.operators.partitioning import materialize
 from lathe.tables import load
@@ -126,9 +126,12 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of every group of equal texts, all columns kept."""
-    kept = equal_texts(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept_id")).distinct()
-    return (docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept_id")), "left_semi")
+    """``docs`` with one row of every group of equal texts, all columns kept. Null and empty
+    texts are equal. Of rows that repeat an id and text one stays, a row without an id
+    only if no other has its text."""
+    name = unused_name(docs, "kept_id")
+    kept = equal_texts(docs, id_col, text_col).where("kept").select(F.col(id_col).alias(name)).distinct()
+    return (docs.join(kept, F.col(id_col).eqNullSafe(F.col(name)), "left_semi")
             .dropDuplicates([id_col, text_col]))
 
 

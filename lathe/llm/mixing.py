@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lathe.llm.grouped import unused_name
 from lathe.llm.words import slices, word_hashes
 from lathe.operators.partitioning import materialize
 from lathe.tables import load
@@ -170,10 +171,16 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def repeat_to_mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with every document as often as the mix takes it, all columns kept."""
-    copies = (mix_sources(docs, id_col, whole_documents=True, **options).where("copies > 0")
-              .select(F.col(id_col).alias("_mix_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")))
-    return docs.join(copies, F.col(id_col).eqNullSafe(F.col("_mix_id"))).drop("_mix_id", "_copy")
+    """``docs`` with every row as often as the mix takes it, all columns kept. Rows are told
+    apart by all of their columns, so null and repeated ids do no harm; rows alike in
+    every column are taken as often as the mix takes them together. Rows without words
+    are taken as often as their source's whole copies."""
+    row, copies = unused_name(docs, "row"), unused_name(docs, "copies")
+    rows = docs.withColumn(row, F.xxhash64(*docs.columns))
+    taken = (mix_sources(rows, row, whole_documents=True, **options).groupBy(row).agg(F.sum("copies").alias(copies))
+             .where(F.col(copies) > 0))
+    return (rows.dropDuplicates([row, id_col]).join(taken, row)
+            .withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns))
 
 
 def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:

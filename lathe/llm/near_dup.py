@@ -204,16 +204,31 @@ def _settled(rows: DataFrame, members: DataFrame, size: int, percent: int) -> Da
 
 
 def _across_blocks(rows: DataFrame, members: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
-    """Join the groups found in the blocks of large clusters: the first document of
-    every group, and everything outside a block's largest group, is compared with
-    all blocks of its cluster."""
+    """Join the groups found in the blocks of large clusters. The first document of every
+    group, and everything outside a block's largest group, is compared with all blocks
+    of its cluster, which mostly joins the largest groups. Where some stay apart, a single
+    link may still join them, so the blocks of their members are compared in pairs."""
     large = members.where("blocks > 1").join(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")), "node")
     groups = large.groupBy("component", "block", "root").agg(F.count(F.lit(1)).alias("n"))
     main = groups.groupBy("component", "block").agg(F.max_by("root", "n").alias("main"))
-    probes = (large.join(main, ["component", "block"]).where("root != main or node = root")
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    both = large.select("node", "component", "block").union(probes.select("node", "component", "block")).distinct()
+    placed = materialize(large.join(main, ["component", "block"]).withColumn("probe", F.expr("root != main or node = root"))
+                         .select("node", "component", "block", "blocks", "probe"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    both = (placed.select("node", "component", "block")
+            .union(placed.where("probe").select("node", "component", every_block)).distinct())
     found = links.union(_settled(rows, both, size, percent))
+    joined = connected_components(found).select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+    held = placed.where("not probe").join(joined.select(F.col("a").alias("node"), F.col("b").alias("root")), "node")
+    largest = (held.groupBy("component", "root").count().groupBy("component").agg(F.max_by("root", "count").alias("largest")))
+    apart = materialize(held.join(largest, "component").where("root != largest").drop("largest"))
+    if not apart.head(1):
+        return joined
+    pair = (F.col("one") * F.col("blocks") + F.col("other")).alias("block")
+    sides = apart.withColumn("one", every_block).withColumn("other", F.col("block"))
+    facing = held.join(apart.select("component", F.col("block").alias("other")).distinct(), "component").withColumn("one", F.col("block"))
+    pairs = sides.select("node", "component", pair).union(facing.select("node", "component", pair)).distinct()
+    found = joined.union(_settled(rows, pairs, size, percent))
     return connected_components(found).select(F.col("node").alias("a"), F.col("component").alias("b"))
 
 
@@ -252,7 +267,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of every near-duplicate group, all columns kept."""
+    """``docs`` with one document of every near-duplicate group, all columns kept. Rows
+    without an id or without words stay, and rows that repeat an id stay or go together."""
     kept = near_duplicates(docs, id_col, text_col, **options).where("kept").select(id_col).distinct()
     return docs.join(kept, id_col, "left_semi").unionByName(docs.where(F.col(id_col).isNull()))
 

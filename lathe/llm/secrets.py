@@ -258,8 +258,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
     draw = lambda ids, n: ids.select("_id", F.xxhash64("_id").alias("pick")).orderBy("pick").limit(n)
     examples = sample_rows // MATCHING_PART
     drawn = draw(matching, examples).union(draw(texts, sample_rows - examples)).distinct()
-    rows = (docs.join(F.broadcast(drawn), F.col(id_col) == F.col("_id"))
-            .select("pick", F.col(text_col).alias("text"))
+    rows = (texts.join(F.broadcast(drawn), "_id").select("pick", "text")
             .mapInArrow(_windows, "pick bigint, features binary, tags binary").toArrow())
     rows = rows.sort_by([("pick", "ascending"), ("features", "ascending")])
     features = np.frombuffer(b"".join(rows.column("features").to_pylist()), dtype=bool).reshape(-1, WINDOW, FEATURES)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lathe.llm.grouped import unused_name
 from lathe.llm.words import ALPHANUMERIC, slices, word_hashes
 from lathe.tables import load
 
@@ -130,8 +131,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     drawn = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & ~held_out(F.col(id_col)))
              .groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("double").alias("label"))
              .withColumn("pick", F.xxhash64("_id")).orderBy("pick").limit(sample_rows))
-    rows = (docs.join(F.broadcast(drawn), F.col(id_col) == F.col("_id"))
-            .select("pick", "label", F.col(text_col).alias("text"))
+    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
+            .join(F.broadcast(drawn), "_id").select("pick", "label", "text")
             .mapInArrow(_terms, "pick bigint, label double, terms binary").toArrow())
     rows = rows.sort_by([("pick", "ascending")])
     terms = [np.frombuffer(t, dtype=np.uint64) for t in rows.column("terms").to_pylist()]
@@ -156,9 +157,11 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str =
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without those that score ``threshold`` or more, all columns kept."""
-    scored = score_toxicity(docs, train(docs, labels), score_col="_toxicity")
-    return scored.where(F.col("_toxicity") < threshold).drop("_toxicity")
+    """``docs`` without those that score ``threshold`` or more, all columns kept. A null or
+    empty text is scored like one without known terms, a null id takes no part in the fit,
+    and rows that repeat an id are judged one by one. Without labels nothing is dropped."""
+    score = unused_name(docs, "toxicity")
+    return score_toxicity(docs, train(docs, labels), score_col=score).where(F.col(score) < threshold).drop(score)
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
