@@ -11,8 +11,9 @@ from lathe.plans.catalog import BATCH_JOBS
 from tests.conftest import data_root
 
 # Jobs whose watermark is global (not per key): their top running-max level is
-# one row per hour of the time span, in a single partition.
-GLOBAL_WATERMARK = {"late_rows", "window_counts_on_time", "late_cdc_records", "topic_quality_hourly"}
+# one row per hour of the time span, or per delivery, in a single partition.
+GLOBAL_WATERMARK = {"late_rows", "window_counts_on_time", "late_cdc_records", "topic_quality_hourly",
+                    "stream_late_drop_counts"}
 
 
 def _plan(spark, name):
