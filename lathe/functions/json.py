@@ -12,6 +12,8 @@ bracket it imitates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,6 +67,31 @@ def single_value_strict(text: Column) -> Column:
     return F.coalesce((arr_len == 1) & obj_ok, F.lit(False))
 
 
+# JSON up to and including its next number: strings, names, punctuation and literals are
+# passed over whole, so that digits inside them are no numbers.
+_NEXT_NUMBER = (r"""\G((?:"(?:[^"\\]|\\[\s\S])*+"|'(?:[^'\\]|\\[\s\S])*+'|[^\s"',:\[\]{}]++(?=\s*+:)"""
+                r"""|[\s,:\[\]{}]|true|false|null)*+)([^\s"',:\[\]{}]++)""")
+
+
+def fields_as_written(text: Column, fields: Sequence[str]) -> Column:
+    """The ``fields`` of a JSON object as a struct of strings, numbers as they are written.
+
+    Spark's reader gives ``1e5`` as ``100000.0`` and ``1.50`` as ``1.5``. Where a text may
+    hold such a number, its numbers are read as strings that begin with a control
+    character, which is then removed. A text that itself spells that character's
+    escape is read the plain way."""
+    changes = text.rlike(r"[0-9][.eE]|-0") & ~text.contains("u0001")
+    marked = F.when(changes, F.regexp_replace(text, _NEXT_NUMBER, r'$1"\\u0001$2"')).otherwise(text)
+    read = F.from_json(marked, ", ".join(f"`{f}` string" for f in fields), LENIENT_OPTIONS)
+
+    def plain(value: Column) -> Column:
+        nested = F.regexp_replace(value, r'"\\u0001([^"]*)"', "$1")
+        return F.when(~changes, value).when(value.startswith("\x01"), F.substring(value, 2, 2 ** 31 - 1)).otherwise(nested)
+
+    # One array element for the reader's result, so that it is evaluated once for all fields.
+    return F.transform(F.array(read), lambda r: F.struct(*[plain(r[f]).alias(f) for f in fields]))[0]
+
+
 def integer_text(text: Column) -> Column:
     """``text`` as an int when it is an optionally signed run of digits that fits;
     null otherwise."""

@@ -19,11 +19,10 @@ from lathe.operators.latest import latest_by_key
 from lathe.operators.prefix import prior_max
 
 
-def enrich_as_of(facts: DataFrame, updates: DataFrame, key: str, fact_time: str,
-                 update_time: str, version: str, value: str, out: str | None = None) -> DataFrame:
-    """Add ``out`` (default ``value``) to every fact row; null before the key's
-    first update. Resent versions change nothing; keys are never deleted."""
-    out = out or value
+def _with_version_seen(facts: DataFrame, updates: DataFrame, key: str, fact_time: str,
+                       update_time: str, version: str, inclusive: bool) -> DataFrame:
+    """The facts with their key (``_ao_k``) and its greatest version that arrived before
+    them (``_ao_seen``); with ``inclusive``, one that arrived at the same time counts too."""
     f = facts.select(*[F.col(c) for c in facts.columns],
                      F.col(key).alias("_ao_k"), F.col(fact_time).alias("_ao_t"),
                      F.lit(None).cast(updates.schema[version].dataType).alias("_ao_v"),
@@ -31,9 +30,25 @@ def enrich_as_of(facts: DataFrame, updates: DataFrame, key: str, fact_time: str,
     u = updates.select(*[F.lit(None).cast(facts.schema[c].dataType).alias(c) for c in facts.columns],
                        F.col(key).alias("_ao_k"), F.col(update_time).alias("_ao_t"),
                        F.col(version).alias("_ao_v"), F.lit(False).alias("_ao_fact"))
-    merged = f.unionByName(u)
-    seen = prior_max(merged, "_ao_t", "_ao_v", keys=["_ao_k"], out="_ao_seen")
-    facts_seen = seen.where(F.col("_ao_fact"))
+    seen = prior_max(f.unionByName(u), "_ao_t", "_ao_v", keys=["_ao_k"], out="_ao_seen",
+                     inclusive=inclusive)
+    return seen.where(F.col("_ao_fact"))
+
+
+def version_as_of(facts: DataFrame, updates: DataFrame, key: str, fact_time: str,
+                  update_time: str, version: str, out: str) -> DataFrame:
+    """Add ``out``: the greatest version of the fact's key that arrived at or before the
+    fact's time, null when there is none."""
+    seen = _with_version_seen(facts, updates, key, fact_time, update_time, version, True)
+    return seen.select(*[F.col(c) for c in facts.columns], F.col("_ao_seen").alias(out))
+
+
+def enrich_as_of(facts: DataFrame, updates: DataFrame, key: str, fact_time: str,
+                 update_time: str, version: str, value: str, out: str | None = None) -> DataFrame:
+    """Add ``out`` (default ``value``) to every fact row; null before the key's
+    first update. Resent versions change nothing; keys are never deleted."""
+    out = out or value
+    facts_seen = _with_version_seen(facts, updates, key, fact_time, update_time, version, False)
     versions = latest_by_key(updates.select(key, version, value), [key, version], [value])
     versions = broadcast_if_small(versions.select(F.col(key).alias("_ao_k"),
                                                   F.col(version).alias("_ao_seen"),

@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -83,9 +84,12 @@ def lookup_chunked(facts: DataFrame, query: KeyedQuery, fact_key: str,
     """
     schema = facts.schema
     targets = dict(assign)
+    # Pandas turns integers beside nulls into floats; its nullable type keeps them whole.
+    whole = {f.name: "Int64" for f in schema if isinstance(f.dataType, IntegralType)}
 
     def run(batches):
         for pdf in batches:
+            pdf = pdf.astype(whole)
             parts = []
             for start in range(0, len(pdf), chunk_rows):
                 chunk = pdf.iloc[start:start + chunk_rows].copy()

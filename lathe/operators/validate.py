@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lathe.functions.json import (LENIENT_OPTIONS, PARSE_MESSAGE, SHAPE_MESSAGE,
+from lathe.functions.json import (PARSE_MESSAGE, SHAPE_MESSAGE, fields_as_written,
                                   object_shaped, single_value_lenient, trimmed)
 from lathe.functions.text import or_null_text
 
@@ -27,7 +27,7 @@ def check_json(df: DataFrame, value_col: str = "value",
     A value is valid when, trimmed of JSON white space, it starts with ``{``,
     ends with ``}`` and parses as exactly one object. Field names may be
     unquoted or single-quoted. The record binds ``fields`` as strings: missing
-    or null fields are null, non-string values keep their JSON text.
+    or null fields are null, non-string values keep their JSON text, numbers as they are written.
     """
     raw = F.col(value_col)
     step = df.withColumn("_vj_t", trimmed(raw))
@@ -35,13 +35,13 @@ def check_json(df: DataFrame, value_col: str = "value",
     step = step.withColumn("_vj_shaped", object_shaped(text))
     step = step.withColumn("_vj_parsed", F.col("_vj_shaped") & single_value_lenient(text))
     shaped, parsed = F.col("_vj_shaped"), F.col("_vj_parsed")
-    schema = ", ".join(f"`{f}` string" for f in fields)
-    record = F.when(parsed, F.from_json(text, schema, LENIENT_OPTIONS))
+    record = F.when(parsed, fields_as_written(text, fields))
     reason = F.when(~shaped, F.lit("shape")).when(~parsed, F.lit("parse"))
     message = (F.when(~shaped, F.concat(F.lit(SHAPE_MESSAGE), or_null_text(raw)))
                .when(~parsed, F.lit(PARSE_MESSAGE)))
-    return step.select(*df.columns, F.struct(reason.alias("reason"), message.alias("message"),
-                                             record.alias("record")).alias(CHECK))
+    outcome = F.struct(reason.alias("reason"), message.alias("message"), record.alias("record"))
+    # The one-element array keeps later filters on the outcome from repeating the parse.
+    return step.select(*df.columns, F.explode(F.array(outcome)).alias(CHECK))
 
 
 def valid_records(checked: DataFrame, keep: Sequence[str] = ("line_id",),

@@ -18,6 +18,8 @@ BATCH_JOBS = {
     "defect_inserts_enriched": defects.defect_inserts_enriched,
     "daily_defects_by_level": defects.daily_defects_by_level,
     "lot_hourly_defects": defects.lot_hourly_defects,
+    "defect_pareto": defects.defect_pareto,
+    "defect_control_chart": defects.defect_control_chart,
     "late_cdc_records": defects.late_cdc_records,
     "topic_quality_hourly": defects.topic_quality_hourly,
     "account_json_validation": accounts.account_json_validation,
@@ -56,6 +58,7 @@ BATCH_JOBS = {
     "windowed_interval_join": stations.windowed_interval_join,
     "broadcast_config_enrich": stations.broadcast_config_enrich,
     "config_current": stations.config_current,
+    "station_runs": stations.station_runs,
     "stream_view_sql": stations.stream_view_sql,
     "batched_output": outputs.batched_output,
     "batched_stream_sink": outputs.batched_stream_sink,

@@ -10,6 +10,7 @@ from lathe.operators.latest import latest_by_key
 from lathe.operators.lookup import lookup
 from lathe.operators.partitioning import spread_if_few_splits
 from lathe.operators.prefix import prior_max
+from lathe.operators.quality import hourly_control_chart, ranked_shares
 from lathe.operators.watermark import mark_late_events
 from lathe.tables import load
 
@@ -164,6 +165,24 @@ def lot_hourly_defects(spark: SparkSession, data_dir: str) -> DataFrame:
                       "sum_qty", "n_serials")
 
 
+def defect_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defect codes of every item type ranked by inserted defect quantity, with cumulative
+    shares: the first few positions show what causes most defects."""
+    topic = load(spark, data_dir, "defect_topic").select(*cdc.RECORD_ID, "value")
+    counted = (insert_records(topic, columns=(*cdc.RECORD_ID, "ITEM_TYPE_ID", "DEFECT_ID", "DEFECT_QTY"))
+               .where("ITEM_TYPE_ID is not null and DEFECT_ID is not null and DEFECT_QTY > 0"))
+    return ranked_shares(counted, "ITEM_TYPE_ID", "DEFECT_ID", "DEFECT_QTY", "sum_qty")
+
+
+def defect_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserted defect records per item type and hour on a control chart, late ones
+    included, with the hours that are out of control."""
+    topic = load(spark, data_dir, "defect_topic").select(*cdc.RECORD_ID, "value")
+    counted = (insert_records(topic, True, (*cdc.RECORD_ID, "ITEM_TYPE_ID", "op_ts"))
+               .where("ITEM_TYPE_ID is not null and op_ts is not null"))
+    return hourly_control_chart(counted, "ITEM_TYPE_ID", "op_ts")
+
+
 def late_cdc_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserts whose event time is behind a 10-second watermark when they reach
     the topic (replayed in ``kafka_ts`` order)."""

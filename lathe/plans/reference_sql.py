@@ -423,3 +423,46 @@ SELECT delivery_ts, count(ts) AS n_rows,
        count(*) FILTER (WHERE {_W5} + INTERVAL 5 SECOND <= watermark) AS n_late
 FROM station_deliveries JOIN marks USING (delivery_ts) GROUP BY delivery_ts
 """
+
+# Defect codes per item type by inserted quantity, with the share held up to each.
+RANKED_DEFECT_CODES_SQL = ENVELOPES + """, sums AS (
+    SELECT ITEM_TYPE_ID, DEFECT_ID, sum(DEFECT_QTY)::BIGINT AS sum_qty FROM ins
+    WHERE ITEM_TYPE_ID IS NOT NULL AND DEFECT_ID IS NOT NULL AND DEFECT_QTY > 0 GROUP BY ALL
+)
+SELECT *, row_number() OVER w AS position,
+       (sum(sum_qty) OVER w)::DOUBLE / (sum(sum_qty) OVER (PARTITION BY ITEM_TYPE_ID))::DOUBLE AS cumulative_share
+FROM sums WINDOW w AS (PARTITION BY ITEM_TYPE_ID ORDER BY sum_qty DESC, DEFECT_ID)
+"""
+
+# Every item type in every hour that has any insert, with limits of three square roots.
+HOURLY_DEFECT_CHART_SQL = ENVELOPES + """, cell AS (
+    SELECT date_trunc('hour', op_ts) AS window_start, ITEM_TYPE_ID, count(*) AS n FROM ins
+    WHERE ITEM_TYPE_ID IS NOT NULL AND op_ts IS NOT NULL GROUP BY ALL
+), hours AS (
+    SELECT DISTINCT window_start FROM cell
+), means AS (
+    SELECT ITEM_TYPE_ID, sum(n)::DOUBLE / (SELECT count(*) FROM hours) AS center FROM cell GROUP BY ALL
+), chart AS (
+    SELECT window_start, ITEM_TYPE_ID, coalesce(n, 0) AS n_records, center,
+           greatest(center - 3 * sqrt(center), 0) AS lower_limit, center + 3 * sqrt(center) AS upper_limit
+    FROM means CROSS JOIN hours LEFT JOIN cell USING (window_start, ITEM_TYPE_ID)
+)
+SELECT *, n_records < lower_limit OR n_records > upper_limit AS out_of_control FROM chart
+"""
+
+# Readings of a station at most 10 s apart, and the version in force at the start.
+UNBROKEN_RUNS_SQL = """
+WITH steps AS (
+    SELECT station_key, ts,
+           coalesce(ts > lag(ts) OVER (PARTITION BY station_key ORDER BY ts) + INTERVAL 10 SECOND, true) AS opens
+    FROM station_ticks WHERE ts IS NOT NULL
+), numbered AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY station_key ORDER BY ts) AS run FROM steps
+), runs AS (
+    SELECT station_key, min(ts) AS run_start, max(ts) AS run_end, count(*) AS n_readings
+    FROM numbered GROUP BY station_key, run
+)
+SELECT r.station_key, run_start, run_end, n_readings, max(version) AS config_version
+FROM runs r LEFT JOIN station_config c ON c.station_key = r.station_key AND c.update_ts <= r.run_start
+GROUP BY ALL
+"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lathe.operators.asof import current_snapshot, enrich_as_of
+from lathe.operators.asof import current_snapshot, enrich_as_of, version_as_of
 from lathe.operators.interval_join import interval_join as join_within, restamp_to_window_end
+from lathe.operators.sessions import unbroken_runs
 from lathe.operators.watermark import late_per_delivery, mark_late_windows
 from lathe.operators.windows import (release_windows, running_window_counts, window_counts,
                                      window_label_rows,
@@ -110,6 +111,15 @@ def broadcast_config_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
                         "config")
 
 
+def station_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each station ran without a pause of over 10 s, how many readings it gave, and
+    the configuration version in force when the run began."""
+    runs = unbroken_runs(_ticks(spark, data_dir), "station_key", "ts", 10, count="n_readings")
+    config = load(spark, data_dir, "station_config").select("station_key", "update_ts", "version")
+    return version_as_of(runs, config, "station_key", "run_start", "update_ts", "version",
+                         "config_version")
+
+
 def config_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest configuration version of every configured station."""
     return current_snapshot(load(spark, data_dir, "station_config"), "station_key", "version",

@@ -4,10 +4,12 @@ import json
 from datetime import datetime, timedelta, timezone
 from xml.etree import ElementTree as ET
 
+import pandas as pd
 import pytest
 
 from lathe.__main__ import kafka_options
-from lathe.operators.validate import check_json, rejected_records
+from lathe.operators.chunked import lookup_chunked
+from lathe.operators.validate import check_json, rejected_records, valid_records
 from lathe.sinks.batched import batched_write
 from lathe.sinks.records import console_sink, row_sink_receipts
 from lathe.sources.workbook import _text_of
@@ -96,3 +98,42 @@ def test_a_partition_hours_behind_loses_no_record(spark, tmp_path):
 
 def test_client_options_come_from_settings():
     assert kafka_options({"kafka.option.security.protocol": "SSL", "kafka.brokers": "b"}) == {"kafka.security.protocol": "SSL"}
+
+
+def test_account_fields_keep_numbers_as_written(spark):
+    texts = {  # made-up messages for this test
+        '{"uid":1e5,"name":1.50,"tags":-0}': ("1e5", "1.50", "-0"),
+        '{"uid":"1.50","name":"a \\" 2.0, 3","tags":[1.50,{"a":2E+3,"5":"6.0"},true]}':
+            ("1.50", 'a " 2.0, 3', '[1.50,{"a":2E+3,"5":"6.0"},true]'),
+        "{uid: 12345678901234567890.10, name: 'it is 1.0', 5: 1.0}": ("12345678901234567890.10", "it is 1.0", None),
+        '{"uid":7,"name":null,"tags":{}}': ("7", None, "{}"),
+        '{"uid":"\\u00015","name":true,"tags":"\\u0001"}': ("\x015", "true", "\x01"),
+        '{"uid":2.0,"name":"' + "a\\n" * 20000 + '"}': ("2.0", "a\n" * 20000, None),
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    got = {r.value: (r.uid, r.name, r.tags) for r in valid_records(check_json(df), ["value"]).collect()}
+    assert got == texts
+
+
+def test_filters_on_the_outcome_do_not_repeat_the_parse(spark):
+    df = spark.createDataFrame([("{}",)], "value string")
+    whole = check_json(df)._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+    for part in (valid_records(check_json(df), ["value"]), rejected_records(check_json(df), ["value"])):
+        assert part._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= whole
+
+
+def test_chunked_lookup_hands_on_integers_beside_nulls(spark, tmp_path):
+    class Codes:
+        def fetch(self, keys):
+            assert all(isinstance(k, int) for k in keys)
+            return pd.DataFrame({"id": [3], "text": ["three"], "at": [1]})
+        key = "id"
+
+    def note(rows):
+        with open(tmp_path / "seen", "a") as f:
+            f.write(rows.astype(object).where(rows.notna(), None).to_json(orient="records"))
+
+    facts = spark.createDataFrame([(3, "x"), (None, "y")], "number int, detail string").coalesce(1)
+    got = lookup_chunked(facts, Codes(), "number", {"detail": "text"}, "at", on_rows=note).collect()
+    assert [tuple(r) for r in got] == [(3, "three"), (None, "y")]
+    assert (tmp_path / "seen").read_text() == '[{"number":3,"detail":"three"},{"number":null,"detail":"y"}]'

@@ -24,6 +24,8 @@ CASES = {
     "defect_inserts_enriched": (defects.defect_inserts_enriched, ref.ENRICHED_INSERTS_SQL),
     "daily_defects_by_level": (defects.daily_defects_by_level, ref.DAILY_DEFECTS_BY_LEVEL_SQL),
     "lot_hourly_defects": (defects.lot_hourly_defects, ref.LOT_HOURLY_DEFECTS_SQL),
+    "defect_pareto": (defects.defect_pareto, ref.RANKED_DEFECT_CODES_SQL),
+    "defect_control_chart": (defects.defect_control_chart, ref.HOURLY_DEFECT_CHART_SQL),
     "late_cdc_records": (defects.late_cdc_records, ref.LATE_INSERTS_SQL),
     "topic_quality_hourly": (defects.topic_quality_hourly, ref.TOPIC_QUALITY_HOURLY_SQL),
     "account_message_dedup": (accounts.account_message_dedup, ref.DISTINCT_MESSAGES_SQL),
@@ -49,6 +51,7 @@ CASES = {
     "windowed_interval_join": (stations.windowed_interval_join, ref.WINDOWED_INTERVAL_PAIRS_SQL),
     "broadcast_config_enrich": (stations.broadcast_config_enrich, ref.CONFIG_AS_OF_SQL),
     "config_current": (stations.config_current, ref.CURRENT_CONFIG_SQL),
+    "station_runs": (stations.station_runs, ref.UNBROKEN_RUNS_SQL),
     "stream_view_sql": (stations.stream_view_sql, ref.TWO_FIELD_VIEW_SQL),
 }
 
