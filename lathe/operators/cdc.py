@@ -9,7 +9,7 @@ Everything stays a column expression; no Python runs per record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lathe.functions.json import object_shaped, single_value_strict, trimmed, integer_text
@@ -145,3 +145,23 @@ def last_changes(changes: DataFrame) -> DataFrame:
     neither late nor repeated changes undo a newer one, in a table or over a stream."""
     usable = changes.where("error is null").select(*CHANGE_ORDER, "deleted", *AFTER_NAMES)
     return latest_by_key(usable, ROW_NAME, CHANGE_ORDER)
+
+
+def validity_periods(changes: DataFrame) -> DataFrame:
+    """Every version that a change stored, valid from its commit time (``valid_from``) to
+    that of the row's next change (``valid_to``, null for the current version). Of changes
+    at the same time only the last counts, which also removes repeated records. A
+    delete ends a version and starts none.
+
+    The next change is looked for within each row's days first. Only a day's first and last
+    change can border on another day, so no task sorts the whole history of a busy row."""
+    usable = changes.where("error is null").select(*CHANGE_ORDER, "deleted", *AFTER_NAMES,
+                                                   F.to_date("op_ts").alias("_day"))
+    in_day = Window.partitionBy(*ROW_NAME, "_day")
+    last = usable.select("*", F.lead("op_ts").over(in_day.orderBy(*CHANGE_ORDER)).alias("_next"),
+                         F.min("op_ts").over(in_day).alias("_first")).where("_next is null or _next > op_ts")
+    inner = F.when(F.col("_next").isNotNull() & (F.col("op_ts") > F.col("_first")), F.col("_day"))
+    over_days = Window.partitionBy(*ROW_NAME, "_inner").orderBy("op_ts")
+    valid_to = F.coalesce("_next", F.lead("op_ts").over(over_days)).alias("valid_to")
+    return (last.withColumn("_inner", inner).select("deleted", *AFTER_NAMES, F.col("op_ts").alias("valid_from"), valid_to)
+            .where("not deleted").drop("deleted"))

@@ -18,6 +18,9 @@ BATCH_JOBS = {
     "defect_inserts_enriched": defects.defect_inserts_enriched,
     "daily_defects_by_level": defects.daily_defects_by_level,
     "lot_hourly_defects": defects.lot_hourly_defects,
+    "defect_history": defects.defect_history,
+    "unusable_defect_changes": defects.unusable_defect_changes,
+    "defect_tree_totals": defects.defect_tree_totals,
     "defect_pareto": defects.defect_pareto,
     "defect_control_chart": defects.defect_control_chart,
     "late_cdc_records": defects.late_cdc_records,

@@ -11,6 +11,7 @@ from lathe.operators.lookup import lookup
 from lathe.operators.partitioning import spread_if_few_splits
 from lathe.operators.prefix import prior_max
 from lathe.operators.quality import hourly_control_chart, ranked_shares
+from lathe.operators.tree import tree_totals
 from lathe.operators.watermark import mark_late_events
 from lathe.tables import load
 
@@ -59,13 +60,31 @@ def cdc_defect_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return insert_records(topic).drop("op_type")
 
 
+def _row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    topic = load(spark, data_dir, "defect_topic").select(*cdc.RECORD_ID, "kafka_ts", "value")
+    return cdc.row_changes(cdc.check_envelopes(spread_if_few_splits(topic), with_before=True))
+
+
+def defect_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every unit's defects with its period of validity, so that a report
+    can show the state at any past moment."""
+    rest = [name for name in cdc.AFTER_NAMES if name not in cdc.ROW_NAME]
+    return cdc.validity_periods(_row_changes(spark, data_dir)).select(*cdc.ROW_NAME, "valid_from", "valid_to", *rest)
+
+
+def unusable_defect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the history can't use, with its raw text and the reason: changes that name no
+    row or have no readable time, and records that are no envelopes."""
+    changes = _row_changes(spark, data_dir).where("error is not null")
+    unusable = cdc.dedup_records(changes.select(*cdc.RECORD_ID, F.col("value").alias("raw"), "error"))
+    return unusable.unionByName(cdc_rejected_records(spark, data_dir))
+
+
 def defect_table_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit's current defects: all inserts, updates and deletes of the feed applied
     in the order of their commit times."""
-    topic = load(spark, data_dir, "defect_topic").select(*cdc.RECORD_ID, "kafka_ts", "value")
-    checked = cdc.check_envelopes(spread_if_few_splits(topic), with_before=True)
     rest = [name for name in cdc.AFTER_NAMES if name not in cdc.ROW_NAME]
-    return cdc.last_changes(cdc.row_changes(checked)).where("not deleted").select(*cdc.ROW_NAME, *rest, "op_ts")
+    return cdc.last_changes(_row_changes(spark, data_dir)).where("not deleted").select(*cdc.ROW_NAME, *rest, "op_ts")
 
 
 def cdc_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +193,20 @@ def defect_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_shares(counted, "ITEM_TYPE_ID", "DEFECT_ID", "DEFECT_QTY", "sum_qty")
 
 
+def defect_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserted defect quantity per code, and with all codes below it in the tree of codes."""
+    topic = load(spark, data_dir, "defect_topic").select(*cdc.RECORD_ID, "value")
+    counted = (insert_records(topic, columns=(*cdc.RECORD_ID, "DEFECT_ID", "DEFECT_QTY"))
+               .where("DEFECT_ID is not null and DEFECT_QTY > 0"))
+    # The newest row names the parent; of equally new ones, the smallest parent (as the
+    # greatest negative number) wins over greater and missing ones.
+    newest = F.max(F.struct("update_time", (-F.col("parent_defect_id").cast("bigint")).alias("minus")))
+    parents = (load(spark, data_dir, "defect_codes").groupBy("defect_id").agg(newest.alias("newest"))
+               .select("defect_id", (-F.col("newest.minus")).cast("int").alias("parent_defect_id")))
+    return tree_totals(parents, counted.withColumnRenamed("DEFECT_ID", "defect_id"), "defect_id",
+                       "parent_defect_id", "DEFECT_QTY", "own_qty", "total_qty")
+
+
 def defect_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserted defect records per item type and hour on a control chart, late ones
     included, with the hours that are out of control."""

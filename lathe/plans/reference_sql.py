@@ -396,13 +396,15 @@ FROM l
 
 # The last change of every row named by unit and defect, in commit order; a delete is
 # named by "before" and leaves no row.
-CURRENT_DEFECT_ROWS_SQL = ENVELOPES + """, change AS (
+_ROW_CHANGES = ENVELOPES + """, change AS (
     SELECT op_ts, kafka_ts, kafka_partition, kafka_offset, op_type,
            CASE op_type WHEN 'D' THEN v ->> '$.before.SERIAL_NUMBER' ELSE SERIAL_NUMBER END AS serial,
            CASE op_type WHEN 'D' THEN TRY_CAST(trim(v ->> '$.before.DEFECT_ID') AS INTEGER) ELSE DEFECT_ID END AS defect,
            QC_LOTNO, QC_CNT, DEFECT_LEVEL, LOCATION, DEFECT_QTY, ITEM_TYPE_ID
     FROM typed WHERE op_type IN ('I', 'U', 'D')
-), last_change AS (
+)"""
+
+CURRENT_DEFECT_ROWS_SQL = _ROW_CHANGES + """, last_change AS (
     SELECT * FROM change WHERE serial IS NOT NULL AND defect IS NOT NULL AND op_ts IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY serial, defect
                                ORDER BY op_ts DESC, kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1
@@ -466,3 +468,37 @@ SELECT r.station_key, run_start, run_end, n_readings, max(version) AS config_ver
 FROM runs r LEFT JOIN station_config c ON c.station_key = r.station_key AND c.update_ts <= r.run_start
 GROUP BY ALL
 """
+
+# Every stored version up to the row's next change; of changes at one time the last counts.
+DEFECT_PERIODS_SQL = _ROW_CHANGES + """, counted AS (
+    SELECT * FROM change WHERE serial IS NOT NULL AND defect IS NOT NULL AND op_ts IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY serial, defect, op_ts
+                               ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1
+), periods AS (
+    SELECT *, lead(op_ts) OVER (PARTITION BY serial, defect ORDER BY op_ts) AS valid_to FROM counted
+)
+SELECT serial, defect, op_ts AS valid_from, valid_to, QC_LOTNO, QC_CNT, DEFECT_LEVEL, LOCATION, DEFECT_QTY, ITEM_TYPE_ID
+FROM periods WHERE op_type <> 'D'
+"""
+
+# Quantities of codes summed up the tree; UNION keeps each pair once, so loops end.
+CODE_TREE_TOTALS_SQL = ENVELOPES.replace("WITH rec", "WITH RECURSIVE rec", 1) + """, parents AS (
+    SELECT defect_id, parent_defect_id FROM defect_codes
+    QUALIFY row_number() OVER (PARTITION BY defect_id
+                               ORDER BY update_time DESC NULLS LAST, parent_defect_id NULLS LAST) = 1
+), sums AS (
+    SELECT DEFECT_ID AS id, sum(DEFECT_QTY)::BIGINT AS qty FROM ins
+    WHERE DEFECT_ID IS NOT NULL AND DEFECT_QTY > 0 GROUP BY ALL
+), nodes AS (
+    SELECT defect_id AS id FROM parents UNION SELECT parent_defect_id FROM parents WHERE parent_defect_id IS NOT NULL
+    UNION SELECT id FROM sums
+), reach AS (
+    SELECT id, id AS above FROM nodes
+    UNION SELECT r.id, p.parent_defect_id FROM reach r JOIN parents p ON p.defect_id = r.above
+    WHERE p.parent_defect_id IS NOT NULL
+), totals AS (
+    SELECT above AS id, coalesce(sum(qty), 0) AS total FROM reach LEFT JOIN sums USING (id) GROUP BY above
+)
+SELECT n.id AS defect_id, p.parent_defect_id, coalesce(s.qty, 0) AS own_qty, t.total AS total_qty
+FROM nodes n JOIN totals t USING (id) LEFT JOIN sums s USING (id) LEFT JOIN parents p ON p.defect_id = n.id
+"""

@@ -98,3 +98,11 @@ def test_late_counts_are_exact_and_survive_restarts(spark, tmp_path):
     kept = sum(df.agg({"n_rows": "sum"}).first()[0] or 0 for df in (
         spark.read.parquet(os.path.join(out, "windows")), spark.read.parquet(os.path.join(out, "open", last))))
     assert kept == counts.selectExpr("sum(n_rows - n_late)").first()[0]
+
+
+def test_open_periods_of_the_history_are_the_current_rows(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    history = defects.defect_history(spark, folder).where("valid_to is null").drop("valid_to")
+    current = defects.defect_table_current(spark, folder).withColumnRenamed("op_ts", "valid_from")
+    got, want = (sorted(map(str, d.select(sorted(d.columns)).collect())) for d in (history, current))
+    assert got == want and got

@@ -6,6 +6,7 @@ import pytest
 
 from lathe.operators.quality import hourly_control_chart, ranked_shares
 from lathe.operators.sessions import unbroken_runs
+from lathe.operators.tree import tree_totals
 
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
@@ -55,3 +56,13 @@ def test_no_rows_give_no_results(spark):
     assert unbroken_runs(none, "g", "t", 10).count() == 0
     assert ranked_shares(none, "g", "i", "n").count() == 0
     assert hourly_control_chart(none, "g", "t").count() == 0
+
+
+def test_tree_totals_count_each_node_once_even_in_loops(spark):
+    parents = spark.createDataFrame([(2, 1), (3, 2), (4, 3), (5, 4), (10, 11), (11, 12), (12, 10), (13, 10), (20, 20), (30, None)],
+                                    "id int, up int")
+    amounts = spark.createDataFrame([(2, 1), (5, 2), (5, 2), (10, 10), (12, 20), (13, 5), (20, 7), (99, 3)], "id int, n int")
+    got = {r.id: (r.up, r.own, r.total) for r in tree_totals(parents, amounts, "id", "up", "n").collect()}
+    assert got == {1: (None, 0, 5), 2: (1, 1, 5), 3: (2, 0, 4), 4: (3, 0, 4), 5: (4, 4, 4),
+                   10: (11, 10, 35), 11: (12, 0, 35), 12: (10, 20, 35), 13: (10, 5, 5),
+                   20: (20, 7, 7), 30: (None, 0, 0), 99: (None, 3, 3)}

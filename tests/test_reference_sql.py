@@ -24,6 +24,8 @@ CASES = {
     "defect_inserts_enriched": (defects.defect_inserts_enriched, ref.ENRICHED_INSERTS_SQL),
     "daily_defects_by_level": (defects.daily_defects_by_level, ref.DAILY_DEFECTS_BY_LEVEL_SQL),
     "lot_hourly_defects": (defects.lot_hourly_defects, ref.LOT_HOURLY_DEFECTS_SQL),
+    "defect_history": (defects.defect_history, ref.DEFECT_PERIODS_SQL),
+    "defect_tree_totals": (defects.defect_tree_totals, ref.CODE_TREE_TOTALS_SQL),
     "defect_pareto": (defects.defect_pareto, ref.RANKED_DEFECT_CODES_SQL),
     "defect_control_chart": (defects.defect_control_chart, ref.HOURLY_DEFECT_CHART_SQL),
     "late_cdc_records": (defects.late_cdc_records, ref.LATE_INSERTS_SQL),
