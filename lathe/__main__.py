@@ -73,7 +73,8 @@ STREAM_JOBS = ("cdc_defect_inserts", "account_json_validation", "keyed_window_la
                "window_running_count", "lookup_windowed", "stream_view_sql",
                "count_or_timeout_batches", "validated_defect_relay", "defect_id_filter",
                "windowed_interval_join", "lookup_inner_dedup", "datagen_insert_select",
-               "datagen_cost_stream", "defect_table_current", "stream_late_drop_counts")
+               "datagen_cost_stream", "defect_table_current", "stream_late_drop_counts",
+               "topic_offset_ranges")
 
 
 def kafka_options(settings) -> dict[str, str]:
@@ -178,6 +179,10 @@ def run_stream(spark, args, settings):
         from lathe.streaming.late import counted_windows_stream
 
         return counted_windows_stream(src, out, ck, trigger)
+    if name == "topic_offset_ranges":
+        from lathe.streaming.offsets import offset_ranges_stream
+
+        return offset_ranges_stream(src, out, ck, trigger)
     if name == "defect_id_filter":
         return jobs.defect_id_filter_stream(src, out, ck, int(settings.get("defect.id", "1")), trigger)
     if name == "windowed_interval_join":

@@ -6,6 +6,7 @@ from lathe.plans import accounts, batches, defects, generated, lookups, outputs,
 
 BATCH_JOBS = {
     "defect_topic_dedup": defects.defect_topic_dedup,
+    "topic_offset_ranges": defects.topic_offset_ranges,
     "defect_topic_typed": defects.defect_topic_typed,
     "cdc_defect_inserts": defects.cdc_defect_inserts,
     "defect_table_current": defects.defect_table_current,

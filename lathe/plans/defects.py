@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lathe.operators import cdc
 from lathe.operators.latest import latest_by_key
 from lathe.operators.lookup import lookup
+from lathe.operators.offsets import offset_ranges, range_report
 from lathe.operators.partitioning import spread_if_few_splits
 from lathe.operators.prefix import prior_max
 from lathe.operators.quality import hourly_control_chart, ranked_shares
@@ -48,6 +49,13 @@ def defect_topic_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.dedup_records(load(spark, data_dir, "defect_topic"))
 
 
+def topic_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of the topic that have landed without a gap, per partition; what lies
+    between two of them is missing and can be fetched again."""
+    topic = load(spark, data_dir, "defect_topic").select(*cdc.RECORD_ID, "kafka_ts")
+    return range_report(offset_ranges(topic, *cdc.RECORD_ID, "kafka_ts"), "kafka_partition")
+
+
 def defect_topic_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic as typed CDC envelopes with the ``after`` row flattened."""
     topic = load(spark, data_dir, "defect_topic").select("kafka_partition", "kafka_offset", "value")

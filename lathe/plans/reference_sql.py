@@ -502,3 +502,16 @@ CODE_TREE_TOTALS_SQL = ENVELOPES.replace("WITH rec", "WITH RECURSIVE rec", 1) +
 SELECT n.id AS defect_id, p.parent_defect_id, coalesce(s.qty, 0) AS own_qty, t.total AS total_qty
 FROM nodes n JOIN totals t USING (id) LEFT JOIN sums s USING (id) LEFT JOIN parents p ON p.defect_id = n.id
 """
+
+# Runs of consecutive offsets: within one, offset minus position is constant.
+LANDED_OFFSETS_SQL = """
+WITH records AS (
+    SELECT kafka_partition, kafka_offset, count(*) AS n, min(kafka_ts) AS low, max(kafka_ts) AS high
+    FROM defect_topic GROUP BY ALL
+), numbered AS (
+    SELECT *, kafka_offset - row_number() OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) AS run FROM records
+)
+SELECT kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       sum(n - 1) AS n_copies, min(low) AS first_ts, max(high) AS last_ts
+FROM numbered GROUP BY kafka_partition, run
+"""

@@ -12,6 +12,7 @@ from tests.conftest import data_root, duck, rows_of_spark, rows_of_sql
 
 CASES = {
     "defect_topic_dedup": (defects.defect_topic_dedup, ref.DISTINCT_TOPIC_RECORDS_SQL),
+    "topic_offset_ranges": (defects.topic_offset_ranges, ref.LANDED_OFFSETS_SQL),
     "defect_topic_typed": (defects.defect_topic_typed, ref.TYPED_ENVELOPES_SQL),
     "cdc_defect_inserts": (defects.cdc_defect_inserts, ref.INSERT_RECORDS_SQL),
     "defect_table_current": (defects.defect_table_current, ref.CURRENT_DEFECT_ROWS_SQL),
