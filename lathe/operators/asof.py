@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 
 from lathe.operators.broadcast import broadcast_if_small
 from lathe.operators.latest import latest_by_key
+from lathe.operators.partitioning import materialize
 from lathe.operators.prefix import prior_max
 
+#: Most ticks of one key that are written out together, and rows of snapshots per task.
+PIECE_TICKS = 4096
+TASK_ROWS = 4_000_000
+
 
 def _with_version_seen(facts: DataFrame, updates: DataFrame, key: str, fact_time: str,
                        update_time: str, version: str, inclusive: bool) -> DataFrame:
@@ -72,9 +77,11 @@ def periodic_snapshots(updates: DataFrame, key: str, version: str, value: str,
     interval, over the span the updates cover: one row per (tick, key) for every
     key configured before the tick, with the value of its greatest version.
 
-    Each key's history is cut into intervals between version increases, and every
-    interval is expanded into the ticks it covers, so the work is spread over keys
-    and intervals; no tick table is joined to the keys."""
+    Each key's history is cut into intervals between version increases. The ticks an
+    interval covers are dealt over the tasks in pieces of at most ``PIECE_TICKS``, and
+    only then written out: a few updates stand for very many rows, so tasks are sized by
+    the rows they return and not by the updates they read. No tick table is joined to the
+    keys."""
     step = every_seconds * 1_000_000
     end = updates.agg(F.max(update_time)).first()[0]
     if end is None:
@@ -88,12 +95,17 @@ def periodic_snapshots(updates: DataFrame, key: str, version: str, value: str,
     seen = prior_max(per_instant, update_time, "_ps_v", keys=[key], out="_ps_before")
     raises = seen.where(F.col("_ps_before").isNull() | (F.col("_ps_v") > F.col("_ps_before")))
     following = Window.partitionBy(key).orderBy(update_time)
-    intervals = raises.withColumn("_ps_next", F.lead(update_time).over(following))
-    start_us = F.unix_micros(F.col(update_time))
-    stop_us = F.coalesce(F.unix_micros(F.col("_ps_next")), end_us)
-    first_tick = (F.floor(start_us / step) + 1) * step
-    last_tick = F.floor((stop_us - 1) / step) * step
-    ticks = intervals.where(first_tick <= last_tick).select(
+    stop_us = F.coalesce(F.unix_micros(F.lead(update_time).over(following)), end_us)
+    # Ticks are numbered from the epoch.
+    intervals = materialize(raises.select(
         F.col(key), F.col("_ps")[value].alias(value), F.col("_ps_v").alias(version),
-        F.explode(F.sequence(first_tick, last_tick, F.lit(step))).alias("_ps_tick"))
-    return ticks.select(F.timestamp_micros("_ps_tick").alias("tick_ts"), key, value, version)
+        (F.floor(F.unix_micros(update_time) / step) + 1).alias("_ps_first"),
+        F.floor((stop_us - 1) / step).alias("_ps_last")).where("_ps_first <= _ps_last"))
+    n_rows = intervals.agg(F.sum(F.col("_ps_last") - F.col("_ps_first") + 1)).first()[0] or 0
+    pieces = intervals.withColumn("_ps_piece", F.explode(F.sequence(
+        F.floor(F.col("_ps_first") / PIECE_TICKS), F.floor(F.col("_ps_last") / PIECE_TICKS))))
+    dealt = pieces.repartitionByRange(n_rows // TASK_ROWS + 1, "_ps_piece", key)
+    begin = F.col("_ps_piece") * PIECE_TICKS
+    ticks = dealt.select(key, value, version, F.explode(F.sequence(
+        F.greatest("_ps_first", begin), F.least("_ps_last", begin + (PIECE_TICKS - 1)))).alias("_ps_tick"))
+    return ticks.select(F.timestamp_micros(F.col("_ps_tick") * step).alias("tick_ts"), key, value, version)

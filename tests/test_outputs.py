@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from lathe.operators.asof import periodic_snapshots
 from lathe.plans import outputs
 from lathe.sinks.records import LOG_PREFIX
 from lathe.tables import load
@@ -57,3 +59,33 @@ def test_bulks_hold_every_valid_account(spark, data_dir):
     bulks = outputs.bulk_index_requests(spark, data_dir)
     assert total(bulks, "n_actions") == account_json_validation(spark, data_dir).count()
     assert bulks.where("n_actions > 50 OR attempts <> 1 OR status <> 200").isEmpty()
+
+
+UPDATES = "station int, config string, version bigint, at timestamp"
+
+
+def test_snapshots_hold_every_station_at_every_tick(spark):
+    start = datetime(2024, 3, 1)
+    # Made-up updates: a first one on a tick, a resent version, an older one, a null
+    # configuration, and pauses of more than a day.
+    updates = [(1, "a", 1, 0), (1, "a", 1, 50), (1, "b", 3, 61), (1, "old", 2, 90_000),
+               (2, None, 1, 40), (2, "c", 2, 100_001), (3, "d", 1, 170_001)]
+    rows = [(k, c, v, start + timedelta(seconds=s)) for k, c, v, s in updates]
+    got = periodic_snapshots(spark.createDataFrame(rows, UPDATES), "station", "version", "config", "at")
+    want = []
+    for tick in range(0, 170_021, 20):
+        known = {}
+        for k, c, v, s in updates:
+            if s < tick and v > known.get(k, (0, None))[0]:
+                known[k] = (v, c)
+        want += [(tick, k, c, v) for k, (v, c) in known.items()]
+    assert sorted(((int((r.tick_ts - start).total_seconds()), r.station, r.config, r.version)
+                   for r in got.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_snapshots_of_few_stations_are_spread_over_tasks(spark):
+    rows = [(k, "a", 1, datetime(year, 1, 1)) for k in (1, 2) for year in (2020, 2024)]
+    got = periodic_snapshots(spark.createDataFrame(rows, UPDATES), "station", "version", "config", "at")
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2 * 1461 * 4320
+    assert max(sizes) < sum(sizes) / 2
