@@ -1,30 +1,40 @@
 """Custom stateful streaming operators.
 
 ``count_or_timeout_stream`` runs the count-or-timeout rule per key inside a
-streaming query with ``transformWithStateInPandas``. The per-key state is the
+streaming query with ``transformWithState``. The per-key state is the
 ``Batcher`` of ``lathe.operators.batching`` (a buffer of at most N rows and the
 pending timer deadlines), kept in the state store, so it survives restarts.
 Time is the arrival column (event-time mode with a zero-delay watermark), which
 makes results replayable: within a micro-batch rows are taken in arrival order
 and due deadlines fire between them; deadlines after the last row fire as
-event-time timers once the watermark passes them.
+event-time timers once the watermark passes them. Rows are handled as they are:
+most keys have few per micro-batch, and a data frame for each key and timer would
+cost more than the rule itself. For the same reason a key has one timer at a time.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta, timezone
+from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from lathe.operators.batching import Batcher
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def _micros(at: datetime) -> int:
+    """Microseconds since the epoch; a time without a zone is taken as UTC."""
+    return ((at if at.tzinfo else at.replace(tzinfo=timezone.utc)) - EPOCH) // timedelta(microseconds=1)
 
 
 class CountOrTimeoutProcessor(StatefulProcessor):
@@ -41,6 +51,7 @@ class CountOrTimeoutProcessor(StatefulProcessor):
         self.timeout_us = int(timeout_seconds * 1_000_000)
         self.tolerance_us = tolerance_ms * 1000
         self.order = [c for c in order if c != clock]
+        self.result = Row(key, "batch_no", "flush_ts", "pos", *columns)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -55,42 +66,43 @@ class CountOrTimeoutProcessor(StatefulProcessor):
                        self.id_col is not None, first_arrival)
 
     def _save(self, machine: Batcher) -> None:
-        registered = set(self.handle.listTimers())
-        for deadline in machine.timers:
-            ms = int(math.ceil(deadline / 1000))
-            if ms not in registered:
+        """Keep the state, with a timer for the next deadline only: when it expires, all
+        deadlines that are due by then fire in order."""
+        if machine.timers:
+            ms = -(-machine.timers[0] // 1000)
+            if ms not in set(self.handle.listTimers()):
                 self.handle.registerTimer(ms)
-                registered.add(ms)
         self.state.update((pickle.dumps(machine.to_state()),))
 
-    def _emit(self, key_value, machine: Batcher) -> pd.DataFrame:
-        out = []
+    def _emit(self, key_value, machine: Batcher) -> Iterator[Row]:
         for no, at_us, rows in machine.take():
+            at = EPOCH + timedelta(microseconds=at_us)
             for pos, rec in enumerate(rows):
-                out.append((key_value, no, pd.Timestamp(at_us, unit="us"), pos, *rec))
-        return pd.DataFrame(out, columns=[self.key, "batch_no", "flush_ts", "pos", *self.columns])
+                yield self.result(key_value, no, at, pos, *rec)
 
     def handleInputRows(self, key, rows, timerValues):
-        pdf = pd.concat(list(rows), ignore_index=True)
-        pdf = pdf.sort_values([self.clock, *self.order], kind="stable")
-        clocks = pdf[self.clock].values.astype("datetime64[us]").astype(np.int64)
-        records = list(pdf[self.columns].itertuples(index=False, name=None))
-        machine = self._load(int(clocks[0]))
+        first = next(rows)
+        places = [first.__fields__.index(c) for c in self.columns]
+        records = [tuple([row[i] for i in places]) for row in chain([first], rows)]
+        clock_i, *order = (self.columns.index(c) for c in [self.clock, *self.order])
+        records.sort(key=lambda rec: (rec[clock_i], *[(rec[i] is None, rec[i]) for i in order]))
+        machine = self._load(_micros(records[0][clock_i]))
         id_i = self.columns.index(self.id_col) if self.id_col else None
-        for rec, a in zip(records, clocks):
-            machine.add(rec, int(a), rec[id_i] if id_i is not None else None)
-        out = self._emit(key[0], machine)
+        for rec in records:
+            machine.add(rec, _micros(rec[clock_i]), rec[id_i] if id_i is not None else None)
+        yield from self._emit(key[0], machine)
         self._save(machine)
-        yield out
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         if not self.state.exists():
             return
         machine = self._load(0)
-        machine.fire_until(expiredTimerInfo.getExpiryTimeInMs() * 1000)
-        out = self._emit(key[0], machine)
+        watermark = timerValues.getCurrentWatermarkInMs() * 1000
+        if not machine.timers or machine.timers[0] > watermark:
+            return
+        machine.fire_until(watermark)
+        yield from self._emit(key[0], machine)
         self._save(machine)
-        yield out
 
     def close(self) -> None:
         pass
@@ -109,9 +121,9 @@ def count_or_timeout_stream(stream: DataFrame, key: str, clock: str, order: Sequ
                            *[stream.schema[c] for c in columns]])
     processor = CountOrTimeoutProcessor(key, clock, columns, dedup_id, max_rows,
                                         timeout_seconds, tolerance_ms, order)
-    return (stream.withWatermark(clock, "0 seconds").groupBy(key)
-            .transformWithStateInPandas(statefulProcessor=processor, outputStructType=schema,
-                                        outputMode="Append", timeMode="EventTime"))
+    return (stream.where(stream[clock].isNotNull()).withWatermark(clock, "0 seconds").groupBy(key)
+            .transformWithState(statefulProcessor=processor, outputStructType=schema,
+                                outputMode="Append", timeMode="EventTime"))
 
 
 class RunningCountProcessor(StatefulProcessor):

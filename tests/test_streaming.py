@@ -400,3 +400,40 @@ def test_stream_table_reads_one_table_of_a_folder(spark, tmp_path):
     _run(q)
     want = spark.read.parquet(os.path.join(data_dir, "station_config.parquet"))
     assert rows_of_spark(spark.sql("SELECT * FROM config_rows")) == rows_of_spark(want)
+
+
+def test_streamed_batches_go_on_where_a_key_left_off(spark, tmp_path):
+    from lathe.plans import batches
+
+    # Made-up facts of one key in two slices of time. The last ones share their task with
+    # the row without a key that ends the input.
+    rows = [(f"f{day}-{i}", None, "c", "d", 7, datetime(2024, month, day, 0, 0, i))
+            for month, day in ((3, 1), (4, 2)) for i in range(5)]
+    spark.createDataFrame(rows, "fact_id string, number int, code string, detail string, "
+                                "batch_key long, arrival_ts timestamp") \
+        .write.parquet(str(tmp_path / "lookup_facts.parquet"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        got = rows_of_spark(batches.streamed_batches(spark, str(tmp_path)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [r[1] for r in got] == [1, 2]
+    assert got == rows_of_spark(batches.count_or_timeout_batches(spark, str(tmp_path)))
+
+
+def test_a_busy_key_has_one_timer():
+    from types import SimpleNamespace
+
+    from lathe.operators.batching import Batcher
+    from lathe.streaming.processors import CountOrTimeoutProcessor
+
+    timers = []
+    processor = CountOrTimeoutProcessor("key", "at", ["at"], None, 100, 10, 100, [])
+    processor.handle = SimpleNamespace(listTimers=lambda: iter(timers), registerTimer=timers.append)
+    processor.state = SimpleNamespace(update=lambda value: None)
+    machine = Batcher(100, 10_000_000, 100_000, False, 0)
+    for i in range(50):
+        machine.add((i,), i * 1000)
+    processor._save(machine)
+    assert timers == [10_000]
