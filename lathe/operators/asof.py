@@ -104,7 +104,8 @@ def periodic_snapshots(updates: DataFrame, key: str, version: str, value: str,
     n_rows = intervals.agg(F.sum(F.col("_ps_last") - F.col("_ps_first") + 1)).first()[0] or 0
     pieces = intervals.withColumn("_ps_piece", F.explode(F.sequence(
         F.floor(F.col("_ps_first") / PIECE_TICKS), F.floor(F.col("_ps_last") / PIECE_TICKS))))
-    dealt = pieces.repartitionByRange(n_rows // TASK_ROWS + 1, "_ps_piece", key)
+    n_tasks = n_rows // TASK_ROWS + updates.sparkSession.sparkContext.defaultParallelism
+    dealt = pieces.repartitionByRange(n_tasks, "_ps_piece", key)
     begin = F.col("_ps_piece") * PIECE_TICKS
     ticks = dealt.select(key, value, version, F.explode(F.sequence(
         F.greatest("_ps_first", begin), F.least("_ps_last", begin + (PIECE_TICKS - 1)))).alias("_ps_tick"))
